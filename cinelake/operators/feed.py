@@ -172,19 +172,18 @@ def rejection_reasons(status: DataFrame) -> DataFrame:
 
 
 def genre_lookup(codes: DataFrame) -> Column:
-    """Literal ``id -> name`` map built from a lookup table of proven small size.
+    """The ``id -> name`` lookup as one map value (a scalar subquery of the plan).
 
-    The size is checked first; callers fall back to :func:`decode_genres_by_join`
-    when the lookup is larger than :data:`LOOKUP_LITERAL_LIMIT`.
+    The lookup is a fixed table of a few dozen genres; its size is bounded by
+    :data:`LOOKUP_LITERAL_LIMIT` (the subquery fails beyond it), and a larger
+    lookup should use :func:`decode_genres_by_join` instead.
     """
-    rows = codes.select("genre_id", "genre_name").limit(LOOKUP_LITERAL_LIMIT + 1).collect()
-    if len(rows) > LOOKUP_LITERAL_LIMIT:
-        raise ValueError("genre lookup too large for a literal map")
-    if not rows:
-        return F.create_map().cast("map<int,string>")
-    keys = F.array(*[F.lit(int(r.genre_id)) for r in rows])
-    vals = F.array(*[F.lit(r.genre_name) for r in rows])
-    return F.map_from_arrays(keys, vals)
+    bounded = codes.select("genre_id", "genre_name").limit(LOOKUP_LITERAL_LIMIT + 1)
+    entries = F.collect_list(F.struct(F.col("genre_id").cast("int"), F.col("genre_name")))
+    checked = F.when(F.count(F.lit(1)) <= LOOKUP_LITERAL_LIMIT, F.map_from_entries(entries)).otherwise(
+        F.raise_error(F.lit("genre lookup too large for a map value")).cast("map<int,string>")
+    )
+    return bounded.agg(checked).scalar()
 
 
 def decode_genres_by_join(records: DataFrame, codes: DataFrame, key: list[str]) -> DataFrame:
@@ -204,9 +203,17 @@ def decode_genres_by_join(records: DataFrame, codes: DataFrame, key: list[str])
     return agg.select(*key, F.array_join(F.transform("_names", lambda s: s["_name"]), ",").alias("genre_text"))
 
 
-def genre_text_column(codes: DataFrame) -> Column:
-    """Expression decoding ``genre_ids`` to comma-joined names via the literal lookup."""
-    return decode_ids(F.col("genre_ids"), genre_lookup(codes))
+GENRE_MAP_COLUMN = "_genre_map"
+
+
+def with_genre_map(df: DataFrame, codes: DataFrame) -> DataFrame:
+    """Attach the lookup map as a column (higher-order functions cannot hold subqueries)."""
+    return df.withColumn(GENRE_MAP_COLUMN, genre_lookup(codes))
+
+
+def genre_text_column() -> Column:
+    """Expression decoding ``genre_ids`` through the attached lookup map."""
+    return decode_ids(F.col("genre_ids"), F.col(GENRE_MAP_COLUMN))
 
 
 def imputed_metrics(seed: int = 0) -> list[Column]:
@@ -232,7 +239,7 @@ def clean_records(flagged: DataFrame, codes: DataFrame, seed: int = 0) -> DataFr
     Language null becomes the text ``None``; metrics are imputed; genre ids
     become comma-joined names. Nothing is deduplicated.
     """
-    kept = flagged.filter("kept")
+    kept = with_genre_map(flagged.filter("kept"), codes)
     return kept.select(
         "page_id",
         "pull_id",
@@ -243,7 +250,7 @@ def clean_records(flagged: DataFrame, codes: DataFrame, seed: int = 0) -> DataFr
         F.col("release_day").alias("release_date"),
         F.coalesce(F.col("original_language"), F.lit("None")).alias("original_language"),
         *imputed_metrics(seed),
-        genre_text_column(codes).alias("genre_ids"),
+        genre_text_column().alias("genre_ids"),
     )
 
 
@@ -273,16 +280,17 @@ def last_per_pull(loadable: DataFrame) -> DataFrame:
     )
 
 
-def fold_releases(batches: DataFrame) -> DataFrame:
-    """Fold per-pull batches in load order: per movie id the last batch row wins.
+def fold_releases(loadable: DataFrame) -> DataFrame:
+    """Fold valid pulls in load order: per movie id the last kept record wins.
 
-    A grouped ``max`` over ``(loaded_at, pull_id, values...)`` is the same as
-    merging every pull one after the other, but runs as one partial-plus-final
-    aggregation, so a release that recurs in many pulls is combined map-side.
+    A grouped ``max`` over ``(loaded_at, pull_id, page, pos, values...)`` is the
+    same as merging every pull one after the other (each pull's last duplicate
+    winning), but runs as one partial-plus-final aggregation, so a release that
+    recurs in many pulls is combined map-side. Also accepts per-pull batches.
     """
     cols = [c for c in RELEASE_COLUMNS if c != "movie_id"]
-    packed = F.struct("loaded_at", "pull_id", *cols)
-    agg = batches.groupBy("movie_id").agg(F.max(packed).alias("_r"))
+    packed = F.struct("loaded_at", "pull_id", "page", "pos", *cols)
+    agg = loadable.groupBy("movie_id").agg(F.max(packed).alias("_r"))
     return agg.select("movie_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 

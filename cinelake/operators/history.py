@@ -75,8 +75,6 @@ def snapshot(history: DataFrame, current: DataFrame, key: str, check_cols: list[
     or changed, one new open version. A change dated at or before the open
     version's ``valid_from`` is rejected.
     """
-    if validate:
-        validate_input(current, key)
     at_col = F.lit(at).cast("timestamp_ntz")
     data_cols = [c for c in current.columns]
     types = dict(current.dtypes)
@@ -88,9 +86,15 @@ def snapshot(history: DataFrame, current: DataFrame, key: str, check_cols: list[
     is_new = F.col("o").isNull()
     is_changed = F.col("o").isNotNull() & F.col("c").isNotNull() & _differs("o", "c", check_cols, types, rel_tol)
     early = is_changed & (F.col("o.valid_from") >= at_col)
-    j = j.withColumn("_bad_time", early)
-    if validate and not j.filter("_bad_time").isEmpty():
-        raise HistoryInputError("a change is dated at or before the open version it replaces")
+    if validate:
+        problems = bad_keys(current, key).select(F.lit("key").alias("p")).unionByName(
+            j.filter(early).select(F.lit("time").alias("p"))
+        )
+        found = {r.p for r in problems.distinct().collect()}
+        if "key" in found:
+            raise HistoryInputError(f"history input has a null or repeated {key}")
+        if "time" in found:
+            raise HistoryInputError("a change is dated at or before the open version it replaces")
     old = F.struct(
         *[F.col(f"o.{x}").alias(x) for x in data_cols],
         F.col("o.scd_id").alias("scd_id"),

@@ -107,6 +107,31 @@ def latest_titles(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def fold_titles(dump: DataFrame, year: int, kind: str = "movie") -> DataFrame:
+    """Clean every dump and fold them oldest first, in a single aggregation.
+
+    Per title id the winner is the first surviving line (by ``source_file,
+    line_no``) of the latest dump holding it: a grouped ``min`` over
+    ``(-days(dump_date), source_file, line_no, values...)``.
+    """
+    kept = drop_incomplete(filter_type_year(dump, year, kind)).withColumn(
+        "startYear", whole_number(F.col("startYear"))
+    )
+    packed = F.struct(
+        (-F.unix_date(F.col("dump_date"))).alias("_neg_day"),
+        "source_file",
+        "line_no",
+        *[F.col(c) for c in TITLE_COLUMNS[1:]],
+        "dump_date",
+    )
+    agg = kept.groupBy("tconst").agg(F.min(packed).alias("_row"))
+    return agg.select(
+        "tconst",
+        *[F.col(f"_row.{c}").alias(c) for c in TITLE_COLUMNS[1:]],
+        F.col("_row.dump_date").alias("loaded_from"),
+    )
+
+
 def compare_batches(earlier: DataFrame, later: DataFrame, cols: list[str]) -> DataFrame:
     """Full outer match of two keyed title batches with a per-row difference flag."""
     e = earlier.select("tconst", F.struct(*cols).alias("e"))

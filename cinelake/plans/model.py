@@ -112,7 +112,7 @@ class FeedModel:
 
     @cached_property
     def releases(self) -> DataFrame:
-        return fd.fold_releases(self.batches)
+        return fd.fold_releases(self.loadable)
 
 
 class TitleModel:
@@ -136,7 +136,7 @@ class TitleModel:
 
     @cached_property
     def titles(self) -> DataFrame:
-        return tt.latest_titles(self.cleaned)
+        return tt.fold_titles(self.lines, self.params.year)
 
     def batch(self, dump_date: date) -> DataFrame:
         return self.cleaned.filter(F.col("dump_date") == F.lit(dump_date))
@@ -238,3 +238,14 @@ class WeeklyModel:
     @cached_property
     def staging(self) -> DataFrame:
         return stage_movies(self.releases, self.titles, keys=["week"])
+
+    def persist(self) -> None:
+        """Keep the weekly releases and staging for the many writes of one replay."""
+        from pyspark import StorageLevel
+
+        for df in (self.releases, self.staging):
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def unpersist(self) -> None:
+        for df in (self.releases, self.staging):
+            df.unpersist()

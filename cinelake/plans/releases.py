@@ -83,7 +83,7 @@ def impute_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def decode_genre_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's genre ids as comma-joined genre names."""
     m = _feed(spark, sf_dir)
-    return m.records.select("page_id", "pos", fd.genre_text_column(m.codes).alias("genre_text"))
+    return fd.with_genre_map(m.records, m.codes).select("page_id", "pos", fd.genre_text_column().alias("genre_text"))
 
 
 def clean_releases(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -73,8 +73,14 @@ def read_pages_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Keep one row per ``page_id``; re-delivered copies are identical."""
-    return pages.dropDuplicates(["page_id"])
+    """Keep one row per ``page_id``; re-delivered copies are identical rows.
+
+    A whole-row ``distinct`` is a hash aggregation with no buffer, so the big
+    ``results`` arrays are hashed, never sorted, and map-side copies collapse
+    before the shuffle. (Keeping the first row per ``page_id`` instead would
+    need a sort-based aggregation over those arrays.)
+    """
+    return pages.select(*PAGE_COLUMNS).distinct()
 
 
 def page_records(pages: DataFrame) -> DataFrame:
