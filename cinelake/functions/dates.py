@@ -40,10 +40,11 @@ def week_index_of_time(ts: Column, first_run: Column, n_weeks: int) -> Column:
     """
     micros = F.timestamp_diff("MICROSECOND", first_run, ts)
     week = F.ceil(micros / F.lit(7 * 86400 * 1_000_000))
-    return F.least(F.greatest(week, F.lit(0)), F.lit(n_weeks)).cast("int")
+    # greatest/least skip nulls, so a null time must stay null explicitly.
+    return F.when(ts.isNotNull(), F.least(F.greatest(week, F.lit(0)), F.lit(n_weeks)).cast("int"))
 
 
 def week_index_of_date(d: Column, first_day: Column, n_weeks: int) -> Column:
     """Index of the first weekly day on or after date ``d`` (0-based, capped)."""
     week = F.ceil(F.datediff(d, first_day) / F.lit(7))
-    return F.least(F.greatest(week, F.lit(0)), F.lit(n_weeks)).cast("int")
+    return F.when(d.isNotNull(), F.least(F.greatest(week, F.lit(0)), F.lit(n_weeks)).cast("int"))
