@@ -233,3 +233,11 @@ def unmatched_releases(spark: SparkSession, sf_dir: str) -> DataFrame:
     return un.withColumn("_loose", _loose(F.col("title"))).join(loose, "_loose", "left").select(
         "movie_id", "title", F.coalesce("near_match", F.lit(False)).alias("near_match")
     )
+
+
+def fuzzy_title_match(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per release: exact, normalised, fuzzy (one edit) or no match to the titles, with the best match."""
+    from cinelake.operators.fuzzy import fuzzy_match
+
+    p = _pipeline(spark, sf_dir)
+    return fuzzy_match(p.releases, p.titles)

@@ -227,3 +227,11 @@ def imputed_share_by_pull(spark: SparkSession, sf_dir: str) -> DataFrame:
     return valid.join(per, "pull_id", "left").select(
         "pull_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["kept", *flags]]
     )
+
+
+def learned_popularity_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A learned popularity for every kept record of a valid pull, with its train/holdout/impute role."""
+    from cinelake.operators.imputation_model import learned_popularity
+
+    m = _feed(spark, sf_dir)
+    return learned_popularity(m.loadable)
