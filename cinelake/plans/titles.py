@@ -89,6 +89,16 @@ def load_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return titles.select(*tt.TITLE_COLUMNS)
 
 
+def title_load_report(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """Per dump: lines read, lines kept by cleaning, and rows of the final titles table it wrote."""
+    dump = _dump(spark, sf_dir)
+    model = TitleModel(dump, params)
+    return load_report(dump, model.cleaned, model.titles).select(
+        "dump_date", "lines_read", "lines_kept", "rows_loaded"
+    ).withColumn("lines_kept", F.col("lines_kept").cast("long")).withColumn(
+        "rows_loaded", F.col("rows_loaded").cast("long"))
+
+
 def upsert_titles(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Merge the later dump's cleaned batch into the table loaded from the earlier one."""
     m = TitleModel(_dump(spark, sf_dir), params)

@@ -112,3 +112,11 @@ TITLE_FREQUENCY_TOP = """SELECT CAST(row_number() OVER (ORDER BY lines DESC, pri
   primary_title, lines, lines / (SELECT count(*) FROM title_dump) AS share
 FROM (SELECT primaryTitle AS primary_title, count(*) AS lines FROM title_dump GROUP BY primaryTitle)
 ORDER BY lines DESC, primary_title LIMIT 20"""
+
+TITLE_LOAD_REPORT = f"""WITH {TITLE_CTES},
+r AS (SELECT dump_date, count(*) AS lines_read FROM title_dump GROUP BY dump_date),
+k AS (SELECT dump_date, count(*) AS lines_kept FROM cleaned_titles GROUP BY dump_date),
+w AS (SELECT loaded_from AS dump_date, count(*) AS rows_loaded FROM titles GROUP BY loaded_from)
+SELECT r.dump_date, r.lines_read, CAST(coalesce(lines_kept, 0) AS BIGINT) AS lines_kept,
+       CAST(coalesce(rows_loaded, 0) AS BIGINT) AS rows_loaded
+FROM r LEFT JOIN k USING (dump_date) LEFT JOIN w USING (dump_date)"""

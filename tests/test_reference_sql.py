@@ -15,6 +15,7 @@ CASES = [
     (titles.dedup_first_titles, titles_sql.DEDUP_FIRST_TITLES),
     (titles.clean_titles, titles_sql.CLEAN_TITLES),
     (titles.load_titles, titles_sql.LOAD_TITLES),
+    (titles.title_load_report, titles_sql.TITLE_LOAD_REPORT),
     (titles.upsert_titles, titles_sql.UPSERT_TITLES),
     (titles.title_dump_diff, titles_sql.TITLE_DUMP_DIFF),
     (titles.dump_quality_profile, titles_sql.DUMP_QUALITY_PROFILE),
