@@ -143,22 +143,38 @@ class TitleModel:
 
 
 class Pipeline:
-    """Landed tables plus the feed and title models and the final staging."""
+    """Landed tables, the feed and title models, the loaded tables and the final staging.
+
+    ``releases``, ``titles`` and the per-batch tables the weekly replay needs
+    are read from the :class:`~cinelake.plans.warehouse.Warehouse`, built by
+    the load jobs on first use.
+    """
 
     def __init__(self, spark: SparkSession, sf_dir: str, params: Params = DEFAULT):
+        from cinelake.plans.warehouse import Warehouse
+
         self.spark = spark
         self.params = params
         self.landed = Landed(spark, sf_dir)
         self.feed = FeedModel(self.landed.feed_pages, self.landed.genre_codes, params)
         self.title = TitleModel(self.landed.title_dump, params)
+        self.warehouse = Warehouse(spark, sf_dir, params)
 
     @cached_property
     def releases(self) -> DataFrame:
-        return self.feed.releases
+        return self.warehouse.table("releases", lambda: self.feed.releases)
 
     @cached_property
     def titles(self) -> DataFrame:
-        return self.title.titles
+        return self.warehouse.table("titles", lambda: self.title.titles)
+
+    @cached_property
+    def release_batches(self) -> DataFrame:
+        return self.warehouse.table("release_batches", lambda: self.feed.batches)
+
+    @cached_property
+    def clean_titles(self) -> DataFrame:
+        return self.warehouse.table("clean_titles", lambda: self.title.cleaned)
 
     @cached_property
     def staging(self) -> DataFrame:
@@ -166,7 +182,7 @@ class Pipeline:
 
     @cached_property
     def weekly(self) -> "WeeklyModel":
-        return WeeklyModel(self.feed, self.title, self.params, self.spark)
+        return WeeklyModel(self.release_batches, self.clean_titles, self.params, self.spark)
 
 
 class WeeklyModel:
@@ -182,9 +198,9 @@ class WeeklyModel:
     The fan-out is bounded by the number of refreshes, not by the data.
     """
 
-    def __init__(self, feed: FeedModel, title: TitleModel, params: Params, spark: SparkSession):
-        self.feed = feed
-        self.title = title
+    def __init__(self, batches: DataFrame, cleaned_titles: DataFrame, params: Params, spark: SparkSession):
+        self.batches = batches
+        self.cleaned_titles = cleaned_titles
         self.params = params
         self.spark = spark
 
@@ -206,7 +222,7 @@ class WeeklyModel:
     def releases(self) -> DataFrame:
         """``week`` plus the releases table as that refresh saw it (one row per movie)."""
         p = self.params
-        v = fd.release_versions(self.feed.batches)
+        v = fd.release_versions(self.batches)
         t0 = F.lit(p.first_run).cast("timestamp_ntz")
         a = week_index_of_time(F.col("loaded_at"), t0, p.n_weeks)
         b = F.coalesce(week_index_of_time(F.col("next_loaded_at"), t0, p.n_weeks), F.lit(p.n_weeks))
@@ -223,7 +239,7 @@ class WeeklyModel:
         from pyspark.sql import Window
 
         p = self.params
-        c = self.title.cleaned
+        c = self.cleaned_titles
         w = Window.partitionBy("tconst").orderBy("dump_date")
         d0 = F.lit(p.first_week)
         v = c.select("*", F.lead("dump_date").over(w).alias("_next"))

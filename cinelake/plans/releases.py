@@ -11,7 +11,6 @@ from cinelake.functions.dates import STATUS_OK
 from cinelake.operators import feed as fd
 from cinelake.plans.model import DEFAULT, FeedModel, Landed, Params
 from cinelake.plans.store import write_and_read, write_table
-from cinelake.session import new_run_dir
 
 
 def _feed(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
@@ -136,9 +135,20 @@ def current_mark_of(marks: DataFrame) -> DataFrame:
 
 
 def ingest_releases(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fold every weekly pull into the keyed releases table and return it."""
-    m = _feed(spark, sf_dir)
-    return run_ingest(spark, m, new_run_dir(spark, "ingest"))["releases"]
+    """Fold every weekly pull into the keyed releases table (in the warehouse) and return it.
+
+    The mark history, current mark and quarantine list are written beside it.
+    """
+    from cinelake.plans.model import Pipeline
+
+    p = Pipeline(spark, sf_dir)
+    wh = p.warehouse
+    m = p.feed
+    releases = p.releases
+    marks = wh.table("mark_history", lambda: mark_table(m))
+    wh.table("last_processed_date", lambda: current_mark_of(marks))
+    wh.table("rejected_pulls", lambda: fd.rejection_reasons(m.status))
+    return releases
 
 
 def release_merge_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -84,16 +84,29 @@ def run_load_titles(spark: SparkSession, dump: DataFrame, out_dir: str,
 
 
 def load_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load every landed dump, oldest first, into the keyed titles table and return it."""
-    titles = run_load_titles(spark, _dump(spark, sf_dir), new_run_dir(spark, "titles"))
+    """Load every landed dump, oldest first, into the keyed titles table (in the warehouse).
+
+    Batches are validated before the table is written; the per-dump load
+    report is written beside it.
+    """
+    from cinelake.plans.model import Pipeline
+
+    p = Pipeline(spark, sf_dir)
+    if not p.warehouse.has("titles"):
+        bad = tt.invalid_title_rows(p.title.cleaned)
+        if not bad.isEmpty():
+            raise ValueError("a cleaned title batch has a null tconst or primaryTitle")
+    titles = p.titles
+    p.warehouse.table("title_load_report", lambda: load_report(p.title.dump, p.title.cleaned, titles))
     return titles.select(*tt.TITLE_COLUMNS)
 
 
 def title_load_report(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Per dump: lines read, lines kept by cleaning, and rows of the final titles table it wrote."""
-    dump = _dump(spark, sf_dir)
-    model = TitleModel(dump, params)
-    return load_report(dump, model.cleaned, model.titles).select(
+    from cinelake.plans.model import Pipeline
+
+    p = Pipeline(spark, sf_dir, params)
+    return load_report(p.title.dump, p.title.cleaned, p.titles).select(
         "dump_date", "lines_read", "lines_kept", "rows_loaded"
     ).withColumn("lines_kept", F.col("lines_kept").cast("long")).withColumn(
         "rows_loaded", F.col("rows_loaded").cast("long"))

@@ -109,6 +109,7 @@ def _spec(name: str) -> HistorySpec:
 
 
 def _write_history(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a history table (a new folder per run) and read it back."""
     return write_and_read(spark, df, f"{new_run_dir(spark, 'history')}/{name}_history")
 
 
