@@ -261,13 +261,18 @@ def loadable_records(cleaned: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def last_per_pull(loadable: DataFrame) -> DataFrame:
-    """Per valid pull and movie id, the last kept record (largest ``page, pos``)."""
+    """Per valid pull and movie id, the last kept record (largest ``page, pos``).
+
+    Also keeps the number of copies and the latest release date over all of
+    them (the pull's high-water mark counts every kept record).
+    """
     cols = [c for c in RELEASE_COLUMNS if c != "movie_id"]
     packed = F.struct("page", "pos", *cols)
     agg = loadable.groupBy("pull_id", "movie_id").agg(
         F.max(packed).alias("_r"),
         F.count(F.lit(1)).alias("copies"),
         F.max("loaded_at").alias("loaded_at"),
+        F.max("release_date").alias("max_release_date"),
     )
     return agg.select(
         "pull_id",
@@ -277,6 +282,7 @@ def last_per_pull(loadable: DataFrame) -> DataFrame:
         F.col("_r.pos").alias("pos"),
         "copies",
         *[F.col(f"_r.{c}").alias(c) for c in cols],
+        "max_release_date",
     )
 
 

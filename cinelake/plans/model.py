@@ -68,15 +68,25 @@ class Landed:
         return self.spark.read.parquet(table_path(self.spark, self.sf_dir, "genre_codes"))
 
 
+def _compute(name: str, build):
+    return build()
+
+
 class FeedModel:
-    """Feed derivations: records, pull status, cleaned records, batches and releases."""
+    """Feed derivations: records, pull status, cleaned records, batches and releases.
+
+    ``store(name, build)`` may materialise the pull status, the per-pull
+    batches and the releases (the load jobs pass the warehouse); by default
+    everything stays a lazy plan.
+    """
 
     def __init__(self, pages: DataFrame, codes: DataFrame, params: Params = DEFAULT,
-                 landed_by: datetime | None = None):
+                 landed_by: datetime | None = None, store=_compute):
         self.raw_pages = pages
         self.codes = codes
         self.params = params
         self.landed_by = landed_by
+        self.store = store
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -96,7 +106,7 @@ class FeedModel:
 
     @cached_property
     def status(self) -> DataFrame:
-        return fd.pull_status(self.pages, self.flagged)
+        return self.store("pull_status", lambda: fd.pull_status(self.pages, self.flagged))
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -108,20 +118,26 @@ class FeedModel:
 
     @cached_property
     def batches(self) -> DataFrame:
-        return fd.last_per_pull(self.loadable)
+        return self.store("release_batches", lambda: fd.last_per_pull(self.loadable))
 
     @cached_property
     def releases(self) -> DataFrame:
-        return fd.fold_releases(self.loadable)
+        return self.store("releases", lambda: fd.fold_releases(self.batches))
 
 
 class TitleModel:
-    """Title derivations: dump lines, cleaned batches and the folded titles table."""
+    """Title derivations: dump lines, cleaned batches and the folded titles table.
+
+    With a ``store`` the cleaned batches and the titles table are
+    materialised, and the titles table is folded from the cleaned batches.
+    """
 
-    def __init__(self, dump: DataFrame, params: Params = DEFAULT, dumps_until: date | None = None):
+    def __init__(self, dump: DataFrame, params: Params = DEFAULT, dumps_until: date | None = None,
+                 store=None):
         self.dump = dump
         self.params = params
         self.dumps_until = dumps_until
+        self.store = store
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -132,10 +148,13 @@ class TitleModel:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return tt.clean_titles(self.lines, self.params.year)
+        build = lambda: tt.clean_titles(self.lines, self.params.year)
+        return self.store("clean_titles", build) if self.store else build()
 
     @cached_property
     def titles(self) -> DataFrame:
+        if self.store:
+            return self.store("titles", lambda: tt.latest_titles(self.cleaned))
         return tt.fold_titles(self.lines, self.params.year)
 
     def batch(self, dump_date: date) -> DataFrame:
@@ -156,25 +175,26 @@ class Pipeline:
         self.spark = spark
         self.params = params
         self.landed = Landed(spark, sf_dir)
-        self.feed = FeedModel(self.landed.feed_pages, self.landed.genre_codes, params)
-        self.title = TitleModel(self.landed.title_dump, params)
         self.warehouse = Warehouse(spark, sf_dir, params)
+        self.feed = FeedModel(self.landed.feed_pages, self.landed.genre_codes, params,
+                              store=self.warehouse.table)
+        self.title = TitleModel(self.landed.title_dump, params, store=self.warehouse.table)
 
     @cached_property
     def releases(self) -> DataFrame:
-        return self.warehouse.table("releases", lambda: self.feed.releases)
+        return self.feed.releases
 
     @cached_property
     def titles(self) -> DataFrame:
-        return self.warehouse.table("titles", lambda: self.title.titles)
+        return self.title.titles
 
     @cached_property
     def release_batches(self) -> DataFrame:
-        return self.warehouse.table("release_batches", lambda: self.feed.batches)
+        return self.feed.batches
 
     @cached_property
     def clean_titles(self) -> DataFrame:
-        return self.warehouse.table("clean_titles", lambda: self.title.cleaned)
+        return self.title.cleaned
 
     @cached_property
     def staging(self) -> DataFrame:

@@ -104,7 +104,7 @@ def releases_table(m: FeedModel) -> DataFrame:
 def mark_table(m: FeedModel) -> DataFrame:
     """Per valid pull with kept records: the batch maximum and the monotonic mark."""
     seq = fd.load_sequence(m.status).filter(F.col("kept") > 0).select("pull_id", "load_seq")
-    bmax = m.loadable.groupBy("pull_id").agg(F.max("release_date").alias("batch_max"))
+    bmax = m.batches.groupBy("pull_id").agg(F.max("max_release_date").alias("batch_max"))
     j = seq.join(bmax, "pull_id")
     w = Window.orderBy("load_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return j.select(
@@ -145,7 +145,8 @@ def ingest_releases(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = p.warehouse
     m = p.feed
     releases = p.releases
-    marks = wh.table("mark_history", lambda: mark_table(m))
+    marks = wh.table("mark_history", lambda: mark_table(m).select(
+        "pull_id", "load_seq", "batch_max", "mark", "monotonic_mark"))
     wh.table("last_processed_date", lambda: current_mark_of(marks))
     wh.table("rejected_pulls", lambda: fd.rejection_reasons(m.status))
     return releases

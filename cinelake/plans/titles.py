@@ -93,8 +93,7 @@ def load_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     p = Pipeline(spark, sf_dir)
     if not p.warehouse.has("titles"):
-        bad = tt.invalid_title_rows(p.title.cleaned)
-        if not bad.isEmpty():
+        if not tt.invalid_title_rows(p.title.cleaned).isEmpty():
             raise ValueError("a cleaned title batch has a null tconst or primaryTitle")
     titles = p.titles
     p.warehouse.table("title_load_report", lambda: load_report(p.title.dump, p.title.cleaned, titles))

@@ -12,7 +12,9 @@ A table counts as present only when its write committed (Spark's
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,20 @@ from cinelake.session import shared_root, table_path
 INPUTS = ["title_dump", "feed_pages", "genre_codes"]
 
 
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """Hash of this package's source, so tables built by other code are never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+    return h.hexdigest()
+
+
 class Warehouse:
     """The loaded tables of one folder of landed inputs under one set of parameters."""
 
@@ -45,6 +61,7 @@ class Warehouse:
 
     def _fingerprint(self, sf_dir: str, params) -> str:
         h = hashlib.sha256(repr(params).encode())
+        h.update(code_version().encode())
         for name in INPUTS:
             for line in self._status(table_path(self.spark, sf_dir, name)):
                 h.update(line.encode())
