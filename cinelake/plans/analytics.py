@@ -16,7 +16,7 @@ from cinelake.operators import quality as qc
 from cinelake.operators.staging import STAGING_COLUMNS, explode_genres as _explode
 from cinelake.operators.staging import stage_movies as _stage
 from cinelake.plans.model import DEFAULT, Params, Pipeline
-from cinelake.plans.store import load_or_empty, write_and_read, write_table
+from cinelake.plans.store import load_or_empty, run_all, write_and_read, write_table
 from cinelake.session import new_run_dir
 
 STAGING_VIEW = "staging_imdb_tmdb_movies"
@@ -178,12 +178,14 @@ def run_refresh(spark: SparkSession, releases: DataFrame, titles: DataFrame, out
     staging = publish_view(_stage(releases, titles).select(*STAGING_COLUMNS), STAGING_VIEW)
     staging = staging.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = {}
-        for name, (build, _) in MARTS.items():
-            written[name] = write_and_read(spark, build(staging), f"{out_dir}/marts/{name}")
+        written = run_all({
+            name: (lambda name=name, build=build: write_and_read(
+                spark, build(staging), f"{out_dir}/marts/{name}"))
+            for name, (build, _) in MARTS.items()
+        })
         report = write_and_read(spark, qc.check_report(written), f"{out_dir}/check_report")
         if qc.all_passed(report):
-            for spec in HISTORIES:
+            def update(spec: HistorySpec) -> None:
                 current = spec.build(staging)
                 prior = (
                     load_or_empty(spark, f"{history_dir}/{spec.name}", hist.empty_history(current).schema)
@@ -192,6 +194,8 @@ def run_refresh(spark: SparkSession, releases: DataFrame, titles: DataFrame, out
                 )
                 updated = hist.snapshot(prior, current, spec.key, list(spec.check_cols), at)
                 write_table(updated, f"{out_dir}/histories/{spec.name}")
+
+            run_all({spec.name: (lambda spec=spec: update(spec)) for spec in HISTORIES})
         return report
     finally:
         staging.unpersist()

@@ -141,14 +141,20 @@ def ingest_releases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     from cinelake.plans.model import Pipeline
 
+    from pyspark import StorageLevel
+
     p = Pipeline(spark, sf_dir)
     wh = p.warehouse
     m = p.feed
-    releases = p.releases
-    marks = wh.table("mark_history", lambda: mark_table(m).select(
-        "pull_id", "load_seq", "batch_max", "mark", "monotonic_mark"))
-    wh.table("last_processed_date", lambda: current_mark_of(marks))
-    wh.table("rejected_pulls", lambda: fd.rejection_reasons(m.status))
+    flagged = m.flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        releases = p.releases
+        marks = wh.table("mark_history", lambda: mark_table(m).select(
+            "pull_id", "load_seq", "batch_max", "mark", "monotonic_mark"))
+        wh.table("last_processed_date", lambda: current_mark_of(marks))
+        wh.table("rejected_pulls", lambda: fd.rejection_reasons(m.status))
+    finally:
+        flagged.unpersist()
     return releases
 
 

@@ -7,8 +7,14 @@ version intact. Reading a written table back also cuts the lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Independent writes submitted at once; Spark runs their jobs side by side.
+PARALLEL_WRITES = 4
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Overwrite the table at ``path`` with ``df``."""
@@ -29,3 +35,14 @@ def load_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def run_all(tasks: dict[str, Callable[[], object]], workers: int = PARALLEL_WRITES) -> dict[str, object]:
+    """Run independent Spark actions from a small thread pool and return their results.
+
+    Each task is typically one table write; Spark schedules the resulting
+    jobs concurrently, so many small tables do not wait for one another.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -19,7 +19,7 @@ from cinelake.operators import marts as mt
 from cinelake.operators import quality as qc
 from cinelake.plans.analytics import HISTORIES, HistorySpec
 from cinelake.plans.model import DEFAULT, Params, Pipeline, WeeklyModel
-from cinelake.plans.store import write_and_read, write_table
+from cinelake.plans.store import run_all, write_and_read, write_table
 from cinelake.session import new_run_dir
 
 WEEK = ["week"]
@@ -213,13 +213,21 @@ def run_weekly_replay(spark: SparkSession, wm: WeeklyModel, out_dir: str) -> Dat
 def _replay(spark: SparkSession, wm: WeeklyModel, out_dir: str) -> DataFrame:
     checks = write_and_read(spark, weekly_checks(wm), f"{out_dir}/weekly_checks")
     write_table(weekly_check_report(checks), f"{out_dir}/check_reports")
-    for name, build in WEEKLY_MARTS.items():
+    def write_mart(name, build):
         build(wm.staging, keys=WEEK).write.mode("overwrite").partitionBy("week").parquet(
             f"{out_dir}/marts/{name}"
         )
+
+    run_all({name: (lambda name=name, build=build: write_mart(name, build))
+             for name, build in WEEKLY_MARTS.items()})
+    histories = run_all({
+        spec.name: (lambda spec=spec: write_and_read(
+            spark, history_of(wm, spec, gate=checks), f"{out_dir}/histories/{spec.name}"))
+        for spec in HISTORIES
+    })
     parts = []
     for spec in HISTORIES:
-        h = write_and_read(spark, history_of(wm, spec, gate=checks), f"{out_dir}/histories/{spec.name}")
+        h = histories[spec.name]
         opened = h.groupBy(F.col("valid_from").alias("run_time")).agg(F.count(F.lit(1)).alias("versions_opened"))
         closed = h.filter(F.col("valid_to").isNotNull()).groupBy(F.col("valid_to").alias("run_time")).agg(
             F.count(F.lit(1)).alias("versions_closed"))
