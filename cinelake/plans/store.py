@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Independent writes submitted at once; Spark runs their jobs side by side.
 PARALLEL_WRITES = 4
@@ -46,3 +47,13 @@ def run_all(tasks: dict[str, Callable[[], object]], workers: int = PARALLEL_WRIT
     with ThreadPoolExecutor(max_workers=workers) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
         return {name: f.result() for name, f in futures.items()}
+
+
+def with_row_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Attach a row counter that fills in when ``df`` is next computed (no extra job).
+
+    ``observation.get["rows"]`` holds the count after the action that uses the
+    returned DataFrame.
+    """
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
