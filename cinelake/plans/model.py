@@ -146,10 +146,12 @@ class TitleModel:
             d = d.filter(F.col("dump_date") <= F.lit(self.dumps_until))
         return d
 
+    def _clean(self) -> DataFrame:
+        return tt.clean_titles(self.lines, self.params.year)
+
     @cached_property
     def cleaned(self) -> DataFrame:
-        build = lambda: tt.clean_titles(self.lines, self.params.year)
-        return self.store("clean_titles", build) if self.store else build()
+        return self.store("clean_titles", self._clean) if self.store else self._clean()
 
     @cached_property
     def titles(self) -> DataFrame:
