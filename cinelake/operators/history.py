@@ -119,21 +119,50 @@ def snapshot(history: DataFrame, current: DataFrame, key: str, check_cols: list[
     return closed.unionByName(updated.select(*history.columns))
 
 
+def _tolerant_cols(types: dict[str, str], check_cols: list[str], rel_tol: float) -> list[str]:
+    return [c for c in check_cols if rel_tol and types.get(c) in ("double", "float")]
+
+
 def replay(runs: DataFrame, key: str, check_cols: list[str], data_cols: list[str],
            run_col: str = "run_at", rel_tol: float = REL_TOL) -> DataFrame:
     """The history after applying every run of ``runs`` in ``run_col`` order, from empty.
 
-    ``runs`` holds one row per (run, key) present in that run's input. Because
-    missing keys stay open and unchanged inputs change nothing, a new version
-    starts exactly where a key's checked columns differ from its previous
-    version, and it ends where the key's next version starts. The whole replay
-    is two windows per key, each holding at most one row per run.
+    ``runs`` holds one row per (run, key) present in that run's input. Missing
+    keys stay open and unchanged inputs change nothing, so a new version
+    starts where a key's checked columns differ from its open version and
+    ends where the key's next version starts.
+
+    The open version is found declaratively by comparing each run with the
+    key's previous run. That is exact unless a double drifts by less than
+    the tolerance per run but more than it since the version opened; such
+    keys are detected (one more window) and replayed one run after the other
+    by a per-key function. Every window and group holds at most one row per
+    run of one key.
     """
     types = dict(runs.dtypes)
     w = Window.partitionBy(key).orderBy(run_col)
     prev = F.lag(F.struct(*[F.col(c) for c in check_cols])).over(w)
-    marked = runs.select(*data_cols, run_col, prev.alias("_p"), F.struct(*[F.col(c) for c in check_cols]).alias("_c"))
-    starts = marked.filter(F.col("_p").isNull() | _differs("_p", "_c", check_cols, types, rel_tol))
+    cur = F.struct(*[F.col(c) for c in check_cols])
+    marked = runs.select(*data_cols, run_col, prev.alias("_p"), cur.alias("_c")).withColumn(
+        "_start", F.col("_p").isNull() | _differs("_p", "_c", check_cols, types, rel_tol)
+    )
+    tolerant = _tolerant_cols(types, check_cols, rel_tol)
+    if tolerant:
+        seg = marked.withColumn("_seg", F.sum(F.col("_start").cast("int")).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        first = Window.partitionBy(key, "_seg").orderBy(run_col)
+        seg = seg.withColumn("_o", F.first("_c").over(first.rowsBetween(Window.unboundedPreceding, 0)))
+        drift = F.lit(False)
+        for c in tolerant:
+            drift = drift | changed(F.col(f"_o.{c}"), F.col(f"_c.{c}"), rel_tol)
+        seg = seg.withColumn("_drift", F.max(drift.cast("int")).over(Window.partitionBy(key)) > 0)
+        simple = seg.filter(~F.col("_drift"))
+        drifting = seg.filter(F.col("_drift")).select(*data_cols, run_col)
+        starts = simple.filter("_start").select(*data_cols, run_col).unionByName(
+            _sequential_starts(drifting, key, check_cols, tolerant, run_col, rel_tol)
+        )
+    else:
+        starts = marked.filter("_start").select(*data_cols, run_col)
     w2 = Window.partitionBy(key).orderBy(run_col)
     return starts.select(
         *data_cols,
@@ -144,6 +173,37 @@ def replay(runs: DataFrame, key: str, check_cols: list[str], data_cols: list[str
     )
 
 
+def _sequential_starts(runs: DataFrame, key: str, check_cols: list[str], tolerant: list[str],
+                       run_col: str, rel_tol: float) -> DataFrame:
+    """Version starts of the given keys, replaying their runs one after the other.
+
+    Used only for keys whose values drift within the tolerance; each group
+    is one key with at most one row per run.
+    """
+    import pandas as pd
+
+    def differs(c, a, b) -> bool:
+        # Arrow hands null doubles to pandas as NaN, so both count as missing.
+        a_na, b_na = pd.isna(a), pd.isna(b)
+        if a_na or b_na:
+            return bool(a_na != b_na)
+        if c in tolerant:
+            return abs(a - b) > rel_tol * max(abs(a), abs(b))
+        return a != b
+
+    def fold(pdf):
+        pdf = pdf.sort_values(run_col)
+        keep, open_vals = [], None
+        for vals in pdf[check_cols].itertuples(index=False, name=None):
+            start = open_vals is None or any(differs(c, a, b) for c, a, b in zip(check_cols, open_vals, vals))
+            keep.append(start)
+            if start:
+                open_vals = vals
+        return pdf[keep]
+
+    return runs.groupBy(key).applyInPandas(fold, schema=runs.schema)
+
+
 def as_of(history: DataFrame, at, cols: list[str]) -> DataFrame:
     """Versions in force at time ``at``: ``valid_from <= at`` and ``valid_to`` null or later."""
     t = F.lit(at).cast("timestamp_ntz")

@@ -85,3 +85,18 @@ def test_as_of(spark):
     got = {(r.movie_id, r.popularity) for r in hist.as_of(h, T[1] + timedelta(hours=1),
                                                           ["movie_id", "popularity"]).collect()}
     assert got == {(1, 2.0)}
+
+
+def test_replay_follows_the_open_version_when_values_drift(spark):
+    # Each run moves popularity by 0.6e-9 relative: within tolerance of the
+    # previous run, but the third run is 1.2e-9 away from the open version.
+    base = 100.0
+    weekly = [[(1, "A", base)], [(1, "A", base * (1 + 0.6e-9))], [(1, "A", base * (1 + 1.2e-9))],
+              [(1, "A", base * (1 + 1.5e-9))]]
+    seq = _sequential(spark, weekly)
+    flat = [(mid, title, pop, T[i]) for i, rows in enumerate(weekly) for (mid, title, pop) in rows]
+    runs = spark.createDataFrame(flat, SCHEMA + ", run_at timestamp_ntz")
+    rep = hist.replay(runs, "movie_id", ["popularity"], ["movie_id", "movie_title", "popularity"])
+    got = sorted((r.valid_from, r.valid_to, r.popularity) for r in rep.collect())
+    exp = sorted((r.valid_from, r.valid_to, r.popularity) for r in seq.collect())
+    assert got == exp and len(got) == 2
