@@ -148,10 +148,9 @@ def replay(runs: DataFrame, key: str, check_cols: list[str], data_cols: list[str
     )
     tolerant = _tolerant_cols(types, check_cols, rel_tol)
     if tolerant:
-        seg = marked.withColumn("_seg", F.sum(F.col("_start").cast("int")).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        first = Window.partitionBy(key, "_seg").orderBy(run_col)
-        seg = seg.withColumn("_o", F.first("_c").over(first.rowsBetween(Window.unboundedPreceding, 0)))
+        # The open version under the run-to-run reading: the latest start so far.
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        seg = marked.withColumn("_o", F.last(F.when(F.col("_start"), F.col("_c")), ignorenulls=True).over(upto))
         drift = F.lit(False)
         for c in tolerant:
             drift = drift | changed(F.col(f"_o.{c}"), F.col(f"_c.{c}"), rel_tol)
