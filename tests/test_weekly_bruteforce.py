@@ -118,3 +118,73 @@ def test_weekly_release_growth(spark, folder):
     got = weekly.weekly_release_growth(spark, folder).collect()
     assert rows_of(got) == rows_of(exp)
     assert not any(isinstance(x, float) and math.isnan(x) for r in got for x in r)
+
+
+EXPLODED = """, exploded AS (SELECT movie_id, unnest(string_split(genres, ',')) AS genre, popularity
+  FROM staging WHERE genres IS NOT NULL)"""
+GENRES = EXPLODED + """
+SELECT genre, count(*) AS movie_count,
+  CAST(sum(CAST(popularity AS DECIMAL(38,12))) AS DOUBLE) / count(popularity) AS avg_popularity
+FROM exploded GROUP BY genre"""
+TOP = """SELECT CAST(row_number() OVER (ORDER BY popularity DESC NULLS FIRST, movie_id) AS INTEGER) AS rank,
+  movie_id, movie_title, release_date, popularity FROM staging
+ORDER BY popularity DESC NULLS FIRST, movie_id LIMIT 10"""
+TOP_DISTINCT = """SELECT movie_id, movie_title, release_date, popularity FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY release_date DESC) rn FROM staging) WHERE rn = 1
+ORDER BY popularity DESC NULLS FIRST, movie_id LIMIT 10"""
+
+
+def _runs_with_ctes(con, extra_ctes, select):
+    out = []
+    for day in WEEKS:
+        t = datetime.combine(day, datetime.min.time()) + timedelta(minutes=30)
+        sql = _week_sql(day, t, "").rstrip() + extra_ctes + "\n" + select
+        out.append((t, day, con.execute(sql).fetchall()))
+    return out
+
+
+def test_weekly_genre_popularity_and_top_movies(spark, folder):
+    con = duck(folder)
+    runs = _runs_with_ctes(con, EXPLODED, "SELECT genre, count(*), CAST(sum(CAST(popularity AS DECIMAL(38,12))) "
+                                          "AS DOUBLE) / count(popularity) FROM exploded GROUP BY genre")
+    exp = [(day, *r) for _, day, rows in runs for r in rows]
+    got = weekly.weekly_genre_popularity(spark, folder).collect()
+    assert rows_of(got) == rows_of(exp)
+    tops = _runs(con, TOP)
+    exp_top = [(day, r[0], r[1], r[2], r[4]) for _, day, rows in tops for r in rows]
+    assert rows_of(weekly.weekly_top_movies(spark, folder).collect()) == rows_of(exp_top)
+
+
+def test_top_movies_history(spark, folder):
+    con = duck(folder)
+    runs = _runs(con, TOP_DISTINCT)
+    # Key movie_id, checked popularity only; the open version keeps its title and date.
+    vers = _scd2([(t, [(r[0], r[3], r[1], r[2]) for r in rows]) for t, _, rows in runs], 1, 1)
+    exp = [(v["row"][0], v["row"][2], v["row"][3], v["row"][1], v["valid_from"], v["valid_to"]) for v in vers]
+    h = weekly.top_movies_history(spark, folder).collect()
+    got = [(r.movie_id, r.movie_title, r.release_date, r.popularity, r.valid_from, r.valid_to) for r in h]
+    assert rows_of(got) == rows_of(exp)
+
+
+def test_gated_replay_counts(spark, folder):
+    con = duck(folder)
+    checks = _runs_with_ctes(con, EXPLODED + """, top AS (""" + TOP + """)""", """SELECT
+      (SELECT count(*) FROM top WHERE movie_id IS NULL),
+      (SELECT count(*) FROM (SELECT genre FROM exploded GROUP BY genre) WHERE genre IS NULL),
+      (SELECT count(*) FROM (SELECT original_language FROM staging GROUP BY 1) WHERE original_language IS NULL),
+      (SELECT count(*) FROM (SELECT movie_id FROM top GROUP BY movie_id HAVING count(*) > 1))""")
+    passed = {day: all(x == 0 for x in rows[0]) for _, day, rows in checks}
+    lang = _runs(con, LANG)
+    vers = _scd2([(t, [(r[0], r[1], r[2]) for r in rows]) for t, day, rows in lang if passed[day]], 1, 2)
+    opened, closed = {}, {}
+    for v in vers:
+        opened[v["valid_from"]] = opened.get(v["valid_from"], 0) + 1
+        if v["valid_to"] is not None:
+            closed[v["valid_to"]] = closed.get(v["valid_to"], 0) + 1
+    got = {r.week: r for r in weekly.weekly_refresh_replay(spark, folder).collect()
+           if r.history == "language_popularity"}
+    assert len(got) == 52
+    for t, day, _ in lang:
+        r = got[day]
+        assert r.checks_passed == passed[day]
+        assert (r.versions_opened, r.versions_closed) == (opened.get(t, 0), closed.get(t, 0))
