@@ -15,6 +15,11 @@ from cinelake.plans.store import write_and_read, write_table
 
 def _feed(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
           landed_by: datetime | None = None) -> FeedModel:
+    """The feed model; over all landed pages it reads the materialised loaded tables."""
+    if landed_by is None:
+        from cinelake.plans.model import Pipeline
+
+        return Pipeline(spark, sf_dir, params).feed
     landed = Landed(spark, sf_dir)
     return FeedModel(landed.feed_pages, landed.genre_codes, params, landed_by)
 
