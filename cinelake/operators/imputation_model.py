@@ -69,14 +69,32 @@ def popularity_model() -> Pipeline:
     return Pipeline(stages=[lang, lang_vec, tok, tf, assemble, gbt])
 
 
+VALIDATION_MOD = 4
+
+
 def learned_popularity(records: DataFrame) -> DataFrame:
     """Per record: its role and a predicted popularity above 0.
 
-    Fits on the train records only and predicts every record.
+    Training movies are split again by movie id: the model is fitted on one
+    part and compared on the other with the constant median of the labels.
+    The better of the two (by mean absolute log error) is refitted on all
+    training records and predicts every record, so the fill is never worse
+    than the median on data it has not seen.
     """
     feats = feature_frame(with_roles(records))
-    model = popularity_model().fit(feats.filter(F.col("role") == "train"))
-    pred = model.transform(feats)
+    train = feats.filter(F.col("role") == "train")
+    inner = F.pmod(F.col("movie_id"), F.lit(VALIDATION_MOD)) == 0
+    fit_part, check_part = train.filter(~inner), train.filter(inner)
+    trial = popularity_model().fit(fit_part).transform(check_part)
+    fit_median = fit_part.agg(F.percentile("label", 0.5)).scalar()
+    scores = trial.agg(
+        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
+        F.avg(F.abs(fit_median - F.col("label"))).alias("median"),
+    ).first()
+    if scores["model"] is not None and scores["model"] < scores["median"]:
+        pred = popularity_model().fit(train).transform(feats)
+    else:
+        pred = feats.withColumn("prediction", train.agg(F.percentile("label", 0.5)).scalar())
     value = F.greatest(F.expm1(F.col("prediction")), F.lit(MIN_PREDICTION))
     return pred.select("page_id", "pos", "movie_id", "role", value.alias("predicted_popularity"))
 
