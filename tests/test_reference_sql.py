@@ -4,7 +4,16 @@ import os
 
 import pytest
 
-from cinelake.plans import analytics, analytics_sql, releases, releases_sql, titles, titles_sql
+from cinelake.plans import (
+    analytics,
+    analytics_sql,
+    releases,
+    releases_sql,
+    titles,
+    titles_sql,
+    weekly,
+    weekly_sql,
+)
 from sqlcompare import assert_same, duck
 
 CASES = [
@@ -57,6 +66,19 @@ CASES = [
     (analytics.refresh_analytics, analytics_sql.REFRESH_ANALYTICS),
     (analytics.title_fanout, analytics_sql.TITLE_FANOUT),
     (analytics.unmatched_releases, analytics_sql.UNMATCHED_RELEASES),
+    (weekly.movie_history, weekly_sql.MOVIE_HISTORY),
+    (weekly.language_popularity_history, weekly_sql.LANGUAGE_POPULARITY_HISTORY),
+    (weekly.genre_votes_history, weekly_sql.GENRE_VOTES_HISTORY),
+    (weekly.genre_popularity_history, weekly_sql.GENRE_POPULARITY_HISTORY),
+    (weekly.genre_count_history, weekly_sql.GENRE_COUNT_HISTORY),
+    (weekly.release_year_history, weekly_sql.RELEASE_YEAR_HISTORY),
+    (weekly.top_movies_history, weekly_sql.TOP_MOVIES_HISTORY),
+    (weekly.history_as_of, weekly_sql.HISTORY_AS_OF),
+    (weekly.weekly_language_popularity, weekly_sql.WEEKLY_LANGUAGE_POPULARITY),
+    (weekly.weekly_genre_popularity, weekly_sql.WEEKLY_GENRE_POPULARITY),
+    (weekly.weekly_top_movies, weekly_sql.WEEKLY_TOP_MOVIES),
+    (weekly.weekly_release_growth, weekly_sql.WEEKLY_RELEASE_GROWTH),
+    (weekly.weekly_refresh_replay, weekly_sql.WEEKLY_REFRESH_REPLAY),
 ]
 
 
