@@ -258,3 +258,13 @@ per AS (
 SELECT s.pull_id, CAST(coalesce(kept_n, 0) AS BIGINT) AS kept, CAST(coalesce(p, 0) AS BIGINT) AS popularity_imputed,
        CAST(coalesce(va, 0) AS BIGINT) AS vote_average_imputed, CAST(coalesce(vc, 0) AS BIGINT) AS vote_count_imputed
 FROM pull_status s LEFT JOIN per USING (pull_id) WHERE s.valid"""
+
+STREAM_PULL_MONITOR = f"""WITH {FEED_CTES},
+failed AS (SELECT pull_id, min(fetched_at) AS failed_at FROM pages WHERE status <> 200 GROUP BY pull_id),
+deliveries AS (SELECT pull_id, count(*) - count(DISTINCT page_id) AS duplicates FROM landed GROUP BY pull_id)
+SELECT s.pull_id,
+  CASE WHEN f.failed_at IS NOT NULL THEN 'rejected' WHEN s.complete AND s.valid THEN 'loaded'
+       WHEN s.complete THEN 'rejected' ELSE 'incomplete' END AS outcome,
+  CASE WHEN f.failed_at IS NOT NULL THEN f.failed_at WHEN s.complete THEN s.last_fetch END AS decided_at,
+  CAST(d.duplicates AS BIGINT) AS duplicates
+FROM pull_status s LEFT JOIN failed f USING (pull_id) LEFT JOIN deliveries d USING (pull_id)"""
