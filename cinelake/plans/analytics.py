@@ -83,10 +83,10 @@ def explode_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _write_mart(spark: SparkSession, name: str, sf_dir: str) -> DataFrame:
-    """Rebuild mart ``name`` from staging, overwrite its table in full, and read it back."""
+    """Rebuild mart ``name`` from staging as a new full version of its table, and read it back."""
     build, order = MARTS[name]
     p = _pipeline(spark, sf_dir)
-    written = write_and_read(spark, build(p.staging), p.warehouse.path(f"marts/{name}"))
+    written = write_and_read(spark, build(p.staging), p.warehouse.new_version(f"marts/{name}"))
     return order(written) if order else written
 
 
@@ -118,7 +118,7 @@ def movies_by_release_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 def top_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most popular staging rows with their rank (mart rewritten)."""
     p = _pipeline(spark, sf_dir)
-    path = p.warehouse.path("marts/top_10_most_popular_movies_ranked")
+    path = p.warehouse.new_version("marts/top_10_most_popular_movies_ranked")
     return write_and_read(spark, mt.top_movies(p.staging), path).orderBy("rank")
 
 

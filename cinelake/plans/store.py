@@ -2,7 +2,8 @@
 
 Parquet tables cannot be merged in place, so every job writes its result to a
 new folder and readers switch to it; a failed write leaves the previous
-version intact. Reading a written table back also cuts the lineage.
+version intact, and no write ever replaces or deletes existing files.
+Reading a written table back also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ PARALLEL_WRITES = 4
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Overwrite the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new table at ``path``; fails if something is already there."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -5,14 +5,18 @@ The load jobs write ``titles``, ``releases`` and their per-batch versions to
 and histories read those tables instead of re-running the loads. The
 fingerprint hashes the landed files (path, size, modification time) and the
 pipeline parameters, so new landings or other parameters build new tables.
-A table counts as present only when its write committed (Spark's
-``_SUCCESS`` marker).
+Each build writes a new attempt folder ``<name>/a=<id>``; a table counts as
+present only when an attempt committed (Spark's ``_SUCCESS`` marker), and the
+earliest committed attempt is the table. Nothing is ever overwritten.
+Rebuilt tables such as marts get a new version folder per rebuild
+(:meth:`Warehouse.new_version`).
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -70,12 +74,30 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _committed(self, name: str) -> str | None:
+        base = self._Path(self.path(name))
+        fs = base.getFileSystem(self._conf)
+        if not fs.exists(base):
+            return None
+        done = []
+        for st in fs.listStatus(base):
+            attempt = st.getPath()
+            if attempt.getName().startswith("a=") and fs.exists(self._Path(attempt, "_SUCCESS")):
+                done.append((st.getModificationTime(), attempt.toString()))
+        return min(done)[1] if done else None
+
     def has(self, name: str) -> bool:
-        p = self._Path(f"{self.path(name)}/_SUCCESS")
-        return p.getFileSystem(self._conf).exists(p)
+        return self._committed(name) is not None
+
+    def new_version(self, name: str) -> str:
+        """A fresh folder for a new full version of the rebuilt table ``name``."""
+        return f"{self.path(name)}/v={uuid.uuid4().hex}"
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The committed table ``name``, built and written first when absent."""
-        if not self.has(name):
-            build().write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        found = self._committed(name)
+        if found is None:
+            target = f"{self.path(name)}/a={uuid.uuid4().hex}"
+            build().write.mode("errorifexists").parquet(target)
+            found = target
+        return self.spark.read.parquet(found)

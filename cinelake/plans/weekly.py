@@ -214,7 +214,7 @@ def _replay(spark: SparkSession, wm: WeeklyModel, out_dir: str) -> DataFrame:
     checks = write_and_read(spark, weekly_checks(wm), f"{out_dir}/weekly_checks")
     write_table(weekly_check_report(checks), f"{out_dir}/check_reports")
     def write_mart(name, build):
-        build(wm.staging, keys=WEEK).write.mode("overwrite").partitionBy("week").parquet(
+        build(wm.staging, keys=WEEK).write.mode("errorifexists").partitionBy("week").parquet(
             f"{out_dir}/marts/{name}"
         )
 
