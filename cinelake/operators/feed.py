@@ -174,9 +174,9 @@ def rejection_reasons(status: DataFrame) -> DataFrame:
 def genre_lookup(codes: DataFrame) -> Column:
     """The ``id -> name`` lookup as one map value (a scalar subquery of the plan).
 
-    The lookup is a fixed table of a few dozen genres; its size is bounded by
-    :data:`LOOKUP_LITERAL_LIMIT` (the subquery fails beyond it), and a larger
-    lookup should use :func:`decode_genres_by_join` instead.
+    Used only when :func:`lookup_is_small` holds; the subquery also fails if
+    the lookup grows past :data:`LOOKUP_LITERAL_LIMIT` between the check and
+    the run. Larger lookups go through :func:`decode_genres_by_join`.
     """
     bounded = codes.select("genre_id", "genre_name").limit(LOOKUP_LITERAL_LIMIT + 1)
     entries = F.collect_list(F.struct(F.col("genre_id").cast("int"), F.col("genre_name")))
@@ -233,13 +233,26 @@ def imputed_metrics(seed: int = 0) -> list[Column]:
     return out + flags
 
 
+def lookup_is_small(codes: DataFrame) -> bool:
+    """True when the genre lookup fits the map value (a bounded count of a tiny table)."""
+    return codes.limit(LOOKUP_LITERAL_LIMIT + 1).count() <= LOOKUP_LITERAL_LIMIT
+
+
+def with_genre_text(records: DataFrame, codes: DataFrame, out: str = "genre_text") -> DataFrame:
+    """Add the decoded genre text: via the map value for a small lookup, else via a join."""
+    if lookup_is_small(codes):
+        return with_genre_map(records, codes).withColumn(out, genre_text_column()).drop(GENRE_MAP_COLUMN)
+    texts = decode_genres_by_join(records, codes, ["page_id", "pos"]).withColumnRenamed("genre_text", out)
+    return records.join(texts, ["page_id", "pos"], "left")
+
+
 def clean_records(flagged: DataFrame, codes: DataFrame, seed: int = 0) -> DataFrame:
     """Kept records turned into release rows, with lineage and imputation flags.
 
     Language null becomes the text ``None``; metrics are imputed; genre ids
     become comma-joined names. Nothing is deduplicated.
     """
-    kept = with_genre_map(flagged.filter("kept"), codes)
+    kept = with_genre_text(flagged.filter("kept"), codes, "_genre_text")
     return kept.select(
         "page_id",
         "pull_id",
@@ -250,7 +263,7 @@ def clean_records(flagged: DataFrame, codes: DataFrame, seed: int = 0) -> DataFr
         F.col("release_day").alias("release_date"),
         F.coalesce(F.col("original_language"), F.lit("None")).alias("original_language"),
         *imputed_metrics(seed),
-        genre_text_column().alias("genre_ids"),
+        F.col("_genre_text").alias("genre_ids"),
     )
 
 

@@ -49,12 +49,6 @@ def bad_keys(current: DataFrame, key: str, keys: list[str] | None = None) -> Dat
     )
 
 
-def validate_input(current: DataFrame, key: str) -> None:
-    """Raise :class:`HistoryInputError` when the input has a null or repeated key."""
-    if not bad_keys(current, key).isEmpty():
-        raise HistoryInputError(f"history input has a null or repeated {key}")
-
-
 def empty_history(current: DataFrame) -> DataFrame:
     """A history with the input's columns and no versions."""
     return current.limit(0).select(

@@ -87,7 +87,7 @@ def impute_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def decode_genre_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's genre ids as comma-joined genre names."""
     m = _feed(spark, sf_dir)
-    return fd.with_genre_map(m.records, m.codes).select("page_id", "pos", fd.genre_text_column().alias("genre_text"))
+    return fd.with_genre_text(m.records, m.codes).select("page_id", "pos", "genre_text")
 
 
 def clean_releases(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,21 +118,6 @@ def mark_table(m: FeedModel) -> DataFrame:
     )
 
 
-def run_ingest(spark: SparkSession, m: FeedModel, out_dir: str) -> dict[str, DataFrame]:
-    """Write the releases table, the mark history, the current mark and the quarantine list.
-
-    Re-delivered pages are dropped, invalid pulls are rejected whole (with
-    their reasons written beside the releases table), and each valid pull's
-    batch folds into the table in load order with the last record winning. A
-    pull with no kept records changes neither the table nor the mark.
-    """
-    releases = write_and_read(spark, releases_table(m), f"{out_dir}/releases")
-    marks = write_and_read(spark, mark_table(m), f"{out_dir}/mark_history")
-    write_table(current_mark_of(marks), f"{out_dir}/last_processed_date")
-    write_table(fd.rejection_reasons(m.status), f"{out_dir}/rejected_pulls")
-    return {"releases": releases, "marks": marks}
-
-
 def current_mark_of(marks: DataFrame) -> DataFrame:
     """Exactly one row: the mark of the last loaded pull, or null."""
     last = marks.agg(F.max_by("mark", "load_seq").alias("last_processed_date"))

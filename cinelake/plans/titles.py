@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from cinelake.functions.text import MISSING_TOKEN, whole_number
 from cinelake.operators import titles as tt
 from cinelake.plans.model import DEFAULT, Landed, Params, TitleModel
-from cinelake.plans.store import write_and_read, write_table
-from cinelake.session import new_run_dir
 from cinelake.sources import title_dump as dump_src
 
 
@@ -65,24 +63,6 @@ def load_report(dump: DataFrame, cleaned: DataFrame, loaded: DataFrame) -> DataF
     return read.join(kept, "dump_date", "left").join(wrote, "dump_date", "left").fillna(0)
 
 
-def run_load_titles(spark: SparkSession, dump: DataFrame, out_dir: str,
-                    params: Params = DEFAULT) -> DataFrame:
-    """Clean every landed dump, validate the batches, and write the keyed titles table.
-
-    All batches are validated before anything is written (a null id or title
-    in a cleaned batch aborts the load). The fold applies the dumps oldest
-    first in one aggregation, which equals upserting them one by one.
-    A per-dump report of lines read, kept and loaded is written beside it.
-    """
-    model = TitleModel(dump, params)
-    bad = tt.invalid_title_rows(model.cleaned)
-    if not bad.isEmpty():
-        raise ValueError("a cleaned title batch has a null tconst or primaryTitle")
-    titles = write_and_read(spark, model.titles, f"{out_dir}/titles")
-    write_table(load_report(dump, model.cleaned, titles), f"{out_dir}/load_report")
-    return titles
-
-
 def load_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load every landed dump, oldest first, into the keyed titles table (in the warehouse).
 
@@ -193,8 +173,3 @@ def title_frequency_top(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFr
         "lines",
         (F.col("lines") / total).alias("share"),
     )
-
-
-def dumps_in_order(dump: DataFrame) -> list[date]:
-    """Dump dates present, oldest first (one value per landed dump)."""
-    return [r[0] for r in dump.select("dump_date").distinct().orderBy("dump_date").collect()]

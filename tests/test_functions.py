@@ -56,3 +56,15 @@ def test_exact_mean_independent_of_partitioning(spark):
     b = df.repartition(7).agg(exact_mean(F.col("x")).alias("m")).first().m
     assert a == b
     assert abs(a - sum(vals) / len(vals)) < 1e-9
+
+
+def test_genre_decoding_by_join_equals_map(spark):
+    from cinelake.operators import feed as fd
+
+    codes = spark.createDataFrame([(18, "Drama"), (28, "Action")], "genre_id int, genre_name string")
+    recs = spark.createDataFrame([(1, 1, [18, 999, None, 18]), (1, 2, []), (2, 1, None), (2, 2, [28])],
+                                 "page_id long, pos int, genre_ids array<int>")
+    by_map = {(r.page_id, r.pos): r.genre_text for r in fd.with_genre_text(recs, codes).collect()}
+    by_join = {(r.page_id, r.pos): r.genre_text
+               for r in fd.decode_genres_by_join(recs, codes, ["page_id", "pos"]).collect()}
+    assert by_map == by_join == {(1, 1): "Drama,999,None,Drama", (1, 2): "", (2, 1): "", (2, 2): "Action"}
