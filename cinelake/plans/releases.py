@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import STATUS_OK
+from cinelake.functions.stats import exact_mean
 from cinelake.operators import feed as fd
 from cinelake.plans.model import DEFAULT, FeedModel, Landed, Params
 from cinelake.plans.store import write_and_read, write_table
@@ -242,3 +243,27 @@ def learned_popularity_imputation(spark: SparkSession, sf_dir: str) -> DataFrame
 
     m = _feed(spark, sf_dir)
     return learned_popularity(m.loadable)
+
+
+def release_metric_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per release loaded by two or more pulls: how its popularity and votes moved between loads.
+
+    Reads the per-pull batches (one row per valid pull and movie) in load
+    order: ``loads``, first and last popularity, the exact mean and the
+    largest absolute popularity step between consecutive loads, and the vote
+    count change from the first to the last load.
+    """
+    b = _feed(spark, sf_dir).batches
+    w = Window.partitionBy("movie_id").orderBy("loaded_at", "pull_id")
+    step = F.abs(F.col("popularity") - F.lag("popularity").over(w))
+    steps = b.select("movie_id", "loaded_at", "pull_id", "popularity", "vote_count", step.alias("_step"))
+    order = F.struct("loaded_at", "pull_id")
+    agg = steps.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.min_by("popularity", order).alias("first_popularity"),
+        F.max_by("popularity", order).alias("last_popularity"),
+        exact_mean(F.col("_step")).alias("mean_abs_step"),
+        F.max("_step").alias("max_abs_step"),
+        (F.max_by("vote_count", order) - F.min_by("vote_count", order)).alias("vote_count_change"),
+    )
+    return agg.filter(F.col("loads") >= 2)

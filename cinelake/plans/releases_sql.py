@@ -268,3 +268,21 @@ SELECT s.pull_id,
   CASE WHEN f.failed_at IS NOT NULL THEN f.failed_at WHEN s.complete THEN s.last_fetch END AS decided_at,
   CAST(d.duplicates AS BIGINT) AS duplicates
 FROM pull_status s LEFT JOIN failed f USING (pull_id) LEFT JOIN deliveries d USING (pull_id)"""
+
+RELEASE_METRIC_DRIFT = f"""WITH {FEED_CTES},
+batch AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pull_id, movie_id ORDER BY page DESC, pos DESC) AS rn
+                 FROM loadable) WHERE rn = 1
+),
+steps AS (
+  SELECT movie_id, loaded_at, pull_id, popularity, vote_count,
+         abs(popularity - lag(popularity) OVER (PARTITION BY movie_id ORDER BY loaded_at, pull_id)) AS step
+  FROM batch
+)
+SELECT movie_id, count(*) AS loads,
+  arg_min(popularity, (loaded_at, pull_id)) AS first_popularity,
+  arg_max(popularity, (loaded_at, pull_id)) AS last_popularity,
+  CAST(sum(CAST(step AS DECIMAL(38,12))) AS DOUBLE) / count(step) AS mean_abs_step,
+  max(step) AS max_abs_step,
+  arg_max(vote_count, (loaded_at, pull_id)) - arg_min(vote_count, (loaded_at, pull_id)) AS vote_count_change
+FROM steps GROUP BY movie_id HAVING count(*) >= 2"""

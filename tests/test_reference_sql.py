@@ -48,6 +48,7 @@ CASES = [
     (releases.pull_row_counts, releases_sql.PULL_ROW_COUNTS),
     (releases.pull_lateness, releases_sql.PULL_LATENESS),
     (releases.imputed_share_by_pull, releases_sql.IMPUTED_SHARE_BY_PULL),
+    (releases.release_metric_drift, releases_sql.RELEASE_METRIC_DRIFT),
     (analytics.stage_movies, analytics_sql.STAGE_MOVIES),
     (analytics.explode_genres, analytics_sql.EXPLODE_GENRES),
     (analytics.avg_popularity_by_language, analytics_sql.AVG_POPULARITY_BY_LANGUAGE),
