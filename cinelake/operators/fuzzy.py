@@ -47,37 +47,41 @@ def title_texts(titles: DataFrame) -> DataFrame:
     )
 
 
-def fuzzy_match(releases: DataFrame, titles: DataFrame) -> DataFrame:
-    """Per release: how it matches titles (exact, normalised, fuzzy or none) and its best match."""
+def fuzzy_match(releases: DataFrame, titles: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per release row (by ``keys``): how it matches titles (exact, normalised, fuzzy or none).
+
+    Also returns the best match, its distance and number of titles rows.
+    """
+    keys = keys or ["movie_id"]
     texts = title_texts(titles)
     exact_texts = titles.select(F.col("primaryTitle").alias("title")).distinct().withColumn("_exact", F.lit(True))
-    rel = releases.select("movie_id", "title").withColumn("norm", normalise(F.col("title")))
+    rel = releases.select(*keys, "title").withColumn("norm", normalise(F.col("title")))
 
     long_texts = texts.filter(F.length("norm") >= MIN_FUZZY_LENGTH)
     t_var = long_texts.select("norm", F.explode(deletion_variants(F.col("norm"))).alias("variant"))
     r_long = rel.filter(F.length("norm") >= MIN_FUZZY_LENGTH)
-    r_var = r_long.select("movie_id", F.col("norm").alias("r_norm"),
+    r_var = r_long.select(*keys, F.col("norm").alias("r_norm"),
                           F.explode(deletion_variants(F.col("norm"))).alias("variant"))
     cand = (
         r_var.join(t_var, "variant")
-        .select("movie_id", "r_norm", "norm")
+        .select(*keys, "r_norm", "norm")
         .distinct()
         .withColumn("distance", F.levenshtein("r_norm", "norm", MAX_DISTANCE))
         .filter((F.col("distance") >= 0) & (F.col("distance") <= MAX_DISTANCE))
     )
-    same = rel.join(texts, "norm").select("movie_id", "norm", F.lit(0).alias("distance"))
+    same = rel.join(texts, "norm").select(*keys, "norm", F.lit(0).alias("distance"))
     pairs = (
-        cand.select("movie_id", "norm", "distance")
+        cand.select(*keys, "norm", "distance")
         .unionByName(same)
-        .groupBy("movie_id", "norm")
+        .groupBy(*keys, "norm")
         .agg(F.min("distance").alias("distance"))
     )
     scored = pairs.join(texts, "norm")
-    best = scored.groupBy("movie_id").agg(
+    best = scored.groupBy(*keys).agg(
         F.min(F.struct("distance", (-F.col("titles")).alias("_neg"), "norm", "sample_title")).alias("b"),
         F.count(F.lit(1)).alias("candidate_texts"),
     )
-    out = rel.join(best, "movie_id", "left").join(exact_texts, "title", "left")
+    out = rel.join(best, keys, "left").join(exact_texts, "title", "left")
     kind = (
         F.when(F.col("_exact"), F.lit("exact"))
         .when(F.col("b.distance") == 0, F.lit("normalized"))
@@ -85,7 +89,7 @@ def fuzzy_match(releases: DataFrame, titles: DataFrame) -> DataFrame:
         .otherwise(F.lit("none"))
     )
     return out.select(
-        "movie_id",
+        *keys,
         "title",
         kind.alias("match_kind"),
         F.col("b.sample_title").alias("matched_title"),

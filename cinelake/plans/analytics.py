@@ -246,3 +246,18 @@ def fuzzy_title_match(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     p = _pipeline(spark, sf_dir)
     return fuzzy_match(p.releases, p.titles)
+
+
+def title_match_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per valid pull: its releases matched to the titles exactly, only after normalising,
+    only within one edit, or not at all (against the final titles table)."""
+    from cinelake.operators.fuzzy import fuzzy_match
+
+    p = _pipeline(spark, sf_dir)
+    rows = p.release_batches.select("pull_id", "movie_id", "title")
+    kinds = fuzzy_match(rows, p.titles, keys=["pull_id", "movie_id"])
+    counts = kinds.groupBy("pull_id").agg(
+        F.count(F.lit(1)).alias("releases"),
+        *[F.sum((F.col("match_kind") == k).cast("long")).alias(k) for k in ("exact", "normalized", "fuzzy", "none")],
+    )
+    return counts.select("pull_id", "releases", "exact", "normalized", "fuzzy", "none")

@@ -67,3 +67,24 @@ def test_learned_fill_is_positive_and_repeatable(spark, data_dir, learned):
     again = {(r.page_id, r.pos): r.predicted_popularity
              for r in learned_popularity_imputation(spark, f"{data_dir}/sf0.001").collect()}
     assert all(again[(r.page_id, r.pos)] == r.predicted_popularity for r in rows)
+
+
+def test_title_match_quality_adds_up(spark, data_dir):
+    from cinelake.plans.analytics import title_match_quality
+    from cinelake.plans.releases_sql import FEED_CTES
+    from cinelake.plans.titles_sql import TITLE_CTES
+    from sqlcompare import duck
+
+    folder = f"{data_dir}/sf0.001"
+    got = {r.pull_id: r for r in title_match_quality(spark, folder).collect()}
+    sql = f"""WITH {FEED_CTES}, {TITLE_CTES},
+    b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pull_id, movie_id ORDER BY page DESC, pos DESC)
+          AS rn FROM loadable) WHERE rn = 1)
+    SELECT pull_id, count(*), count(*) FILTER (WHERE title IN (SELECT primaryTitle FROM titles)) FROM b
+    GROUP BY pull_id"""
+    exp = duck(folder).execute(sql).fetchall()
+    assert {p for p, _, _ in exp} == set(got)
+    for pull, n, exact in exp:
+        r = got[pull]
+        assert r.releases == n and r.exact == exact
+        assert r.exact + r.normalized + r.fuzzy + r.none == n
