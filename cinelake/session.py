@@ -26,9 +26,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder when running on a cluster"
         )
-    root = tempfile.mkdtemp(prefix="cinelake-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinelake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
