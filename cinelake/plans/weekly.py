@@ -253,3 +253,11 @@ def _replay(spark: SparkSession, wm: WeeklyModel, out_dir: str) -> DataFrame:
 def weekly_refresh_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay the year's weekly refreshes in order, gating and carrying all seven histories."""
     return run_weekly_replay(spark, _weekly(spark, sf_dir), new_run_dir(spark, "replay"))
+
+
+def weekly_language_year_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language-by-release-year mart as each weekly refresh built it (seasonal release mix)."""
+    wm = _weekly(spark, sf_dir)
+    m = mt.language_year_popularity(wm.staging, keys=WEEK)
+    return m.select(wm.refresh_day().alias("week"), "original_language", "release_year", "total_movies",
+                    "avg_popularity")

@@ -195,3 +195,8 @@ SELECT n.history, c.week_day AS week, c.checks_passed,
   CAST((SELECT count(*) FROM versions v WHERE v.history = n.history AND v.valid_to = c.run_time) AS BIGINT)
     AS versions_closed
 FROM names n CROSS JOIN w_checks c"""
+
+WEEKLY_LANGUAGE_YEAR_POPULARITY = f"""WITH {WEEKLY_CTES}
+SELECT w.week_day AS week, original_language, CAST(year(release_date) AS INTEGER) AS release_year,
+       count(*) AS total_movies, {_mean('popularity')} AS avg_popularity
+FROM w_staging JOIN weeks w USING (week) GROUP BY w.week_day, original_language, 3"""
