@@ -261,3 +261,21 @@ def weekly_language_year_popularity(spark: SparkSession, sf_dir: str) -> DataFra
     m = mt.language_year_popularity(wm.staging, keys=WEEK)
     return m.select(wm.refresh_day().alias("week"), "original_language", "release_year", "total_movies",
                     "avg_popularity")
+
+
+def weekly_genre_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per weekly refresh: releases whose title matches two or more titles, and the extra
+    staging rows they add (matches beyond the first), to watch the join fan-out grow."""
+    wm = _weekly(spark, sf_dir)
+    per = (
+        wm.staging.filter(F.col("primary_title").isNotNull())
+        .groupBy("week", "movie_id").agg(F.count(F.lit(1)).alias("matches"))
+        .filter(F.col("matches") >= 2)
+        .groupBy("week").agg(F.count(F.lit(1)).alias("fanout_releases"),
+                             F.sum(F.col("matches") - 1).alias("extra_rows"))
+    )
+    return wm.weeks.join(per, "week", "left").select(
+        F.col("week_day").alias("week"),
+        F.coalesce("fanout_releases", F.lit(0)).cast("long").alias("fanout_releases"),
+        F.coalesce("extra_rows", F.lit(0)).cast("long").alias("extra_rows"),
+    )

@@ -200,3 +200,13 @@ WEEKLY_LANGUAGE_YEAR_POPULARITY = f"""WITH {WEEKLY_CTES}
 SELECT w.week_day AS week, original_language, CAST(year(release_date) AS INTEGER) AS release_year,
        count(*) AS total_movies, {_mean('popularity')} AS avg_popularity
 FROM w_staging JOIN weeks w USING (week) GROUP BY w.week_day, original_language, 3"""
+
+WEEKLY_GENRE_FANOUT = f"""WITH {WEEKLY_CTES},
+per AS (
+  SELECT week, count(*) AS fanout_releases, sum(matches - 1) AS extra_rows FROM (
+    SELECT week, movie_id, count(*) AS matches FROM w_staging WHERE primary_title IS NOT NULL
+    GROUP BY week, movie_id HAVING count(*) >= 2) GROUP BY week
+)
+SELECT w.week_day AS week, CAST(coalesce(fanout_releases, 0) AS BIGINT) AS fanout_releases,
+       CAST(coalesce(extra_rows, 0) AS BIGINT) AS extra_rows
+FROM weeks w LEFT JOIN per USING (week)"""

@@ -80,6 +80,7 @@ CASES = [
     (weekly.weekly_top_movies, weekly_sql.WEEKLY_TOP_MOVIES),
     (weekly.weekly_release_growth, weekly_sql.WEEKLY_RELEASE_GROWTH),
     (weekly.weekly_language_year_popularity, weekly_sql.WEEKLY_LANGUAGE_YEAR_POPULARITY),
+    (weekly.weekly_genre_fanout, weekly_sql.WEEKLY_GENRE_FANOUT),
     (weekly.weekly_refresh_replay, weekly_sql.WEEKLY_REFRESH_REPLAY),
 ]
 
