@@ -19,7 +19,7 @@ from cinelake.plans.model import DEFAULT, Params, Pipeline
 from cinelake.plans.store import load_or_empty, run_all, write_and_read, write_table
 from cinelake.session import new_run_dir
 
-STAGING_VIEW = "staging_imdb_tmdb_movies"
+STAGING_VIEW = "staging_movies"
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
