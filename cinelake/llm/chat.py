@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.tokens import PieceEncoder
+from cinelake.llm.tokens import piece_encoder
 
 # Tokens after which a sequence is closed. A longer conversation has its own.
 SEQUENCE_TOKENS = 8192
@@ -127,7 +127,7 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, most: in
     ordered = keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, open_ = PieceEncoder(tokenizer_file), SequenceBuilder()
+        encoder, open_ = piece_encoder(tokenizer_file), SequenceBuilder()
 
         def tokens(turns: list[tuple[str, str]]) -> list[list[np.ndarray]]:
             return [[np.frombuffer(x, "<u4") for x in encoder.encode(list(turn_parts(*turn)))] for turn in turns]

@@ -54,9 +54,10 @@ aggregate(
 def mixing_schedule(sizes: DataFrame) -> DataFrame:
     """One cycle of slots for ``sizes`` (``source``, ``rows``, ``weight``).
 
-    Returns a row per slot: its ``source``, the ``nth`` block of the source in
-    the cycle, ``ahead`` (blocks placed before it, per source) and the aligned
-    ``sources`` array. The number of rows is the sum of the weights.
+    Returns a row per slot: its ``source`` and the source's ``weight``, the
+    ``nth`` block of the source in the cycle, ``ahead`` (blocks placed before
+    it, per source) and the aligned ``sources`` array. The number of rows is the
+    sum of the weights, whatever the number of documents.
     """
     packed = sizes.agg(
         F.sort_array(F.collect_list(F.struct("source", "rows", "weight"))).alias("sources"),
@@ -92,14 +93,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_rows: int = BLOCK_ROW
         )
         .select("source", "rows", F.greatest(F.lit(1), F.coalesce("weight", F.lit(1))).cast("long").alias("weight"))
     )
-    plan = mixing_schedule(sizes).withColumnRenamed("source", "_source")
-    lookup = sizes.select(F.col("source").alias("_of"), F.col("weight").alias("_weight"))
-    numbered = (
-        number_rows(docs.select("doc_id", "source"), "source", "doc_id", "_seq")
-        .withColumn("block", F.floor(F.col("_seq") / block_rows))
-        .join(lookup, F.col("source").eqNullSafe(F.col("_of")))
-    )
-    placed = numbered.join(
+    # As many rows as sources, and as slots in a cycle.
+    lookup = F.broadcast(sizes.select(F.col("source").alias("_of"), F.col("weight").alias("_weight")))
+    plan = F.broadcast(mixing_schedule(sizes).select(F.col("source").alias("_source"), "nth", "ahead", "sources"))
+    numbered = number_rows(docs.select("doc_id", "source"), "source", "doc_id", "_seq").withColumn("block", F.floor(F.col("_seq") / block_rows))
+    placed = numbered.join(lookup, F.col("source").eqNullSafe(F.col("_of"))).join(
         plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") % F.col("_weight") == F.col("nth"))
     )
     cycle = F.floor(F.col("block") / F.col("_weight"))

@@ -13,6 +13,7 @@ A token store is a folder with two Parquet tables:
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
@@ -28,7 +29,7 @@ BLOCK = 256
 # Tokens after which a segment is closed at the next document's end.
 SEGMENT_TOKENS = 1 << 20
 # Word pieces whose ids a worker remembers before it starts over.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 # A byte-level tokenizer never joins a non-space with the space after it.
 _CUT = re.compile(r"(?<=\S)(?= )")
 
@@ -46,19 +47,44 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # markers inside a text are plain text
+        vocabulary = self.tokenizer.get_vocab()
+        # In a byte-level vocabulary every character of a token stands for one byte.
+        self.byte_length = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, at in vocabulary.items():
+            self.byte_length[at] = len(token)
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Tokenize many pieces as one text and cut the ids where the pieces end."""
+        alone = [p for p in pieces if p[:1] != " " or p[-1].isspace()]
+        for piece, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+        rest = [p for p in pieces if p[:1] == " " and not p[-1].isspace()]
+        groups = [rest[i : i + 1000] for i in range(0, len(rest), 1000)]
+        joined = self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)
+        for group, found in zip(groups, joined, strict=True):
+            ids = np.array(found.ids, dtype="<u4")
+            ends = np.cumsum([len(p.encode()) for p in group])
+            cuts = 4 * (np.searchsorted(np.cumsum(self.byte_length[ids]), ends) + 1)
+            raw, start = ids.tobytes(), 0
+            for piece, end in zip(group, cuts.tolist(), strict=True):
+                self.known[piece], start = raw[start:end], end
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut = [_CUT.split(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+        self._learn(list({piece for pieces in cut for piece in pieces}.difference(self.known)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
+@functools.lru_cache(maxsize=1)
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """The encoder for a tokenizer file; a worker keeps what it learned from task to task."""
+    return PieceEncoder(tokenizer_file)
+
+
 def _pack_ids(ids: bytes) -> bytes:
     """Compress 32-bit ids for the trip between stages: bytes of equal rank side by side, then zstd."""
     planes = np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
@@ -78,7 +104,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = piece_encoder(tokenizer_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
