@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import contamination, licenses, mixing, quality, sharding, tokens, urls
+from cinelake.llm import contamination, jaccard, licenses, mixing, quality, sharding, tokens, urls
 from cinelake.plans.store import write_and_read
 from cinelake.session import new_run_dir, table_path
 
@@ -89,3 +89,8 @@ def decontaminate_documents(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_ids").cast("long").alias("n_near_items"),
     )
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard.similar_groups(spark, _table(spark, folder, "documents"))
