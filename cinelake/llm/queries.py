@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import contamination, jaccard, licenses, mixing, quality, sharding, tokens, urls
+from cinelake.llm import contamination, jaccard, licenses, mixing, quality, repeats, sharding, tokens, urls
 from cinelake.plans.store import write_and_read
 from cinelake.session import new_run_dir, table_path
 
@@ -30,6 +30,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, folder, name))
 
 
+def default_tokenizer() -> str:
+    """The byte-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mix that favours small sources."""
     docs = _table(spark, folder, "documents")
@@ -44,14 +49,16 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def describe_tokens(stored: DataFrame) -> DataFrame:
+    """Place, length and checksum of each document read from a token store."""
+    return stored.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store and describe each one as read back from it."""
     store = new_run_dir(spark, "tokens")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens.write_tokens(spark, _table(spark, folder, "documents"), tokenizer, END_ID, store)
-    return tokens.read_tokens(spark, store).select(
-        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
-    )
+    tokens.write_tokens(spark, _table(spark, folder, "documents"), default_tokenizer(), END_ID, store)
+    return describe_tokens(tokens.read_tokens(spark, store))
 
 
 def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +101,15 @@ def decontaminate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard.similar_groups(spark, _table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages of 400 bytes that occur elsewhere."""
+    found = repeats.remove_repeats(spark, _table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

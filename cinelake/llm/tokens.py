@@ -5,7 +5,7 @@ A token store is a folder with two Parquet tables:
 * ``code``: one row per used token id with its Huffman code length. Lengths
   are limited, and the codes themselves follow from the lengths (canonical
   codes), so nothing else is stored.
-* ``segments``: runs of documents in ascending ``doc_id`` order. A row holds
+* ``segments``: runs of documents in the chosen order. A row holds
   the document ids and token counts of one run, the coded bits of all its
   tokens, and the bit offset of every block of ``BLOCK`` tokens. Any block can
   be decoded on its own.
@@ -96,10 +96,11 @@ def _unpack_ids(packed: bytes, count: int) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the compressed ids of every whole text, with ``end_id`` appended.
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, order: str = "doc_id") -> DataFrame:
+    """``doc_id``, ``place``, ``n_tokens`` and the compressed ids of every whole text.
 
-    A null text has only the end id.
+    ``place`` is the column ``order``; ``end_id`` ends each document. A null
+    text has only the end id.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -110,11 +111,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                 part = batch.slice(at, 256)
                 ids = [x + end for x in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(map(_pack_ids, ids), pa.binary())],
-                    names=["doc_id", "n_tokens", "ids"],
+                    [part.column("doc_id"), part.column("place"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(map(_pack_ids, ids), pa.binary())],
+                    names=["doc_id", "place", "n_tokens", "ids"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col(order).cast("long").alias("place"), "text")
+    return texts.mapInArrow(encode, "doc_id long, place long, n_tokens long, ids binary")
 
 
 def token_counts(tokens: DataFrame) -> DataFrame:
@@ -203,13 +205,14 @@ def unpack_bits(data: bytes, checkpoints: np.ndarray, count: int, symbols: np.nd
     return symbols[out.T.ravel()[:count]]
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:
+def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, order: str = "doc_id") -> None:
     """Tokenize ``docs`` and write a token store to the new ``folder``.
 
-    Ids are kept once in ``folder/ids`` between counting and coding. Segments
-    follow ascending ``doc_id``; repeated ids stay separate documents.
+    Ids are kept once in ``folder/ids`` between counting and coding. Documents
+    follow each other by the whole-number column ``order``; repeated ids stay
+    separate documents.
     """
-    tokenize(docs, tokenizer_file, end_id).write.parquet(f"{folder}/ids")
+    tokenize(docs, tokenizer_file, end_id, order).write.parquet(f"{folder}/ids")
     tokens = spark.read.parquet(f"{folder}/ids")
     # One row per used id, so at most the size of the vocabulary.
     counts = token_counts(tokens).toPandas().sort_values("id")
@@ -246,7 +249,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_
         if held:
             yield segment()
 
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = tokens.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
     ordered.mapInPandas(
         encode, "part int, before long, n_tokens long, doc_ids binary, doc_tokens binary, checkpoints binary, bits binary"
     ).write.option("compression", "none").parquet(f"{folder}/segments")
