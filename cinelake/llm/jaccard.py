@@ -7,8 +7,8 @@ quarter of either set is missing from the other, which is used twice:
    than a quarter of its n-grams found nowhere else has no partner.
 2. The others put their n-grams in one global order, rarest first. Partners
    share one of the first quarter (plus one), so only sets that meet there are
-   compared. Each set is compared with the smallest set it meets; after that,
-   only sets in different groups still are.
+   compared. Each set is compared with the most central set it meets; after
+   that, only sets in different groups still are.
 
 Equal sets are one set throughout, and large groups of near copies collapse
 in the first comparison instead of being paired with each other.
@@ -64,7 +64,7 @@ def ngram_hashes(text: str | None, words: WordHashes) -> np.ndarray:
     if len(found) < NGRAM:
         hashes = np.concatenate([hashes, np.full(NGRAM - len(found), len(found), np.uint64)])
     count = len(hashes) - NGRAM + 1
-    return np.unique(mix(sum(mix(hashes[k : k + count] + _ODD[k]) * _ODD[k] for k in range(NGRAM))))
+    return np.unique(mix(sum(hashes[k : k + count] * _ODD[k] for k in range(NGRAM))))
 
 
 def _compared(hashes: np.ndarray, half: int) -> np.ndarray:
@@ -152,7 +152,11 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _meeting_points(sets: DataFrame) -> DataFrame:
-    """``ngram``, ``node`` and ``size`` for the rarest quarter (plus one) of every set's n-grams."""
+    """``ngram``, ``node`` and ``size`` for the rarest quarter (plus one) of every set's n-grams.
+
+    ``central`` is the mean number of sets that hold the node's n-grams. In a
+    family of edited copies it is highest for the text they were made from.
+    """
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -169,7 +173,8 @@ def _meeting_points(sets: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("sets", "ngram"))).alias("ordered"), F.first("size").alias("size"), F.first("total").alias("total")
     )
     first = F.floor(F.col("size") * (100 - PERCENT) / 100) + 1 - (F.col("total") - F.size("ordered"))
-    return mine.where(first > 0).select("half", "node", "size", F.explode(F.slice("ordered", 1, first.cast("int"))["ngram"]).alias("ngram"))
+    central = F.aggregate("ordered", F.lit(0).cast("long"), lambda total, x: total + x["sets"]) / F.col("total")
+    return mine.where(first > 0).select("half", "node", "size", central.alias("central"), F.explode(F.slice("ordered", 1, first.cast("int"))["ngram"]).alias("ngram"))
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -196,8 +201,9 @@ def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sets = write_and_read(spark, chosen.select("node", "size", "text").mapInPandas(collect, "node long, size long, hashes binary"), f"{folder}/sets")
     meet = write_and_read(spark, _meeting_points(sets), f"{folder}/meet")
 
-    least = meet.groupBy("half", "ngram").agg(F.min("node").alias("to"))
-    nearest = meet.join(least, ["half", "ngram"]).groupBy("node").agg(F.min("to").alias("to")).where("to < node")
+    centre = F.struct("central", (-F.col("node")).alias("minus"))
+    best = meet.groupBy("half", "ngram").agg(F.max(centre).alias("best"))
+    nearest = meet.join(best, ["half", "ngram"]).groupBy("node").agg((-F.max("best")["minus"]).alias("to")).where("to <> node")
     links = write_and_read(spark, _linked(nearest.toDF("a", "b"), sets), f"{folder}/near")
 
     # Sets that already share a component need no further comparison.
