@@ -170,11 +170,11 @@ def _meeting_points(sets: DataFrame) -> DataFrame:
     shared = each.join(counts, ["half", "ngram"])
     # N-grams of one set only come first in the order and meet nobody.
     mine = shared.groupBy("half", "node").agg(
-        F.array_sort(F.collect_list(F.struct("sets", "ngram"))).alias("ordered"), F.first("size").alias("size"), F.first("total").alias("total")
+        F.array_sort(F.collect_list(F.struct("sets", "ngram"))).alias("ordered"), F.first("size").alias("size"), F.first("total").alias("total"),
+        (F.sum("sets") / F.first("total")).alias("central"),
     )
     first = F.floor(F.col("size") * (100 - PERCENT) / 100) + 1 - (F.col("total") - F.size("ordered"))
-    central = F.aggregate("ordered", F.lit(0).cast("long"), lambda total, x: total + x["sets"]) / F.col("total")
-    return mine.where(first > 0).select("half", "node", "size", central.alias("central"), F.explode(F.slice("ordered", 1, first.cast("int"))["ngram"]).alias("ngram"))
+    return mine.where(first > 0).select("half", "node", "size", "central", F.explode(F.slice("ordered", 1, first.cast("int"))["ngram"]).alias("ngram"))
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
