@@ -2,15 +2,15 @@
 
 Both sides are normalised (lower case, punctuation turned into spaces,
 runs of spaces collapsed, ends trimmed). Equal normalised texts match; for
-small spelling changes each normalised text of at least
-:data:`MIN_FUZZY_LENGTH` characters also emits its one-character deletions,
-and two texts sharing a deletion variant are candidates, kept when their
-Levenshtein distance is at most :data:`MAX_DISTANCE`. Every pair within one
-edit shares a variant, so no candidate is missed and no all-pairs join runs.
+small spelling changes each normalised text also emits its one-character
+deletions, and two texts sharing a deletion variant are candidates, kept when
+their Levenshtein distance is at most :data:`MAX_DISTANCE`. Every pair within
+one edit shares a variant, so no candidate is missed and no all-pairs join
+runs. Texts with nothing but punctuation normalise to empty text, which matches
+nothing.
 
-The title side is first reduced to one row per normalised text with its
-number of titles rows, so a hot text such as ``Pilot`` is a single row in
-every join.
+Both sides are first reduced to one row per normalised text, so a hot text such
+as ``Pilot`` is a single row on either side of the variant join.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_FUZZY_LENGTH = 5
 MAX_DISTANCE = 1
 
 
@@ -53,35 +52,26 @@ def fuzzy_match(releases: DataFrame, titles: DataFrame, keys: list[str] | None =
     Also returns the best match, its distance and number of titles rows.
     """
     keys = keys or ["movie_id"]
-    texts = title_texts(titles)
+    texts = title_texts(titles).filter("norm <> ''")
     exact_texts = titles.select(F.col("primaryTitle").alias("title")).distinct().withColumn("_exact", F.lit(True))
     rel = releases.select(*keys, "title").withColumn("norm", normalise(F.col("title")))
 
-    long_texts = texts.filter(F.length("norm") >= MIN_FUZZY_LENGTH)
-    t_var = long_texts.select("norm", F.explode(deletion_variants(F.col("norm"))).alias("variant"))
-    r_long = rel.filter(F.length("norm") >= MIN_FUZZY_LENGTH)
-    r_var = r_long.select(*keys, F.col("norm").alias("r_norm"),
-                          F.explode(deletion_variants(F.col("norm"))).alias("variant"))
-    cand = (
+    asked = rel.select(F.col("norm").alias("r_norm")).filter("r_norm <> ''").distinct()
+    t_var = texts.select("norm", F.explode(deletion_variants(F.col("norm"))).alias("variant"))
+    r_var = asked.select("r_norm", F.explode(deletion_variants(F.col("r_norm"))).alias("variant"))
+    scored = (
         r_var.join(t_var, "variant")
-        .select(*keys, "r_norm", "norm")
+        .select("r_norm", "norm")
         .distinct()
         .withColumn("distance", F.levenshtein("r_norm", "norm", MAX_DISTANCE))
-        .filter((F.col("distance") >= 0) & (F.col("distance") <= MAX_DISTANCE))
+        .filter(F.col("distance").between(0, MAX_DISTANCE))
+        .join(texts, "norm")
     )
-    same = rel.join(texts, "norm").select(*keys, "norm", F.lit(0).alias("distance"))
-    pairs = (
-        cand.select(*keys, "norm", "distance")
-        .unionByName(same)
-        .groupBy(*keys, "norm")
-        .agg(F.min("distance").alias("distance"))
-    )
-    scored = pairs.join(texts, "norm")
-    best = scored.groupBy(*keys).agg(
+    best = scored.groupBy(F.col("r_norm").alias("norm")).agg(
         F.min(F.struct("distance", (-F.col("titles")).alias("_neg"), "norm", "sample_title")).alias("b"),
         F.count(F.lit(1)).alias("candidate_texts"),
     )
-    out = rel.join(best, keys, "left").join(exact_texts, "title", "left")
+    out = rel.join(best, "norm", "left").join(exact_texts, "title", "left")
     kind = (
         F.when(F.col("_exact"), F.lit("exact"))
         .when(F.col("b.distance") == 0, F.lit("normalized"))

@@ -91,7 +91,7 @@ class FeedModel:
     @cached_property
     def pages(self) -> DataFrame:
         """Distinct pages; restricted to pages fetched by ``landed_by`` when given."""
-        p = feed_src.distinct_pages(self.raw_pages)
+        p = feed_src.distinct_pages(feed_src.with_used_fields(self.raw_pages))
         if self.landed_by is not None:
             p = p.filter(F.col("fetched_at") <= F.lit(self.landed_by).cast("timestamp_ntz"))
         return p

@@ -83,6 +83,17 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.select(*PAGE_COLUMNS).distinct()
 
 
+def with_used_fields(pages: DataFrame) -> DataFrame:
+    """Reduce the records in ``results`` to the fields that loads use.
+
+    Spark then reads only those fields from a columnar page table, and removing
+    copies doesn't move the others.
+    """
+    used = [f for f in pages.schema["results"].dataType.elementType if f.name in ("id", *RECORD_FIELDS)]
+    kind = T.ArrayType(T.StructType(used))
+    return pages.withColumn("results", F.arrays_zip(*(F.col(f"results.{f.name}") for f in used)).cast(kind))
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per element of each page's ``results`` (null or empty adds none).
 

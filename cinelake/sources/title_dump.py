@@ -57,7 +57,8 @@ def read_dump_files(spark: SparkSession, path: str, dump_date: str) -> DataFrame
     # Rows of one gzip file arrive in file order inside its single partition.
     with_no = raw.withColumn("_seq", F.monotonically_increasing_id())
     w = Window.partitionBy("source_file").orderBy("_seq")
-    cols = [c for c in DUMP_TEXT_COLUMNS if c in raw.columns]
+    # The CSV reader returns empty fields as null; in these files they are empty text.
+    cols = [F.coalesce(c, F.lit("")).alias(c) for c in DUMP_TEXT_COLUMNS if c in raw.columns]
     return with_no.select(
         "source_file",
         (F.row_number().over(w) + 1).cast("long").alias("line_no"),

@@ -5,15 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.operators.fuzzy import MAX_DISTANCE, MIN_FUZZY_LENGTH, fuzzy_match
+from cinelake.operators.fuzzy import MAX_DISTANCE, fuzzy_match
 from cinelake.plans.releases import learned_popularity_imputation
 
 # Invented titles: case, spacing, punctuation and one-letter changes.
-TITLES = ["Harbor of Glass", "Tidewalker", "Pilot", "Pilot", "The Long Night", "Oak", "Ember Fall",
+TITLES = ["Alien", "???", "Harbor of Glass", "Tidewalker", "Pilot", "Pilot", "The Long Night", "Oak", "Ember Fall",
           "Réunion", "Star-Gazer"]
 RELEASES = [(1, "Harbor of Glass"), (2, "harbor  of glass"), (3, "Tidewalkr"), (4, "Pilot"), (5, "pilot!"),
             (6, "The Long Nights"), (7, "Oaks"), (8, "Ember  Fall."), (9, "Reunion"), (10, "Star Gazer"),
-            (11, "Nothing Alike")]
+            (11, "Nothing Alike"), (12, "Alie"), (13, "!!!"), (14, None)]
 
 
 def _norm(t):
@@ -37,8 +37,7 @@ def _expected():
             out[mid] = "exact"
             continue
         n = _norm(title)
-        dists = [_lev(n, _norm(t)) for t in TITLES
-                 if _norm(t) == n or (len(n) >= MIN_FUZZY_LENGTH and len(_norm(t)) >= MIN_FUZZY_LENGTH)]
+        dists = [_lev(n, _norm(t)) for t in TITLES if n and _norm(t)]
         best = min(dists) if dists else None
         out[mid] = ("normalized" if best == 0 else "fuzzy" if best is not None and best <= MAX_DISTANCE
                     else "none")

@@ -27,7 +27,7 @@ def test_title_dump_gzip_round_trip(spark, scratch_dir):
     rows = sorted(raw.collect(), key=lambda r: r.line_no)
     assert [r.line_no for r in rows] == [2, 3, 4, 5]
     assert rows[1].primaryTitle == '"Gum\'s" Tale' and rows[2].primaryTitle == "NA"
-    assert rows[3].primaryTitle == "None " and rows[3].genres in ("", None)
+    assert rows[3].primaryTitle == "None " and rows[3].genres == ""
     assert rows[2].startYear == "\\N"
     lines = {r.tconst: r for r in title_dump.dump_lines(raw).collect()}
     assert lines["tt03"].startYear is None and lines["tt03"].genres is None
@@ -55,3 +55,13 @@ def test_load_or_empty_and_row_count(spark, scratch_dir):
     write_table(spark.range(5).withColumnRenamed("id", "a"), path)
     df, obs = with_row_count(load_or_empty(spark, path, "a long").filter(F.col("a") > 1), "kept")
     assert df.count() == 3 and obs.get["rows"] == 3
+
+
+def test_unused_record_fields_are_not_read(spark, data_dir):
+    pages = feed.read_pages_table(spark, f"{data_dir}/sf0.001/feed_pages.parquet")
+    records = feed.page_records(feed.distinct_pages(feed.with_used_fields(pages)))
+    scan = records._jdf.queryExecution().optimizedPlan().toString()
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "release_date" in scan and "overview:" not in plan and "poster_path:" not in plan
+    whole = feed.page_records(feed.distinct_pages(pages))
+    assert records.exceptAll(whole).isEmpty() and whole.exceptAll(records).isEmpty()
