@@ -1,29 +1,10 @@
-"""Genre-id decoding and genre-list handling."""
+"""Genre-list handling."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text written for a null element of a genre-id list.
-NULL_ELEMENT_TEXT = "None"
-
-
-def decode_ids(ids: Column, mapping: Column) -> Column:
-    """Map each id through ``mapping``; unknown ids become their digits.
-
-    Order and repeats are kept. The result is comma-joined without spaces; a
-    null or empty list gives ``''``.
-    """
-    names = F.transform(
-        ids,
-        lambda x: F.when(x.isNull(), F.lit(NULL_ELEMENT_TEXT)).otherwise(
-            F.coalesce(F.try_element_at(mapping, x), x.cast("string"))
-        ),
-    )
-    return F.coalesce(F.array_join(names, ","), F.lit(""))
-
-
 def split_genres(genres: Column) -> Column:
     """Split a comma-separated genre list at every comma, with no trimming."""
     return F.split(genres, ",", -1)

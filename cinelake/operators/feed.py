@@ -24,7 +24,6 @@ from cinelake.functions.dates import (
     parse_release_date,
     release_date_status,
 )
-from cinelake.functions.genres import decode_ids
 from cinelake.functions.imputation import METRIC_RANGES, bounded_int, needs_fill
 
 RECENT_DAYS = 7
@@ -40,8 +39,8 @@ RELEASE_COLUMNS = [
     "genre_ids",
 ]
 
-# Largest lookup that is turned into a literal map instead of a join.
-LOOKUP_LITERAL_LIMIT = 10_000
+# Text written for a null element of a genre-id list.
+NULL_ELEMENT_TEXT = "None"
 
 
 def with_date_status(records: DataFrame) -> DataFrame:
@@ -171,49 +170,19 @@ def rejection_reasons(status: DataFrame) -> DataFrame:
     )
 
 
-def genre_lookup(codes: DataFrame) -> Column:
-    """The ``id -> name`` lookup as one map value (a scalar subquery of the plan).
+def decode_genre_lists(lists: DataFrame, codes: DataFrame) -> DataFrame:
+    """``genre_ids`` and its ``genre_text`` for every distinct non-empty list.
 
-    Used only when :func:`lookup_is_small` holds; the subquery also fails if
-    the lookup grows past :data:`LOOKUP_LITERAL_LIMIT` between the check and
-    the run. Larger lookups go through :func:`decode_genres_by_join`.
+    Names follow the order of the ids and repeats stay. An unknown id becomes
+    its digits, a null element the text ``None``.
     """
-    bounded = codes.select("genre_id", "genre_name").limit(LOOKUP_LITERAL_LIMIT + 1)
-    entries = F.collect_list(F.struct(F.col("genre_id").cast("int"), F.col("genre_name")))
-    checked = F.when(F.count(F.lit(1)) <= LOOKUP_LITERAL_LIMIT, F.map_from_entries(entries)).otherwise(
-        F.raise_error(F.lit("genre lookup too large for a map value")).cast("map<int,string>")
-    )
-    return bounded.agg(checked).scalar()
-
-
-def decode_genres_by_join(records: DataFrame, codes: DataFrame, key: list[str]) -> DataFrame:
-    """Genre text per record through an equi-join with the lookup (for large lookups)."""
-    ex = records.select(*key, F.posexplode_outer("genre_ids").alias("_gpos", "_gid"))
-    named = ex.join(codes.withColumnRenamed("genre_id", "_gid"), "_gid", "left").select(
-        *key,
-        "_gpos",
-        F.when(F.col("_gpos").isNull(), F.lit(None))
-        .when(F.col("_gid").isNull(), F.lit("None"))
-        .otherwise(F.coalesce(F.col("genre_name"), F.col("_gid").cast("string")))
-        .alias("_name"),
-    )
-    agg = named.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_name").isNotNull(), F.struct("_gpos", "_name")))).alias("_names")
-    )
-    return agg.select(*key, F.array_join(F.transform("_names", lambda s: s["_name"]), ",").alias("genre_text"))
-
-
-GENRE_MAP_COLUMN = "_genre_map"
-
-
-def with_genre_map(df: DataFrame, codes: DataFrame) -> DataFrame:
-    """Attach the lookup map as a column (higher-order functions cannot hold subqueries)."""
-    return df.withColumn(GENRE_MAP_COLUMN, genre_lookup(codes))
-
-
-def genre_text_column() -> Column:
-    """Expression decoding ``genre_ids`` through the attached lookup map."""
-    return decode_ids(F.col("genre_ids"), F.col(GENRE_MAP_COLUMN))
+    distinct = lists.select("genre_ids").where(F.size("genre_ids") > 0).distinct()
+    each = distinct.select("genre_ids", F.posexplode("genre_ids").alias("_at", "_id"))
+    names = codes.select(F.col("genre_id").alias("_id"), "genre_name")
+    text = F.coalesce("genre_name", F.col("_id").cast("string"), F.lit(NULL_ELEMENT_TEXT))
+    named = each.join(names, "_id", "left").select("genre_ids", F.struct("_at", text.alias("name")).alias("_name"))
+    ordered = named.groupBy("genre_ids").agg(F.array_sort(F.collect_list("_name")).alias("_names"))
+    return ordered.select("genre_ids", F.array_join("_names.name", ",").alias("genre_text"))
 
 
 def imputed_metrics(seed: int = 0) -> list[Column]:
@@ -233,17 +202,11 @@ def imputed_metrics(seed: int = 0) -> list[Column]:
     return out + flags
 
 
-def lookup_is_small(codes: DataFrame) -> bool:
-    """True when the genre lookup fits the map value (a bounded count of a tiny table)."""
-    return codes.limit(LOOKUP_LITERAL_LIMIT + 1).count() <= LOOKUP_LITERAL_LIMIT
-
-
 def with_genre_text(records: DataFrame, codes: DataFrame, out: str = "genre_text") -> DataFrame:
-    """Add the decoded genre text: via the map value for a small lookup, else via a join."""
-    if lookup_is_small(codes):
-        return with_genre_map(records, codes).withColumn(out, genre_text_column()).drop(GENRE_MAP_COLUMN)
-    texts = decode_genres_by_join(records, codes, ["page_id", "pos"]).withColumnRenamed("genre_text", out)
-    return records.join(texts, ["page_id", "pos"], "left")
+    """Add the decoded genre text; each distinct list is decoded once. Null or empty lists give ``''``."""
+    texts = decode_genre_lists(records, codes).toDF("_genre_list", "_decoded")
+    joined = records.join(texts, F.col("genre_ids") == F.col("_genre_list"), "left")
+    return joined.withColumn(out, F.coalesce("_decoded", F.lit(""))).drop("_genre_list", "_decoded")
 
 
 def clean_records(flagged: DataFrame, codes: DataFrame, seed: int = 0) -> DataFrame:
@@ -299,6 +262,19 @@ def last_per_pull(loadable: DataFrame) -> DataFrame:
     )
 
 
+def release_lineage(batches: DataFrame) -> DataFrame:
+    """Per movie id: the last and the first pull that loaded it, and how many did.
+
+    ``batches`` holds one row per pull and movie, as :func:`last_per_pull` returns.
+    """
+    order = F.struct("loaded_at", "pull_id")
+    return batches.groupBy("movie_id").agg(
+        F.max(order)["pull_id"].alias("last_pull_id"),
+        F.min(order)["pull_id"].alias("first_pull_id"),
+        F.count(F.lit(1)).alias("loads"),
+    )
+
+
 def fold_releases(loadable: DataFrame) -> DataFrame:
     """Fold valid pulls in load order: per movie id the last kept record wins.
 

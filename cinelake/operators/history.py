@@ -124,7 +124,8 @@ def replay(runs: DataFrame, key: str, check_cols: list[str], data_cols: list[str
     ``runs`` holds one row per (run, key) present in that run's input. Missing
     keys stay open and unchanged inputs change nothing, so a new version
     starts where a key's checked columns differ from its open version and
-    ends where the key's next version starts.
+    ends where the key's next version starts. A null key, or one repeated
+    within a run, fails the job that computes the result.
 
     The open version is found declaratively by comparing each run with the
     key's previous run. That is exact unless a double drifts by less than
@@ -137,9 +138,14 @@ def replay(runs: DataFrame, key: str, check_cols: list[str], data_cols: list[str
     w = Window.partitionBy(key).orderBy(run_col)
     prev = F.lag(F.struct(*[F.col(c) for c in check_cols])).over(w)
     cur = F.struct(*[F.col(c) for c in check_cols])
-    marked = runs.select(*data_cols, run_col, prev.alias("_p"), cur.alias("_c")).withColumn(
+    before = F.lag(run_col).over(w)
+    marked = runs.select(*data_cols, run_col, prev.alias("_p"), cur.alias("_c"), before.alias("_before")).withColumn(
         "_start", F.col("_p").isNull() | _differs("_p", "_c", check_cols, types, rel_tol)
     )
+    # The check travels with the data, so it needs no pass of its own.
+    bad_key = F.col(key).isNull() | F.coalesce(F.col("_before") == F.col(run_col), F.lit(False))
+    message = F.lit(f"history input has a null or repeated {key}")
+    marked = marked.withColumn("_start", F.when(bad_key, F.raise_error(message).cast("boolean")).otherwise(F.col("_start")))
     tolerant = _tolerant_cols(types, check_cols, rel_tol)
     if tolerant:
         # The open version under the run-to-run reading: the latest start so far.

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 SEED = 7
 HOLDOUT_MOD = 5
 MIN_PREDICTION = 0.001
+# The median's rank is off by at most 1/MEDIAN_ACCURACY of the rows.
+MEDIAN_ACCURACY = 10_000
 
 
 def with_roles(records: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def learned_popularity(records: DataFrame) -> DataFrame:
     inner = F.pmod(F.col("movie_id"), F.lit(VALIDATION_MOD)) == 0
     fit_part, check_part = train.filter(~inner), train.filter(inner)
     trial = popularity_model().fit(fit_part).transform(check_part)
-    fit_median = fit_part.agg(F.percentile("label", 0.5)).scalar()
+    fit_median = fit_part.agg(F.percentile_approx("label", 0.5, MEDIAN_ACCURACY)).scalar()
     scores = trial.agg(
         F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
         F.avg(F.abs(fit_median - F.col("label"))).alias("median"),
@@ -94,7 +96,7 @@ def learned_popularity(records: DataFrame) -> DataFrame:
     if scores["model"] is not None and scores["model"] < scores["median"]:
         pred = popularity_model().fit(train).transform(feats)
     else:
-        pred = feats.withColumn("prediction", train.agg(F.percentile("label", 0.5)).scalar())
+        pred = feats.withColumn("prediction", train.agg(F.percentile_approx("label", 0.5, MEDIAN_ACCURACY)).scalar())
     value = F.greatest(F.expm1(F.col("prediction")), F.lit(MIN_PREDICTION))
     return pred.select("page_id", "pos", "movie_id", "role", value.alias("predicted_popularity"))
 
@@ -102,7 +104,7 @@ def learned_popularity(records: DataFrame) -> DataFrame:
 def holdout_quality(records: DataFrame, predictions: DataFrame) -> DataFrame:
     """Mean absolute log error on holdout rows for the model and for the train median."""
     r = with_roles(records)
-    median = r.filter(F.col("role") == "train").agg(F.percentile("label", 0.5).alias("m")).scalar()
+    median = r.filter(F.col("role") == "train").agg(F.percentile_approx("label", 0.5, MEDIAN_ACCURACY).alias("m")).scalar()
     j = predictions.filter(F.col("role") == "holdout").join(r.select("page_id", "pos", "label"), ["page_id", "pos"])
     return j.agg(
         F.avg(F.abs(F.log1p("predicted_popularity") - F.col("label"))).alias("model_mae"),

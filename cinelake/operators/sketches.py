@@ -5,25 +5,23 @@ quantiles its Greenwald-Khanna based ``percentile_approx``; both merge
 partial sketches map-side, so a hot group costs no more memory than any
 other.
 
-Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
-``k`` counters while it streams its rows, and the summaries of all tasks are
-summed with one small shuffle. A counter under-counts its item by at most
-``n / (k + 1)`` in total over all tasks, which bounds the share error.
+Heavy hitters use the frequent-items sketch behind ``approx_top_k``. It keeps a
+fixed number of counters per task and merges them, in one pass over the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Relative standard deviation of the distinct-count sketch (about 1% error).
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Counters of the frequent-items sketch.
+ITEMS_TRACKED = 10_000
 
 
 def approx_distinct(df: DataFrame, keys: list[str], col: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -39,57 +37,15 @@ def approx_quantiles(df: DataFrame, keys: list[str], col: str, qs: list[float],
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
-def _summary_schema(key_type: T.DataType) -> T.StructType:
-    return T.StructType([
-        T.StructField("item", key_type),
-        T.StructField("count", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ])
+def heavy_hitters(df: DataFrame, col: str, share: float, tracked: int = ITEMS_TRACKED) -> DataFrame:
+    """``item`` and ``share_est`` of the non-null values that hold about ``share`` of all rows or more.
 
-
-def misra_gries(k: int):
-    """A per-partition function keeping at most ``k`` counters over an item stream.
-
-    Batches arrive as pandas frames with one column ``item``. Each batch is
-    counted exactly and merged into the running summary, which is then cut
-    back to ``k`` counters by subtracting the ``(k+1)``-th largest count (the
-    merge step of mergeable Misra-Gries summaries). Emits the counters and,
-    once, the partition's total row count (with a null item).
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for b in batches:
-            rows += len(b)
-            batch = b["item"].value_counts(dropna=False)
-            counters = counters.add(batch, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item": counters.index, "count": counters.values.astype("int64")})
-        out["rows"] = 0
-        total = pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, col: str, k: int = 2000) -> DataFrame:
-    """Per item: the summed Misra-Gries counter, its error bound and the total rows.
-
-    Returns ``item, count, rows_total, error`` where the true count of an item
-    lies in ``[count, count + error]`` (items not listed have a true count of
-    at most ``error``).
+    An estimate is never below the true share and at most
+    ``3 / tracked`` above it, so no value holding ``share`` is missed.
     """
-    key_type = df.schema[col].dataType
-    items = df.select(F.col(col).alias("item"))
-    summaries = items.mapInPandas(misra_gries(k), _summary_schema(key_type))
-    total = summaries.agg(F.sum("rows").alias("n")).scalar()
-    merged = summaries.filter(F.col("rows") == 0).groupBy("item").agg(F.sum("count").alias("count"))
-    return merged.select(
-        "item",
-        "count",
-        total.alias("rows_total"),
-        F.floor(total / F.lit(k + 1)).alias("error"),
+    listed = F.expr(f"approx_top_k(`{col}`, {math.floor(1 / share) + 1}, {tracked})")
+    found = df.agg(listed.alias("top"), F.count(F.lit(1)).alias("n"))
+    each = found.select(F.explode("top").alias("t"), "n")
+    return each.select(F.col("t.item").alias("item"), (F.col("t.count") / F.col("n")).alias("share_est")).where(
+        F.col("share_est") >= share
     )

@@ -7,9 +7,10 @@ from datetime import datetime
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.functions.genres import split_genres
 from cinelake.operators import history as hist
 from cinelake.operators import marts as mt
 from cinelake.operators import quality as qc
@@ -261,3 +262,32 @@ def title_match_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         *[F.sum((F.col("match_kind") == k).cast("long")).alias(k) for k in ("exact", "normalized", "fuzzy", "none")],
     )
     return counts.select("pull_id", "releases", "exact", "normalized", "fuzzy", "none")
+
+
+def genre_crosswalk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often matched movies carry a feed genre and a title-dump genre together.
+
+    ``confidence`` is the share of a feed genre's matches that have the dump
+    genre; ``lift`` compares it with the dump genre's share of all matches.
+    """
+    p = Pipeline(spark, sf_dir)
+    releases = p.releases.select("title", F.col("genre_ids").alias("feed"))
+    titles = p.titles.select(F.col("primaryTitle").alias("title"), F.col("genres").alias("dump"))
+    # Matches with the same two texts are counted together before any list is spread.
+    texts = releases.join(titles, "title").groupBy("feed", "dump").agg(F.count(F.lit(1)).alias("n"))
+
+    def names(text: str) -> Column:
+        return F.array_distinct(F.array_remove(split_genres(F.coalesce(F.col(text), F.lit(""))), ""))
+
+    lists = texts.select(names("feed").alias("feed"), names("dump").alias("dump"), "n")
+    by_feed = lists.select(F.explode("feed").alias("feed_genre"), "dump", "n")
+    feed_total = by_feed.groupBy("feed_genre").agg(F.sum("n").alias("of_feed"))
+    dump_total = lists.select(F.explode("dump").alias("dump_genre"), "n").groupBy("dump_genre").agg(F.sum("n").alias("of_dump"))
+    both = by_feed.select("feed_genre", F.explode("dump").alias("dump_genre"), "n")
+    both = both.groupBy("feed_genre", "dump_genre").agg(F.sum("n").alias("matches"))
+    confidence = F.col("matches") / F.col("of_feed")
+    total = lists.agg(F.sum("n")).scalar()
+    return both.join(feed_total, "feed_genre").join(dump_total, "dump_genre").select(
+        "feed_genre", "dump_genre", "matches", confidence.alias("confidence"),
+        (confidence / (F.col("of_dump") / total)).alias("lift"),
+    )

@@ -115,3 +115,18 @@ UNMATCHED_RELEASES = f"""WITH {STAGING_CTES}
 SELECT r.movie_id, r.title,
   EXISTS (SELECT 1 FROM titles t WHERE lower(trim(t.primaryTitle, ' ')) = lower(trim(r.title, ' '))) AS near_match
 FROM releases r WHERE NOT EXISTS (SELECT 1 FROM titles t WHERE t.primaryTitle = r.title)"""
+
+GENRE_CROSSWALK = f"""WITH {STAGING_CTES},
+matched AS (
+  SELECT row_number() OVER () AS match_id, list_distinct(string_split(r.genre_ids, ',')) AS feed,
+         list_distinct(string_split(t.genres, ',')) AS dump
+  FROM releases r JOIN titles t ON r.title = t.primaryTitle
+),
+feed AS (SELECT * FROM (SELECT match_id, unnest(feed) AS feed_genre FROM matched) WHERE feed_genre <> ''),
+dump AS (SELECT * FROM (SELECT match_id, unnest(dump) AS dump_genre FROM matched) WHERE dump_genre <> ''),
+feed_total AS (SELECT feed_genre, count(*) AS of_feed FROM feed GROUP BY feed_genre),
+dump_total AS (SELECT dump_genre, count(*) AS of_dump FROM dump GROUP BY dump_genre),
+both_genres AS (SELECT feed_genre, dump_genre, count(*) AS matches FROM feed JOIN dump USING (match_id) GROUP BY ALL)
+SELECT feed_genre, dump_genre, matches, matches / of_feed AS confidence,
+       (matches / of_feed) / (of_dump / (SELECT count(*) FROM matched)) AS lift
+FROM both_genres JOIN feed_total USING (feed_genre) JOIN dump_total USING (dump_genre)"""

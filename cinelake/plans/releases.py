@@ -12,6 +12,7 @@ from cinelake.functions.stats import exact_mean
 from cinelake.operators import feed as fd
 from cinelake.plans.model import DEFAULT, FeedModel, Landed, Params
 from cinelake.plans.store import write_and_read, write_table
+from cinelake.session import new_run_dir
 
 
 def _feed(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
@@ -149,6 +150,16 @@ def ingest_releases(spark: SparkSession, sf_dir: str) -> DataFrame:
     return releases
 
 
+def upsert_releases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The releases table with each row's lineage: last and first loading pull, and number of loads.
+
+    Each call writes a new version in full; earlier versions stay readable.
+    """
+    m = _feed(spark, sf_dir)
+    merged = releases_table(m).join(fd.release_lineage(m.batches), "movie_id")
+    return write_and_read(spark, merged, f"{new_run_dir(spark, 'releases')}/releases")
+
+
 def release_merge_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per loaded pull: releases inserted, updated and left unchanged by its merge."""
     m = _feed(spark, sf_dir)

@@ -179,6 +179,13 @@ SELECT pull_id, movie_id, page, pos, copies FROM (
 INGEST_RELEASES = f"""WITH {FEED_CTES}
 SELECT * FROM releases"""
 
+UPSERT_RELEASES = f"""WITH {FEED_CTES}
+SELECT r.*, l.last_pull_id, l.first_pull_id, l.loads
+FROM releases r JOIN (
+  SELECT movie_id, arg_max(pull_id, (loaded_at, pull_id)) AS last_pull_id,
+         arg_min(pull_id, (loaded_at, pull_id)) AS first_pull_id, count(DISTINCT pull_id) AS loads
+  FROM loadable GROUP BY movie_id) l USING (movie_id)"""
+
 RELEASES_AS_OF = f"""WITH {feed_ctes("SELECT * FROM feed_pages WHERE fetched_at <= TIMESTAMP '2026-07-01 00:00:00'")}
 SELECT * FROM releases"""
 

@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinelake.operators import sketches as sk
 from cinelake.operators.staging import explode_genres
 from cinelake.plans.model import Landed, Pipeline
 
-# Titles reported by the heavy-hitter pass hold at least this share of lines,
-# and the summary keeps enough counters that the share error stays below 0.1
-# percentage points.
+# Smallest share of all lines that a reported title text holds.
 HEAVY_SHARE = 0.01
-HEAVY_COUNTERS = 2000
 
 
 def approx_distinct_movies_by_genre(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,16 +32,6 @@ def approx_popularity_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_title_heavy_hitters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Title texts holding at least 1% of all dump lines, found in one bounded-memory pass.
-
-    The share estimate is the midpoint of the title's count interval
-    ``[count, count + error]``. With 2000 counters that interval is narrower
-    than 0.05% of all lines, so a cut at 0.95% reports every title holding 1%
-    or more and none holding less than 0.9%.
-    """
-    d = Landed(spark, sf_dir).title_dump
-    hh = sk.heavy_hitters(d, "primaryTitle", HEAVY_COUNTERS)
-    mid = (F.col("count") + F.col("error") / 2) / F.col("rows_total")
-    return hh.filter(F.col("item").isNotNull() & (mid >= HEAVY_SHARE - 0.0005)).select(
-        F.col("item").alias("primary_title"), mid.alias("share_est")
-    )
+    """Title texts holding at least 1% of all dump lines, found in one bounded-memory pass."""
+    found = sk.heavy_hitters(Landed(spark, sf_dir).title_dump, "primaryTitle", HEAVY_SHARE)
+    return found.withColumnRenamed("item", "primary_title")

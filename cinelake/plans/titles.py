@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions.text import MISSING_TOKEN, whole_number
+from cinelake.functions.genres import split_genres
+from cinelake.functions.text import MISSING_TOKEN, is_missing, whole_number
 from cinelake.operators import titles as tt
 from cinelake.plans.model import DEFAULT, Landed, Params, TitleModel
 from cinelake.sources import title_dump as dump_src
@@ -173,3 +174,29 @@ def title_frequency_top(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFr
         "lines",
         (F.col("lines") / total).alias("share"),
     )
+
+
+def catalogue_genre_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Movies, share of the year's movies and mean runtime per start year and genre, over all dumps.
+
+    Each title id counts once, as its latest dump first states it. A movie has
+    several genres, so a year's shares may exceed 1 in total.
+    """
+    dump = _dump(spark, sf_dir).where(~is_missing(F.col("tconst")))
+    columns = ["titleType", "startYear", "genres", "runtimeMinutes"]
+    newest_first = F.datediff(F.lit("9999-12-31"), "dump_date")
+    stated = tt.first_per_key(
+        dump.withColumn("age", newest_first), ["tconst"], ["age", "source_file", "line_no"], columns
+    )
+    movies = stated.where((F.col("titleType") == "movie") & ~is_missing(F.col("genres"))).select(
+        whole_number(F.col("startYear")).alias("start_year"),
+        F.array_distinct(split_genres(F.col("genres"))).alias("genres"),
+        F.when(F.col("runtimeMinutes").rlike("^[0-9]+$"), F.col("runtimeMinutes").try_cast("double")).alias("runtime"),
+    ).where("start_year is not null")
+    per_year = movies.groupBy("start_year").agg(F.count(F.lit(1)).alias("all_movies"))
+    per_genre = movies.select("start_year", F.explode("genres").alias("genre"), "runtime").groupBy("start_year", "genre").agg(
+        F.count(F.lit(1)).alias("movies"), F.avg("runtime").alias("mean_runtime")
+    )
+    return per_genre.join(per_year, "start_year").select(
+        "start_year", "genre", "movies", (F.col("movies") / F.col("all_movies")).alias("share"), "mean_runtime"
+    )

@@ -120,3 +120,15 @@ w AS (SELECT loaded_from AS dump_date, count(*) AS rows_loaded FROM titles GROUP
 SELECT r.dump_date, r.lines_read, CAST(coalesce(lines_kept, 0) AS BIGINT) AS lines_kept,
        CAST(coalesce(rows_loaded, 0) AS BIGINT) AS rows_loaded
 FROM r LEFT JOIN k USING (dump_date) LEFT JOIN w USING (dump_date)"""
+
+CATALOGUE_GENRE_TRENDS = f"""WITH stated AS (
+  SELECT *, {whole_sql('startYear')} AS start_year,
+    CASE WHEN regexp_full_match(runtimeMinutes, '[0-9]+') THEN CAST(runtimeMinutes AS DOUBLE) END AS runtime
+  FROM title_dump WHERE {_present('tconst')}
+  QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY dump_date DESC, source_file, line_no) = 1
+),
+movies AS (SELECT * FROM stated WHERE titleType = 'movie' AND start_year IS NOT NULL AND {_present('genres')}),
+per_year AS (SELECT start_year, count(*) AS all_movies FROM movies GROUP BY start_year),
+each AS (SELECT start_year, runtime, unnest(list_distinct(string_split(genres, ','))) AS genre FROM movies)
+SELECT start_year, genre, count(*) AS movies, count(*) / any_value(all_movies) AS share, avg(runtime) AS mean_runtime
+FROM each JOIN per_year USING (start_year) GROUP BY start_year, genre"""

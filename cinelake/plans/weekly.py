@@ -11,7 +11,7 @@ refreshes one after the other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators import history as hist
@@ -195,6 +195,20 @@ def weekly_release_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
 
+def weekly_unmatched_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per weekly refresh, the release titles without an exact title match, most frequent first."""
+    wm = _weekly(spark, sf_dir)
+    unmatched = wm.staging.where("primary_title is null")
+    counts = unmatched.groupBy("week", F.col("movie_title").alias("title")).agg(F.count(F.lit(1)).alias("releases"))
+    # Ranks depend on the counts alone, and few different counts occur in a week.
+    sizes = counts.groupBy("week", "releases").agg(F.count(F.lit(1)).alias("titles"))
+    larger = Window.partitionBy("week").orderBy(F.desc("releases")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sizes.select("week", "releases", (F.coalesce(F.sum("titles").over(larger), F.lit(0)) + 1).alias("rank"))
+    return counts.join(ranks, ["week", "releases"]).join(wm.weeks, "week").select(
+        F.col("week_day").alias("week"), "title", "releases", "rank"
+    )
+
+
 def run_weekly_replay(spark: SparkSession, wm: WeeklyModel, out_dir: str) -> DataFrame:
     """Replay the weekly refreshes with gating; write marts, reports and final histories.
 

@@ -210,3 +210,8 @@ per AS (
 SELECT w.week_day AS week, CAST(coalesce(fanout_releases, 0) AS BIGINT) AS fanout_releases,
        CAST(coalesce(extra_rows, 0) AS BIGINT) AS extra_rows
 FROM weeks w LEFT JOIN per USING (week)"""
+
+WEEKLY_UNMATCHED_TITLES = f"""WITH {WEEKLY_CTES}
+SELECT w.week_day AS week, movie_title AS title, count(*) AS releases,
+       rank() OVER (PARTITION BY w.week_day ORDER BY count(*) DESC) AS rank
+FROM w_staging s JOIN weeks w USING (week) WHERE primary_title IS NULL GROUP BY w.week_day, movie_title"""

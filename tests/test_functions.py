@@ -3,7 +3,6 @@ import hashlib
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import parse_release_date, release_date_status
-from cinelake.functions.genres import decode_ids
 from cinelake.functions.imputation import bounded_int
 from cinelake.functions.stats import exact_mean
 from cinelake.functions.text import whole_number
@@ -42,13 +41,6 @@ def test_bounded_int_matches_md5_rule(spark):
         assert 1 <= r.v <= 20
 
 
-def test_decode_ids(spark):
-    df = spark.createDataFrame([([18, 999, None, 18],), ([],), (None,)], "ids array<int>")
-    m = F.create_map(F.lit(18), F.lit("Drama"))
-    got = [r.g for r in df.select(decode_ids(F.col("ids"), m).alias("g")).collect()]
-    assert got == ["Drama,999,None,Drama", "", ""]
-
-
 def test_exact_mean_independent_of_partitioning(spark):
     vals = [0.1 * i + 1e-3 for i in range(1000)]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
@@ -58,13 +50,22 @@ def test_exact_mean_independent_of_partitioning(spark):
     assert abs(a - sum(vals) / len(vals)) < 1e-9
 
 
-def test_genre_decoding_by_join_equals_map(spark):
+def test_genre_lists_become_names_in_order(spark):
     from cinelake.operators import feed as fd
 
     codes = spark.createDataFrame([(18, "Drama"), (28, "Action")], "genre_id int, genre_name string")
-    recs = spark.createDataFrame([(1, 1, [18, 999, None, 18]), (1, 2, []), (2, 1, None), (2, 2, [28])],
-                                 "page_id long, pos int, genre_ids array<int>")
-    by_map = {(r.page_id, r.pos): r.genre_text for r in fd.with_genre_text(recs, codes).collect()}
-    by_join = {(r.page_id, r.pos): r.genre_text
-               for r in fd.decode_genres_by_join(recs, codes, ["page_id", "pos"]).collect()}
-    assert by_map == by_join == {(1, 1): "Drama,999,None,Drama", (1, 2): "", (2, 1): "", (2, 2): "Action"}
+    recs = spark.createDataFrame(
+        [(1, 1, [18, 999, None, 18]), (1, 2, []), (2, 1, None), (2, 2, [28]), (3, 1, [28])],
+        "page_id long, pos int, genre_ids array<int>",
+    )
+    got = {(r.page_id, r.pos): r.genre_text for r in fd.with_genre_text(recs, codes).collect()}
+    assert got == {(1, 1): "Drama,999,None,Drama", (1, 2): "", (2, 1): "", (2, 2): "Action", (3, 1): "Action"}
+
+
+def test_stream_contributions_keep_all_decimals(spark):
+    from cinelake.streaming.releases import staging_contribution
+
+    releases = spark.createDataFrame([("A", "en", 1.617283945), ("B", "en", 0.000000001)], "title string, original_language string, popularity double")
+    fanout = spark.createDataFrame([("A", 3)], "title string, fanout long")
+    got = {float(r.pop_sum) for r in staging_contribution(releases, fanout, -1).collect()}
+    assert got == {-4.851851835, -0.000000001}

@@ -100,3 +100,11 @@ def test_replay_follows_the_open_version_when_values_drift(spark):
     got = sorted((r.valid_from, r.valid_to, r.popularity) for r in rep.collect())
     exp = sorted((r.valid_from, r.valid_to, r.popularity) for r in seq.collect())
     assert got == exp and len(got) == 2
+
+
+@pytest.mark.parametrize("rows", [[(None, "A", 1.0)], [(1, "A", 1.0), (1, "B", 1.0)]], ids=["null", "repeated"])
+def test_replay_rejects_bad_keys(spark, rows):
+    flat = [(*r, T[1]) for r in rows] + [(2, "C", 1.0, T[0])]
+    runs = spark.createDataFrame(flat, SCHEMA + ", run_at timestamp_ntz")
+    with pytest.raises(Exception, match="null or repeated movie_id"):
+        hist.replay(runs, "movie_id", ["popularity"], ["movie_id", "movie_title", "popularity"]).collect()

@@ -29,6 +29,7 @@ CASES = [
     (titles.title_dump_diff, titles_sql.TITLE_DUMP_DIFF),
     (titles.dump_quality_profile, titles_sql.DUMP_QUALITY_PROFILE),
     (titles.title_frequency_top, titles_sql.TITLE_FREQUENCY_TOP),
+    (titles.catalogue_genre_trends, titles_sql.CATALOGUE_GENRE_TRENDS),
     (releases.read_feed_pages, releases_sql.READ_FEED_PAGES),
     (releases.complete_pulls, releases_sql.COMPLETE_PULLS),
     (releases.parse_release_dates, releases_sql.PARSE_RELEASE_DATES),
@@ -41,6 +42,7 @@ CASES = [
     (releases.clean_releases, releases_sql.CLEAN_RELEASES),
     (releases.dedup_last_releases, releases_sql.DEDUP_LAST_RELEASES),
     (releases.ingest_releases, releases_sql.INGEST_RELEASES),
+    (releases.upsert_releases, releases_sql.UPSERT_RELEASES),
     (releases.release_merge_stats, releases_sql.RELEASE_MERGE_STATS),
     (releases.mark_history, releases_sql.MARK_HISTORY),
     (releases.current_mark, releases_sql.CURRENT_MARK),
@@ -67,6 +69,7 @@ CASES = [
     (analytics.refresh_analytics, analytics_sql.REFRESH_ANALYTICS),
     (analytics.title_fanout, analytics_sql.TITLE_FANOUT),
     (analytics.unmatched_releases, analytics_sql.UNMATCHED_RELEASES),
+    (analytics.genre_crosswalk, analytics_sql.GENRE_CROSSWALK),
     (weekly.movie_history, weekly_sql.MOVIE_HISTORY),
     (weekly.language_popularity_history, weekly_sql.LANGUAGE_POPULARITY_HISTORY),
     (weekly.genre_votes_history, weekly_sql.GENRE_VOTES_HISTORY),
@@ -81,6 +84,7 @@ CASES = [
     (weekly.weekly_release_growth, weekly_sql.WEEKLY_RELEASE_GROWTH),
     (weekly.weekly_language_year_popularity, weekly_sql.WEEKLY_LANGUAGE_YEAR_POPULARITY),
     (weekly.weekly_genre_fanout, weekly_sql.WEEKLY_GENRE_FANOUT),
+    (weekly.weekly_unmatched_titles, weekly_sql.WEEKLY_UNMATCHED_TITLES),
     (weekly.weekly_refresh_replay, weekly_sql.WEEKLY_REFRESH_REPLAY),
 ]
 

@@ -2,7 +2,6 @@
 
 import math
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,12 +59,12 @@ def test_heavy_hitters_thresholds(spark, folder):
     assert all(abs(got[t] - share[t]) <= 0.001 for t in got)
 
 
-def test_misra_gries_bound_on_skewed_stream(spark):
+def test_heavy_hitters_bound_on_skewed_stream(spark):
     # One hot item holding a third of the rows, spread over many partitions.
-    rows = [("hot",)] * 3000 + [(f"item{i % 1500}",) for i in range(6000)]
+    rows = [("hot",)] * 3000 + [(f"item{i % 1500}",) for i in range(5999)] + [(None,)]
     df = spark.createDataFrame(rows, "t string").repartition(5)
-    hh = sk.heavy_hitters(df, "t", k=50).toPandas()
-    exact = pd.Series([r[0] for r in rows]).value_counts()
-    for _, r in hh.iterrows():
-        assert r["count"] <= exact[r["item"]] <= r["count"] + r["error"]
-    assert "hot" in set(hh["item"])
+    for tracked in (200, 10_000):
+        got = {r["item"]: r.share_est for r in sk.heavy_hitters(df, "t", 0.2, tracked).collect()}
+        assert list(got) == ["hot"]
+        assert 1 / 3 <= got["hot"] <= 1 / 3 + 3 / tracked
+    assert sk.heavy_hitters(df.limit(0), "t", 0.2).count() == 0
