@@ -22,6 +22,8 @@ from cinelake.llm.tokens import piece_encoder
 
 # Tokens after which a sequence is closed. A longer conversation has its own.
 SEQUENCE_TOKENS = 8192
+# Conversations whose turns are tokenized in one call.
+TOGETHER = 256
 LEARNED_ROLE = "assistant"
 END = "</turn>\n"
 
@@ -129,17 +131,22 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, most: in
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, open_ = piece_encoder(tokenizer_file), SequenceBuilder()
 
-        def tokens(turns: list[tuple[str, str]]) -> list[list[np.ndarray]]:
-            return [[np.frombuffer(x, "<u4") for x in encoder.encode(list(turn_parts(*turn)))] for turn in turns]
+        def tokenized(turns: set[tuple[str, str]]) -> dict[tuple[str, str], list[np.ndarray]]:
+            """Token ids of each turn's three parts, found in one call."""
+            ids = [np.frombuffer(x, "<u4") for x in encoder.encode([part for turn in turns for part in turn_parts(*turn)])]
+            return {turn: ids[3 * i : 3 * i + 3] for i, turn in enumerate(turns)}
 
         for batch in batches:
-            for conv_id, rows in zip(batch.column("conv_id"), batch.column("turns"), strict=True):
-                turns = [(t["role"], t["text"]) for t in rows.as_py()]
-                parts = tokens(turns[open_.shared(turns) :])
-                if open_.members and open_.size + sum(len(x) for part in parts for x in part) > most:
-                    yield open_.row()
-                    open_, parts = SequenceBuilder(), tokens(turns)
-                open_.add(conv_id.as_py(), turns, parts)
+            for at in range(0, batch.num_rows, TOGETHER):
+                some = batch.slice(at, TOGETHER)
+                each = [[(t["role"], t["text"]) for t in rows] for rows in some.column("turns").to_pylist()]
+                tokens = tokenized({turn for turns in each for turn in turns})
+                for conv_id, turns in zip(some.column("conv_id").to_pylist(), each, strict=True):
+                    parts = [tokens[turn] for turn in turns[open_.shared(turns) :]]
+                    if open_.members and open_.size + sum(len(x) for part in parts for x in part) > most:
+                        yield open_.row()
+                        open_, parts = SequenceBuilder(), [tokens[turn] for turn in turns]
+                    open_.add(conv_id, turns, parts)
         if open_.members:
             yield open_.row()
 
@@ -156,9 +163,7 @@ def describe_sequences(sequences: DataFrame, tokenizer_file: str) -> DataFrame:
     names = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer = piece_encoder(tokenizer_file).tokenizer
         text = lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False) if len(ids) else ""
         digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
         for batch in batches:
