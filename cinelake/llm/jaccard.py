@@ -7,8 +7,10 @@ quarter of either set is missing from the other, which is used twice:
    than a quarter of its n-grams found nowhere else has no partner.
 2. The others put their n-grams in one global order, rarest first. Partners
    share one of the first quarter (plus one), so only sets that meet there are
-   compared. Each set is compared with the most central set it meets; after
-   that, only sets in different groups still are.
+   compared. An n-gram's place in the order bounds how much the rest of the
+   two sets can share, which rules out most sets without looking at pairs.
+   Each set is compared with the most central set it meets; after that, only
+   sets in different groups still are.
 
 Equal sets are one set throughout, and large groups of near copies collapse
 in the first comparison instead of being paired with each other.
@@ -16,12 +18,13 @@ in the first comparison instead of being paired with each other.
 
 from __future__ import annotations
 
+import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
@@ -35,19 +38,12 @@ PERCENT = 75
 SMALL = 512
 # N-grams per counting group, which one task holds at a time.
 GROUP_NGRAMS = 2_000_000
+# Bytes of text that are hashed at once, up to the next white space.
+PIECE = 1 << 18
+_SPACE = re.compile(rb"\s")
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bound."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -55,16 +51,54 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def ngram_hashes(text: str | None, words: WordHashes) -> np.ndarray:
+@functools.cache
+def _letters() -> np.ndarray:
+    """A random number for every byte, A-Z as a-z; 0 for ASCII white space."""
+    values = mix(np.arange(1, 257, dtype=np.uint64) * _ODD[0]) | np.uint64(1)
+    values[65:91] = values[97:123]
+    values[[32, *range(9, 14)]] = 0
+    return values
+
+
+@functools.cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of an odd base and of its inverse modulo 2**64."""
+    base = int(_ODD[1])
+    found = np.full((2, size), 1, np.uint64)
+    found[0, 1:], found[1, 1:] = base, pow(base, -1, 1 << 64)
+    return tuple(np.cumprod(found, axis=1, dtype=np.uint64))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words between ASCII white space, A-Z lower-cased, in order.
+
+    A word's hash is a polynomial in its bytes, taken from running sums over
+    the text. Texts are cut into pieces of about ``PIECE`` bytes for that.
+    """
+    found, start = [], 0
+    while start < len(text):
+        cut = _SPACE.search(text, start + PIECE)
+        end = cut.start() if cut else len(text)
+        value = _letters()[np.frombuffer(text, np.uint8, end - start, start)]
+        edges = np.flatnonzero(np.diff(value != 0, prepend=False, append=False))
+        power, inverse = _powers(1 << max(13, (end - start).bit_length()))
+        total = np.zeros(end - start + 1, np.uint64)
+        np.cumsum(value * power[: end - start], out=total[1:])
+        found.append(mix((total[edges[1::2]] - total[edges[::2]]) * inverse[edges[::2]]))
+        start = end
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
+def ngram_hashes(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the text's n-grams; fewer than ``NGRAM`` words make one."""
-    found = (text or "").encode().lower().split()  # A-Z and ASCII white space only
-    if not found:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(words.__getitem__, found), np.uint64, len(found))
-    if len(found) < NGRAM:
-        hashes = np.concatenate([hashes, np.full(NGRAM - len(found), len(found), np.uint64)])
+    hashes = word_hashes((text or "").encode())
+    if not len(hashes):
+        return hashes
+    if len(hashes) < NGRAM:
+        hashes = np.concatenate([hashes, np.full(NGRAM - len(hashes), len(hashes), np.uint64)])
     count = len(hashes) - NGRAM + 1
-    return np.unique(mix(sum(hashes[k : k + count] * _ODD[k] for k in range(NGRAM))))
+    found = np.sort(mix(sum(hashes[k : k + count] * _ODD[k] for k in range(NGRAM))))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _compared(hashes: np.ndarray, half: int) -> np.ndarray:
@@ -81,9 +115,8 @@ def ngram_sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``signature`` (equal for equal sets) of each document."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordHashes()
         for batch in batches:
-            sets = [ngram_hashes(t, words) for t in batch["text"]]
+            sets = [ngram_hashes(t) for t in batch["text"]]
             signature = [int(mix(s).sum(dtype=np.uint64)) - (1 << 63) for s in sets]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "signature": signature})
 
@@ -94,10 +127,9 @@ def _unshared(docs: DataFrame, groups: int) -> DataFrame:
     """How many compared n-grams of each set (``signature``) are ``alone``: found in no other set."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordHashes()
         for batch in batches:
             for at in range(0, len(batch), 2000):
-                sets = [s for s in (ngram_hashes(t, words) for t in batch["text"][at : at + 2000]) if len(s)]
+                sets = [s for s in (ngram_hashes(t) for t in batch["text"][at : at + 2000]) if len(s)]
                 if not sets:
                     continue
                 names = np.array([mix(s).sum(dtype=np.uint64) for s in sets])
@@ -154,6 +186,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _meeting_points(sets: DataFrame) -> DataFrame:
     """``ngram``, ``node`` and ``size`` for the rarest quarter (plus one) of every set's n-grams.
 
+    ``at`` counts the set's n-grams that come before this one in the order.
     ``central`` is the mean number of sets that hold the node's n-grams. In a
     family of edited copies it is highest for the text they were made from.
     """
@@ -173,8 +206,42 @@ def _meeting_points(sets: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("sets", "ngram"))).alias("ordered"), F.first("size").alias("size"), F.first("total").alias("total"),
         (F.sum("sets") / F.first("total")).alias("central"),
     )
-    first = F.floor(F.col("size") * (100 - PERCENT) / 100) + 1 - (F.col("total") - F.size("ordered"))
-    return mine.where(first > 0).select("half", "node", "size", "central", F.explode(F.slice("ordered", 1, first.cast("int"))["ngram"]).alias("ngram"))
+    alone = F.col("total") - F.size("ordered")
+    first = F.floor(F.col("size") * (100 - PERCENT) / 100) + 1 - alone
+    placed = mine.where(first > 0).select(
+        "half", "node", "size", "central", alone.alias("alone"), F.posexplode(F.slice("ordered", 1, first.cast("int"))["ngram"]).alias("nth", "ngram")
+    )
+    return placed.withColumn("at", F.col("alone") + F.col("nth")).drop("alone", "nth")
+
+
+def _spare(size: str, at: str) -> Column:
+    """What a set adds to a pair's chance to link; the two values must not sum to less than 0.
+
+    At the first n-gram that two sets share, each has ``at`` n-grams that the
+    other lacks. That bounds the similarity of the pair from above.
+    """
+    return (100 - PERCENT) * F.col(size) - (100 + PERCENT) * F.col(at)
+
+
+def _can_reach(size: str, at: str, other_size: Column) -> Column:
+    """Whether the n-grams from ``at`` on are enough to link with a set of ``other_size``."""
+    return (100 + PERCENT) * (F.col(size) - F.col(at)) >= PERCENT * (F.col(size) + other_size)
+
+
+def _with_partner(meet: DataFrame) -> DataFrame:
+    """The rows of ``meet`` that could link with some set at the same n-gram, by the best values there.
+
+    With a column ``component``, n-grams that only one component has go too.
+    """
+    key = ["half", "ngram"]
+    bounds = [F.max(_spare("size", "at")).alias("most"), F.min("size").alias("least"), F.count(F.lit(1)).alias("rows")]
+    several = F.col("rows") > 1
+    if "component" in meet.columns:
+        bounds += [F.min("component").alias("low"), F.max("component").alias("high")]
+        several = F.col("low") < F.col("high")
+    best = meet.groupBy(*key).agg(*bounds).where(several).select(*key, "most", "least")
+    possible = (_spare("size", "at") + F.col("most") >= 0) & _can_reach("size", "at", F.col("least"))
+    return meet.join(best, key).where(possible).select(*meet.columns)
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -193,13 +260,12 @@ def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     possible = classes.join(counted, "signature").where(few_alone).select("node", "size").distinct()
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordHashes()
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "size": batch["size"], "hashes": [ngram_hashes(t, words).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"node": batch["node"], "size": batch["size"], "hashes": [ngram_hashes(t).tobytes() for t in batch["text"]]})
 
     chosen = docs.select("doc_id", "text").join(possible, F.col("doc_id") == F.col("node")).dropDuplicates(["node"])
     sets = write_and_read(spark, chosen.select("node", "size", "text").mapInPandas(collect, "node long, size long, hashes binary"), f"{folder}/sets")
-    meet = write_and_read(spark, _meeting_points(sets), f"{folder}/meet")
+    meet = write_and_read(spark, _with_partner(_meeting_points(sets)), f"{folder}/meet")
 
     centre = F.struct("central", (-F.col("node")).alias("minus"))
     best = meet.groupBy("half", "ngram").agg(F.max(centre).alias("best"))
@@ -209,11 +275,17 @@ def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # Sets that already share a component need no further comparison.
     known = connected_components(links)
     placed = meet.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("half", "ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = placed.join(mixed.select("half", "ngram"), ["half", "ngram"])
-    other = open_.select("half", "ngram", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"))
-    fits = (F.col("component") != F.col("b_component")) & (F.col("node") < F.col("b")) & (
-        100 * F.least("size", "b_size") >= PERCENT * F.greatest("size", "b_size")
+    # What the first pass removes can leave others without a partner.
+    open_ = _with_partner(_with_partner(placed))
+    other = open_.select(
+        "half", "ngram", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("at").alias("b_at"), F.col("component").alias("b_component")
+    )
+    fits = (
+        (F.col("component") != F.col("b_component"))
+        & (F.col("node") < F.col("b"))
+        & (_spare("size", "at") + _spare("b_size", "b_at") >= 0)
+        & _can_reach("size", "at", F.col("b_size"))
+        & _can_reach("b_size", "b_at", F.col("size"))
     )
     rest = open_.join(other, ["half", "ngram"]).where(fits).select(F.col("node").alias("a"), "b").distinct()
     found = connected_components(links.union(_linked(rest, sets))).withColumnRenamed("node", "_node")
