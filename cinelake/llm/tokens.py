@@ -14,6 +14,7 @@ A token store is a folder with two Parquet tables:
 from __future__ import annotations
 
 import functools
+import os
 import re
 from collections.abc import Iterator
 
@@ -28,10 +29,11 @@ from pyspark.sql import functions as F
 BLOCK = 256
 # Tokens after which a segment is closed at the next document's end.
 SEGMENT_TOKENS = 1 << 20
-# Word pieces whose ids a worker remembers before it starts over.
+# Word pieces whose ids a worker remembers before it forgets those not in use.
 REMEMBERED = 600_000
-# A byte-level tokenizer never joins a non-space with the space after it.
-_CUT = re.compile(r"(?<=\S)(?= )")
+# A byte-level tokenizer never joins a non-space with the white space after it.
+# Python counts four control characters as white space that tokenizers do not.
+_PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
 
 class PieceEncoder:
@@ -56,10 +58,10 @@ class PieceEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Tokenize many pieces as one text and cut the ids where the pieces end."""
-        alone = [p for p in pieces if p[:1] != " " or p[-1].isspace()]
+        alone = [p for p in pieces if p[0] not in " \n" or p[-1].isspace()]
         for piece, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-        rest = [p for p in pieces if p[:1] == " " and not p[-1].isspace()]
+        rest = [p for p in pieces if p[0] in " \n" and not p[-1].isspace()]
         groups = [rest[i : i + 1000] for i in range(0, len(rest), 1000)]
         joined = self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)
         for group, found in zip(groups, joined, strict=True):
@@ -72,16 +74,19 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [_CUT.split(text) for text in texts]
+        cut = [_PIECES.findall(text) for text in texts]
+        used = set().union(*cut)
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        self._learn(list({piece for pieces in cut for piece in pieces}.difference(self.known)))
+            self.known = {piece: self.known[piece] for piece in used & self.known.keys()}
+        self._learn(list(used.difference(self.known)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
 @functools.lru_cache(maxsize=1)
 def piece_encoder(tokenizer_file: str) -> PieceEncoder:
     """The encoder for a tokenizer file; a worker keeps what it learned from task to task."""
+    # Spark already runs a task per core; threads inside a task only cost time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return PieceEncoder(tokenizer_file)
 
 
