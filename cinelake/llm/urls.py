@@ -8,6 +8,7 @@ decides wherever no rule does.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,38 +18,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NGRAM_SIZES = (3, 4, 5)
-HASH_BUCKETS = 1 << 16
-# An address is blocked when its score is above this. Hosts that resemble
-# nothing in the labelled table score around one half and are let through.
-BLOCK_ABOVE = 0.85
-
-# Words in host names of sites that are not wanted in training data, and of
-# ordinary sites. Together with the frames below they give the labelled table.
-UNWANTED_NAMES = (
-    "casino-win casino-royal online-casino poker-stars slots-vegas jackpot-king free-bets bets-online sport-bets "
-    "adult-x adult-video xxx-tube porn-hub sex-cams escort-girls cheap-pills pills-online viagra-shop meds-cheap "
-    "spam-farm link-farm seo-links ads-track ads-server track-click click-bait payday-loans replica-watches crack-warez"
+HASH_BUCKETS = 1 << 18
+REGULARIZATION = 0.001
+# An address is blocked when its score is above this. By ``held_out_scores``, it is the lowest tenth at which
+# fewer than one in ten ordinary sites is blocked when all its words are new to the model.
+BLOCK_ABOVE = 0.8
+
+# Words in host names of sites that are not wanted in training data (gambling, adult, medicine and loan sellers,
+# fakes, pirated files, advertising and tracking, link spam, fraud), and of ordinary sites.
+UNWANTED_WORDS = (
+    "casino poker roulette blackjack jackpot slots slotmachine betting bets sportsbook bookmaker wager gambling lottery lotto "
+    "bingo baccarat freespins highroller "
+    "porn porno xxx sex sexcam adult nude naked erotic escort camgirls hookup milf fetish hentai livecams stripper webcamsex "
+    "viagra cialis pills pharmacy-discount steroids dietpills weightloss painkillers tramadol xanax levitra supplements-cheap "
+    "payday payday-loan quickloans fastcash easycredit debt-relief binaryoptions forex-signals crypto-profit getrich earnmoney "
+    "replica fakewatches rolex-copy outlet-bags knockoff counterfeit fake-id "
+    "warez cracked keygen serialkeys torrent nulled freedownloads pirated moviez mp3free "
+    "ads adserver adserve banners popunder popads tracker tracking clicktrack pixel-count affiliate doubleads retarget adclick "
+    "spam seo-links linkfarm backlinks linkexchange traffic-bot buyfollowers clickbait bulkmail autosurf "
+    "phishing malware free-prize winner-gift giveaway-iphone account-verify hacktool botnet spyware scam"
 ).split()
-WANTED_NAMES = (
-    "news daily-herald city-library open-university science-journal cooking garden-notes travel-diary history-museum "
-    "weather health-service school math-forum physics-blog linux-docs python-tips bird-watching film-review book-club "
-    "music-archive local-council football-club train-times art-gallery recipes woodwork astronomy chess-club poetry tools"
+WANTED_WORDS = (
+    "news herald gazette tribune times journal magazine weather broadcast radio "
+    "library university school college academy kindergarten science physics chemistry biology mathematics astronomy geology "
+    "history museum archive gallery theatre opera orchestra cinema literature poetry novels grammar dictionary encyclopedia "
+    "cooking recipes bakery kitchen restaurant vegetables garden flowers woodwork knitting sewing pottery painting photography "
+    "travel hiking camping mountains railway airport cycling sailing harbour hotel "
+    "football tennis swimming athletics chess rowing hockey basketball "
+    "hospital clinic dentist medicine nursing health-advice nutrition veterinary "
+    "council parliament ministry police firebrigade courthouse embassy charity church community "
+    "software linux python database compiler electronics robotics engineering opensource documentation "
+    "birds wildlife forest ocean climate farming horses dogs fishing insects "
+    "furniture bicycles bookshop toys insurance bank accounting architecture plumbing carpenter"
 ).split()
-FRAMES = (
-    "https://www.{}.example.com/en/12",
-    "http://{}.example.org/de/480.html",
-    "https://m.{}.example.net/fr/7?page=2",
-    "http://blog.{}.example.com/es/95/",
-)
+# Every word stands in every frame, so that only the words tell the two kinds apart.
+FRAMES = ("https://{}.com/", "http://www.{}-online.net/", "https://best-{}.org/", "http://shop.my{}.info/", "https://{}24.co.uk/", "http://www.the-{}-site.com/")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The default training table: ``url`` and ``label`` (1: unwanted)."""
-    names = F.lit([[name, str(label)] for label, group in enumerate((WANTED_NAMES, UNWANTED_NAMES)) for name in group])
-    frames = F.lit(list(FRAMES))
-    rows = spark.range(1).select(F.explode(names).alias("name")).select("name", F.explode(frames).alias("frame"))
+    """The default training table: ``url``, ``label`` (1: unwanted) and the ``word`` it was made from."""
+    words = F.lit([[word, str(label)] for label, group in enumerate((WANTED_WORDS, UNWANTED_WORDS)) for word in group])
+    rows = spark.range(1).select(F.explode(words).alias("word")).select("word", F.explode(F.lit(list(FRAMES))).alias("frame"))
     return rows.select(
-        F.replace("frame", F.lit("{}"), F.col("name")[0]).alias("url"), F.col("name")[1].cast("double").alias("label")
+        F.replace("frame", F.lit("{}"), F.col("word")[0]).alias("url"),
+        F.col("word")[1].cast("double").alias("label"),
+        F.col("word")[0].alias("word"),
     )
 
 
@@ -77,11 +91,25 @@ def train_url_model(labelled: DataFrame) -> PipelineModel:
     """Fit the classifier on ``url`` and ``label`` rows (1: block)."""
     stages = [
         HashingTF(inputCol="ngrams", outputCol="features", numFeatures=HASH_BUCKETS, binary=True),
-        LogisticRegression(regParam=0.01, maxIter=50),
+        LogisticRegression(regParam=REGULARIZATION, maxIter=50),
     ]
     return Pipeline(stages=stages).fit(with_ngrams(with_host_and_path(labelled)).select("ngrams", "label"))
 
 
+def held_out_scores(labelled: DataFrame, key: str = "word", folds: int = 5) -> DataFrame:
+    """Score every labelled address by a model that saw no address with its ``key``: ``word``, ``label``, ``block_score``.
+
+    By ``word``, the sites' words are new to the model; by ``url``, only their combinations are.
+    """
+    dealt = labelled.withColumn("_fold", F.pmod(F.xxhash64(key), F.lit(folds)))
+    parts = []
+    for fold in range(folds):
+        model = train_url_model(dealt.where(F.col("_fold") != fold))
+        scored = model.transform(with_ngrams(with_host_and_path(dealt.where(F.col("_fold") == fold))))
+        parts.append(scored.select("word", "label", vector_to_array("probability")[1].alias("block_score")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], model: PipelineModel) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_score`` and ``verdict`` (allow or block) to ``pages``.
 

@@ -177,3 +177,16 @@ def test_url_rules_win_over_the_classifier(spark):
     assert (found[0].host, found[0].path, found[1].path) == ("", "", "")
     assert (found[2].host, found[2].path, found[2].rule, found[2].verdict) == ("a.example.org", "/es/x", "example.org/es/", "block")
     assert (found[3].verdict, found[4].verdict) == ("block", "allow")
+
+
+def test_unwanted_words_are_known_in_new_names(spark):
+    from cinelake.llm import urls
+
+    # Made-up names: the frames and the words added to them are not in the labelled table.
+    frames = ("http://www.royal-{}.net/a/b", "https://{}club.org/", "https://blog.{}-world.com/x.html", "http://free{}.biz/p?q=1")
+    groups = enumerate((urls.WANTED_WORDS, urls.UNWANTED_WORDS))
+    rows = [(label, frame.format(word)) for label, words in groups for word in words for frame in frames]
+    pages = spark.createDataFrame(rows, "label long, url string")
+    found = urls.filter_urls(pages, [], urls.train_url_model(urls.labelled_urls(spark))).toPandas()
+    blocked = (found["verdict"] == "block").groupby(found["label"]).mean()
+    assert blocked[0] < 0.02 and blocked[1] > 0.6
