@@ -2,12 +2,12 @@
 
 Two tests run side by side. Fixed phrases ("mit license") are counted wherever
 their words stand next to each other. Lines are also compared, as word sets,
-with notice templates: a line matches when it contains at least
-``MIN_CONTAINED`` of a template's words. That search is exact. Words are put
-in one global order, rarest in the corpus first, so that a matching line must
-share one of the template's first words, must be long enough, and must have
-enough words left after the first shared one; only lines that pass are compared
-in full.
+with notice templates. A line matches when it contains at least ``MIN_CONTAINED``
+of the template's words and what identifies the licence. That search is exact.
+Words are put in one global order, rarest in the corpus first, so that a
+matching line must share one of the template's first words, must be long
+enough, and must have enough words left after the first shared one; only
+lines that pass are compared in full, in documents that pass as a whole.
 """
 
 from __future__ import annotations
@@ -28,27 +28,29 @@ PHRASES = (
     ("general public license", "gpl"),
 )
 
-# Opening or complete notice lines of common licences.
+# Opening or complete notices of common licences, their labels, and patterns that identify the licence among a
+# line's words (joined by single spaces). The terms of a CC licence stand in any order.
 TEMPLATES = (
-    ("Released under the MIT License.", "mit"),
+    ("Released under the MIT License.", "mit", r"\bmit\b"),
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
-    ("Licensed under the Apache License, Version 2.0.", "apache"),
-    ("This work is licensed under the GNU General Public License, version 3.", "gpl"),
-    ("Licensed under CC BY 4.0.", "cc-by"),
-    ("Licensed under CC BY-SA 4.0.", "cc-by-sa"),
-    ("Licensed under CC BY-NC 4.0.", "cc-by-nc"),
-    ("Licensed under CC BY-ND 4.0.", "cc-by-nd"),
+    ("Licensed under the Apache License, Version 2.0.", "apache", r"\bapache\b"),
+    ("This work is licensed under the GNU General Public License, version 3.", "gpl", r"\b(gnu|general)\b"),
+    ("Licensed under CC BY 4.0.", "cc-by", r"\bcc by\b(?! (nc|nd|sa)\b)"),
+    ("Licensed under CC BY-SA 4.0.", "cc-by-sa", r"\bcc by( nc| nd)* sa\b"),
+    ("Licensed under CC BY-NC 4.0.", "cc-by-nc", r"\bcc by( nd| sa)* nc\b"),
+    ("Licensed under CC BY-ND 4.0.", "cc-by-nd", r"\bcc by( nc| sa)* nd\b"),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl", r"\bmozilla\b"),
 )
 
 
-def _template_words(docs: DataFrame, templates: Sequence[tuple[str, str]]) -> list[tuple[str, list[str]]]:
-    """Each template's label and distinct words."""
+def _template_words(docs: DataFrame, templates: Sequence[tuple[str, ...]]) -> list[tuple[str, str, list[str]]]:
+    """Each template's label, pattern (empty: none) and distinct words."""
     spark = docs.sparkSession
-    rows = spark.range(1).select(F.explode(F.lit([list(t) for t in templates])).alias("t"))
-    found = rows.select(F.col("t")[1], F.array_distinct(split_words(ascii_lower(F.col("t")[0])))).collect()
-    return [(label, words) for label, words in found if words]
+    rows = spark.range(1).select(F.explode(F.lit([[text, label, *mark, ""][:3] for text, label, *mark in templates])).alias("t"))
+    words = split_words(ascii_lower(F.col("t")[0]))
+    found = rows.select(F.col("t")[1], F.col("t")[2], F.array_distinct(words)).collect()
+    return [tuple(row) for row in found if row[2]]
 
 
 def word_order(docs: DataFrame, vocabulary: Sequence[str]) -> list[str]:
@@ -76,56 +78,61 @@ def _phrase_starts(words: Column, phrase: str) -> Column:
 def scan_licenses(
     docs: DataFrame,
     phrases: Sequence[tuple[str, str]] = PHRASES,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: Sequence[tuple[str, ...]] = TEMPLATES,
     least: float = MIN_CONTAINED,
 ) -> DataFrame:
     """Licence findings for every document, one row per row of ``docs``.
 
     Adds nothing else to ``doc_id`` than: ``n_words``; ``n_base`` (places of
     all phrases) with ``first_word`` and ``last_word`` (smallest and largest
-    start, or null); ``base_labels``; ``notices`` (matching lines with label and
-    share of the template's words, best template only); ``labels`` of both
-    tests; ``score`` (best share, 0 without a match). Label lists are sorted
+    start, or null); ``base_labels``; ``notices`` (for every line, the templates
+    that match it, with label and share of the template's words);
+    ``labels`` of both tests; ``score`` (best share, 0 without a match). Label lists are sorted
     and comma-joined. A null text has no words.
     """
     sets = _template_words(docs, templates)
-    order = word_order(docs, sorted({word for _, words in sets for word in words}))
+    order = word_order(docs, sorted({word for *_, words in sets for word in words}))
     rank = {word: i for i, word in enumerate(order)}
-    index, starts = [], set()
-    for label, words in sets:
+    index = []
+    for label, mark, words in sets:
         ordered, need = sorted(words, key=rank.__getitem__), max(1, math.ceil(least * len(words) - 1e-9))
-        prefix = ordered[: len(ordered) - need + 1]
-        starts.update(prefix)
-        index.append(F.struct(F.lit(label).alias("label"), F.lit(ordered).alias("words"), F.lit(prefix).alias("prefix"), F.lit(need).alias("need")))
+        fields = {"label": label, "mark": mark, "words": ordered, "prefix": ordered[: len(ordered) - need + 1], "need": need}
+        index.append(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
 
-    def compare(line: Column) -> Column:
+    def in_order(words: Column) -> Column:
         # In global order, and without words that no template has.
-        mine = F.array_intersect(F.lit(order), split_words(line))
+        return F.array_intersect(F.lit(order), words)
+
+    def passes(mine: Column, t: Column) -> Column:
+        first = F.get(F.array_intersect(mine, t["prefix"]), F.lit(0))
+        left = F.least(F.size(t["words"]) - F.array_position(t["words"], first), F.size(mine) - F.array_position(mine, first))
+        enough = (F.size(mine) >= t["need"]) & first.isNotNull() & (left + 1 >= t["need"])
+        return enough & (F.size(F.array_intersect(mine, t["words"])) >= t["need"])
 
-        def passes(t: Column) -> Column:
-            first = F.get(F.array_intersect(mine, t["prefix"]), F.lit(0))
-            left = F.least(F.size(t["words"]) - F.array_position(t["words"], first), F.size(mine) - F.array_position(mine, first))
-            return (F.size(mine) >= t["need"]) & first.isNotNull() & (left + 1 >= t["need"])
+    def fits(words: Column, t: Column) -> Column:
+        return passes(in_order(words), t) & F.rlike(F.array_join(words, " "), t["mark"])
 
-        shares = F.transform(
-            F.filter(F.array(*index), passes),
+    def compare(line: Column) -> Column:
+        return F.transform(
+            F.filter("near", lambda t: fits(line, t)),
             lambda t: F.struct(
-                (F.size(F.array_intersect(mine, t["words"])) / F.size(t["words"])).alias("score"),
+                (F.size(F.array_intersect(t["words"], line)) / F.size(t["words"])).alias("score"),
                 F.size(t["words"]).alias("size"),
                 t["label"].alias("label"),
             ),
         )
-        return F.array_max(F.filter(shares, lambda m: m["score"] >= least - 1e-9))
 
     text = docs.select("doc_id", ascii_lower(F.coalesce("text", F.lit(""))).alias("lowered")).withColumn("words", split_words(F.col("lowered")))
     words = F.col("words")
-    lines = F.filter(F.transform(F.split("lowered", "\n"), compare), lambda m: m.isNotNull())
+    text = text.withColumn("near", F.flatten(F.transform(F.array(in_order(words)), lambda mine: F.filter(F.array(*index), lambda t: passes(mine, t)))))
+    lines = F.filter(F.transform(F.split("lowered", "\n"), split_words), lambda line: F.size(line) > 0)
+    text = text.withColumn("lines", F.when(F.size("near") > 0, lines))
     none = F.array().cast("array<struct<score:double,size:int,label:string>>")
     found = text.select(
         "doc_id",
         F.size(words).cast("long").alias("n_words"),
         F.array(*(F.struct(F.lit(label).alias("label"), _phrase_starts(words, phrase).alias("at")) for phrase, label in phrases)).alias("base"),
-        F.when(F.arrays_overlap(words, F.lit(sorted(starts))), lines).otherwise(none).alias("notices"),
+        F.coalesce(F.flatten(F.transform("lines", compare)), none).alias("notices"),
     )
     places = F.flatten(F.transform("base", lambda b: b["at"]))
     base = F.transform(F.filter("base", lambda b: F.size(b["at"]) > 0), lambda b: b["label"])

@@ -85,6 +85,22 @@ def test_licence_phrases_and_notices(odd_docs, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_neighbouring_notices(spark):
+    # Made-up documents that quote the usual notices.
+    texts = {
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc,cc-by-sa",
+        "Licensed under CC BY 4.0. Pictures: licensed under CC BY-ND 4.0.": "cc-by,cc-by-nd",
+        "Licensed under the Apache License, Version 2.0. Released under the MIT License.": "apache,mit",
+        "Released under the BSD License.": "",
+        "Released under the Apache License.": "apache",
+        "This work is licensed under the Mozilla Public License, version 3.": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+    assert [len(found[i].notices) for i in range(3)] == [2, 2, 2]
+
+
 def test_benchmark_windows_are_found(spark, odd_docs, no_docs):
     items = [(1, " ".join(f"BENCH{i}" for i in range(12))), (2, "one"), (3, None), (4, "!"), (None, "漢字"), (2, "word5 word4 word3")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
