@@ -85,9 +85,12 @@ def test_licence_phrases_and_notices(odd_docs, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
-def test_neighbouring_notices(spark):
+def test_wrapped_and_neighbouring_notices(spark):
     # Made-up documents that quote the usual notices.
     texts = {
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that": "bsd",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "mpl",
+        "All rights reserved. Redistribution\nand use in source and\n\nbinary forms, with or\nwithout modification, are permitted": "bsd",
         "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc,cc-by-sa",
         "Licensed under CC BY 4.0. Pictures: licensed under CC BY-ND 4.0.": "cc-by,cc-by-nd",
         "Licensed under the Apache License, Version 2.0. Released under the MIT License.": "apache,mit",
@@ -98,7 +101,8 @@ def test_neighbouring_notices(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert [found[i].labels for i in range(len(texts))] == list(texts.values())
-    assert [len(found[i].notices) for i in range(3)] == [2, 2, 2]
+    assert [found[i].score for i in range(3)] == [1.0] * 3
+    assert [len(found[i].notices) for i in (0, 1, 3, 4, 5)] == [1, 1, 2, 2, 2]
 
 
 def test_benchmark_windows_are_found(spark, odd_docs, no_docs):
