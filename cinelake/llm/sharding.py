@@ -2,7 +2,8 @@
 
 For equal bytes, documents with the same text form an indivisible group and
 groups are packed best-fit decreasing: the largest first, each into the shard
-with the least room that still holds it.
+with the least room that still holds it. Groups of one size are packed together, so
+that the packing depends on the number of sizes and shards, not of groups.
 """
 
 from __future__ import annotations
@@ -15,10 +16,6 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.numbering import number_rows
 
-# Groups smaller than 1/LOTS of all bytes travel in one of LOTS hashed lots, so
-# that at most 2 * LOTS parcels are packed however many groups there are.
-LOTS = 16384
-
 
 class RoomTree:
     """Shards by remaining room, in a binary tree over room values.
@@ -61,35 +58,52 @@ class RoomTree:
         return node, self.shards[node].pop()
 
 
-def best_fit_decreasing(sizes: Iterable[int], capacity: int, shards: int | None = None) -> list[int]:
-    """Shard number of each size, in the given order.
+def pack_runs(counts: Iterable[tuple[int, int]], capacity: int, shards: int | None = None) -> list[tuple[int, int, int, int]]:
+    """Best-fit decreasing for ``(size, how many)`` pairs: runs of ``(size, first, how many, shard)``.
 
-    Without ``shards`` a new shard opens whenever no open one has room, and a
-    size above ``capacity`` gets a shard to itself. With ``shards`` the number
-    is fixed and a size that fits nowhere goes to the shard with the most room.
+    A shard that was the tightest for a size stays so until it has no room for
+    another, so it takes a whole run at once. Without ``shards`` a new shard
+    opens whenever no open one has room, and a size above ``capacity`` gets a
+    shard to itself. With ``shards`` the number is fixed and a size that fits
+    nowhere goes to the shard with the most room.
     """
-    sizes = list(sizes)
-    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    tree, load, out = RoomTree(capacity), [0] * (shards or 0), [0] * len(sizes)
+    tree, load, runs = RoomTree(capacity), [0] * (shards or 0), []
     for shard in range(shards or 0):
         tree.add(capacity, shard)
-    for i in order:
-        found = tree.take_tightest(sizes[i])
-        if found:
-            shard = found[1]
-        elif shards:
-            shard = min(range(shards), key=load.__getitem__)
-            room = capacity - load[shard]
-            if room >= 0:
-                tree.shards[room].remove(shard)
-                tree._change(room, -1)
-        else:
-            shard = len(load)
-            load.append(0)
-        load[shard] += sizes[i]
-        if capacity - load[shard] >= 0:
-            tree.add(capacity - load[shard], shard)
-        out[i] = shard
+    for size, count in sorted(counts, reverse=True):
+        first = 0
+        while first < count:
+            found = tree.take_tightest(size)
+            if found:
+                shard = found[1]
+            elif shards:
+                shard = min(range(shards), key=load.__getitem__)
+                room = capacity - load[shard]
+                if room >= 0:
+                    tree.shards[room].remove(shard)
+                    tree._change(room, -1)
+            else:
+                shard = len(load)
+                load.append(0)
+            taken = min(count - first, max(1, (capacity - load[shard]) // size)) if size else count - first
+            load[shard] += taken * size
+            if capacity - load[shard] >= 0:
+                tree.add(capacity - load[shard], shard)
+            runs.append((size, first, taken, shard))
+            first += taken
+    return runs
+
+
+def best_fit_decreasing(sizes: Iterable[int], capacity: int, shards: int | None = None) -> list[int]:
+    """Shard number of each size, in the given order, as ``pack_runs`` packs them."""
+    places: dict[int, list[int]] = {}
+    sizes = list(sizes)
+    for i, size in enumerate(sizes):
+        places.setdefault(size, []).append(i)
+    out = [0] * len(sizes)
+    for size, first, taken, shard in pack_runs([(size, len(at)) for size, at in places.items()], capacity, shards):
+        for i in places[size][first : first + taken]:
+            out[i] = shard
     return out
 
 
@@ -98,7 +112,7 @@ def _sized(docs: DataFrame) -> DataFrame:
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-        F.xxhash64("text").alias("_group"),
+        F.xxhash64("text").alias("_same"),
     )
 
 
@@ -113,26 +127,21 @@ def shard_by_bytes(docs: DataFrame, shards: int | None = None, capacity: int | N
     if (shards is None) == (capacity is None):
         raise ValueError("give either shards or capacity")
     rows = _sized(docs)
-    groups = rows.groupBy("_group").agg(F.sum("size").alias("size"))
-    large = F.col("size") * LOTS >= groups.agg(F.sum("size")).scalar()
-    parcels = (
-        groups.withColumn("alone", large)
-        .groupBy("alone", F.when(F.col("alone"), F.col("_group")).otherwise(F.pmod("_group", F.lit(LOTS))).alias("parcel"))
-        .agg(F.sum("size").alias("size"))
-    )
+    groups = number_rows(rows.groupBy("_same").agg(F.sum("size").alias("_bytes")), "_bytes", "_same", "_place")
 
     def pack(found: pd.DataFrame) -> pd.DataFrame:
-        found = found.sort_values(["size", "alone", "parcel"], ascending=False)
-        room = capacity or -(-int(found["size"].sum()) // shards)
-        return found.assign(shard=best_fit_decreasing(found["size"].tolist(), room, shards))
-
-    # At most 2 * LOTS parcels exist, so one task packs them all.
-    packed = parcels.groupBy().applyInPandas(pack, "alone boolean, parcel long, size long, shard int")
-    own = packed.where("alone").select(F.col("parcel").alias("_own"), F.col("shard").alias("_own_shard"))
-    lots = packed.where("not alone").select(F.col("parcel").alias("_lot"), F.col("shard").alias("_lot_shard"))
-    dealt = (
-        rows.join(own, F.col("_group") == F.col("_own"), "left")
-        .join(lots, F.pmod("_group", F.lit(LOTS)) == F.col("_lot"), "left")
-        .select("doc_id", "size", "text_crc32", F.coalesce("_own_shard", "_lot_shard").alias("shard"))
+        counts = list(zip(found["size"].tolist(), found["groups"].tolist()))
+        room = capacity or -(-sum(size * count for size, count in counts) // shards)
+        return pd.DataFrame(pack_runs(counts, room, shards), columns=["size", "first", "taken", "shard"])
+
+    # Different sizes are few: n of them need at least n * n / 2 bytes of text. One task packs them all.
+    counts = groups.groupBy(F.col("_bytes").alias("size")).agg(F.count(F.lit(1)).alias("groups"))
+    runs = counts.groupBy().applyInPandas(pack, "size long, first long, taken long, shard int")
+    places = runs.select(
+        F.col("size").alias("_size"), "shard", F.explode(F.sequence("first", F.col("first") + F.col("taken") - 1)).alias("_at")
+    )
+    homes = groups.join(places, (F.col("_bytes") == F.col("_size")) & (F.col("_place") == F.col("_at"))).select(
+        F.col("_same").alias("_home"), "shard"
     )
+    dealt = rows.join(homes, F.col("_same") == F.col("_home")).select("doc_id", "size", "text_crc32", "shard")
     return number_rows(dealt, "shard", "doc_id", "slot")

@@ -62,6 +62,16 @@ def test_best_fit_takes_the_tightest_shard():
     assert sorted(np.bincount(found, sizes)) == sorted(np.bincount(plain, sizes))
 
 
+def test_small_texts_fill_shards_of_a_fixed_capacity(spark):
+    # Made-up texts, each far below 1/16384 of all bytes, in shards that hold only a few of them.
+    docs = spark.range(40_000).selectExpr("id as doc_id", "rpad(cast(id as string), cast(9 + id % 23 as int), 'x') as text")
+    rows = sharding.shard_by_bytes(docs, capacity=64).toPandas()
+    loads = rows.groupby("shard")["size"].sum()
+    assert len(rows) == 40_000 and rows["doc_id"].is_unique
+    assert loads.max() <= 64
+    assert len(loads) == max(sharding.best_fit_decreasing(rows["size"], 64)) + 1 < 1.05 * rows["size"].sum() / 64
+
+
 def test_repeated_strings_are_cut(spark, odd_docs, no_docs):
     length, texts = 40, {d: (t or "").encode() for d, t in texts_of(odd_docs).items()}
     found = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(spark, odd_docs, length).collect()}
