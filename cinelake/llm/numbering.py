@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.plans.store import write_and_read
+
 # Cells per group. A group of ten billion rows still numbers only about
 # two million rows per window partition.
 CELLS = 4096
@@ -34,3 +36,22 @@ def number_rows(df: DataFrame, group: str, key: str, name: str, seed: int = 0) -
         .withColumn(name, F.col("_offset") + F.col("_nth") - 1)
         .drop("_cell", "_nth", "_group", "_at", "_offset")
     )
+
+
+def number_in_order(spark: SparkSession, df: DataFrame, order: list[Column], name: str, folder: str) -> DataFrame:
+    """Add ``name``: 1, 2, 3, ... over the whole table, sorted by ``order``.
+
+    The table is sorted in ranges, one per task, and written to the new
+    ``folder`` with each row's place in its range. Only the ranges' row counts
+    are added up in one task. Rows equal in ``order`` follow each other in any
+    order, which the written table then fixes.
+    """
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    placed = write_and_read(spark, ranges, folder).withColumn("_range", F.shiftright("_at", 33))
+    before = Window.orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(F.col("_range").alias("_start")).agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    )
+    number = F.col("_offset") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.join(offsets, F.col("_range") == F.col("_start")).withColumn(name, number).drop("_at", "_range", "_start", "_offset")

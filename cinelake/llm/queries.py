@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import contamination, jaccard, licenses, mixing, quality, repeats, sharding, tokens, urls
+from cinelake.llm import contamination, importance, jaccard, language_model, licenses, mixing, quality, repeats, sharding, tokens, urls
 from cinelake.plans.store import write_and_read
 from cinelake.session import new_run_dir, table_path
 
@@ -113,3 +113,14 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def draw_benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return importance.draw_similar(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(spark, _table(spark, folder, "documents"), held_out)
