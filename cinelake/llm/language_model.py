@@ -14,12 +14,13 @@ class.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.words import in_pieces
@@ -51,8 +52,9 @@ def code_texts(docs: DataFrame) -> DataFrame:
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in in_pieces(batches, "text", CHUNK):
             texts = [[*(text or b"").lower().split(), END] for text in rows["text"]]
-            words = sorted(set().union(*texts))
-            place = {word: at for at, word in enumerate(words)}
+            # By first occurrence, so that common words have small codes, which compress well.
+            words = list(dict.fromkeys(itertools.chain.from_iterable(texts)))
+            place = dict(zip(words, range(len(words)), strict=True))
             codes = [np.fromiter(map(place.__getitem__, t), np.uint32, len(t)) for t in texts]
             learned = np.zeros(len(words), np.int64)
             known = [c for c, held in zip(codes, rows["held_out"], strict=True) if not held]
@@ -195,10 +197,14 @@ def score_texts(
     chunks = write_and_read(spark, coded, f"{folder}/chunks")
 
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "learned", "classes")).alias("at", "word"))
-    listed = listed.select("chunk", "at", "word.words", "word.learned", F.col("word.classes").alias("class"))
-    counted = listed.groupBy("words").agg(F.sum("learned").alias("n"), F.first("class").alias("class"))
+    # A word has one row per chunk, so even the most common ones are a small part of all rows.
+    everywhere = Window.partitionBy("word.words")
+    counted = listed.select(
+        "chunk", "at", F.col("word.classes").alias("class"), F.sum("word.learned").over(everywhere).alias("n"),
+        F.col("word.learned").alias("here"), (F.min("chunk").over(everywhere) == F.col("chunk")).alias("first"),
+    )
     vocabulary = write_and_read(spark, counted, f"{folder}/vocabulary")
-    of_class = vocabulary.where("n > 0").groupBy("class").agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words")).toPandas()
+    of_class = vocabulary.groupBy("class").agg(F.sum("here").alias("tokens"), F.count_if(F.col("first") & (F.col("n") > 0)).alias("words")).toPandas()
     tokens, words = np.zeros((2, classes), np.int64)
     tokens[of_class["class"]], words[of_class["class"]] = of_class["tokens"], of_class["words"]
     room = tokens + words + 1  # one more for the class's unknown words
@@ -224,9 +230,7 @@ def score_texts(
                     "base_score": np.add.reduceat(alone[codes], starts), "score": chain + np.add.reduceat(in_class[codes], starts),
                 })
 
-    looked_up = listed.select("chunk", "at", "words").join(vocabulary.select("words", "n"), "words").groupBy("chunk").agg(
-        F.array_sort(F.collect_list(F.struct("at", "n")))["n"].alias("counts")
-    )
+    looked_up = vocabulary.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("at", "n")))["n"].alias("counts"))
     scored = chunks.drop("words", "learned").join(looked_up, "chunk").mapInPandas(
         score, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
