@@ -64,10 +64,14 @@ def snapshot(history: DataFrame, current: DataFrame, key: str, check_cols: list[
              rel_tol: float = REL_TOL, validate: bool = True) -> DataFrame:
     """Apply one run at time ``at`` to ``history`` and return the new history.
 
-    Closed versions pass through. Open versions are full-outer matched with the
-    input by key; each match emits the kept or closed version plus, when new
+    Closed versions pass through. Open versions are matched with the input by
+    key; each match emits the kept or closed version plus, when new
     or changed, one new open version. A change dated at or before the open
     version's ``valid_from`` is rejected.
+
+    With ``validate`` a pass over the input comes first and raises
+    :class:`HistoryInputError`. Without it the same checks travel with the
+    data, and the job that computes the result fails.
     """
     at_col = F.lit(at).cast("timestamp_ntz")
     data_cols = [c for c in current.columns]
@@ -76,19 +80,20 @@ def snapshot(history: DataFrame, current: DataFrame, key: str, check_cols: list[
     open_ = history.filter(F.col("valid_to").isNull())
     o = open_.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in history.columns]).alias("o"))
     c = current.select(F.col(key).alias("_k"), F.struct(*[F.col(x) for x in data_cols]).alias("c"))
-    j = o.join(c, "_k", "full_outer")
+    # Grouping matches both sides in one shuffle and counts the input's rows per key.
+    j = o.unionByName(c, allowMissingColumns=True).groupBy("_k").agg(F.max("o").alias("o"), F.max("c").alias("c"), F.count("c").alias("_n"))
     is_new = F.col("o").isNull()
     is_changed = F.col("o").isNotNull() & F.col("c").isNotNull() & _differs("o", "c", check_cols, types, rel_tol)
     early = is_changed & (F.col("o.valid_from") >= at_col)
+    bad_key = (F.col("_n") > 1) | (F.col("_k").isNull() & (F.col("_n") > 0))
+    problem = F.when(bad_key, f"history input has a null or repeated {key}").when(
+        early, "a change is dated at or before the open version it replaces")
     if validate:
-        problems = bad_keys(current, key).select(F.lit("key").alias("p")).unionByName(
-            j.filter(early).select(F.lit("time").alias("p"))
-        )
-        found = {r.p for r in problems.distinct().collect()}
-        if "key" in found:
-            raise HistoryInputError(f"history input has a null or repeated {key}")
-        if "time" in found:
-            raise HistoryInputError("a change is dated at or before the open version it replaces")
+        found = j.agg(F.max(problem)).first()[0]
+        if found:
+            raise HistoryInputError(found)
+    else:
+        j = j.filter(F.when(problem.isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(True))
     old = F.struct(
         *[F.col(f"o.{x}").alias(x) for x in data_cols],
         F.col("o.scd_id").alias("scd_id"),

@@ -42,12 +42,13 @@ MARTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], D
 
 @dataclass(frozen=True)
 class HistorySpec:
-    """One change history: its input mart, key and checked columns."""
+    """One change history: how staging gives its input, key, checked columns, and the mart equal to its input."""
 
     name: str
     build: Callable[..., DataFrame]
     key: str
     check_cols: tuple[str, ...]
+    mart: str | None = None
 
 
 def _top_distinct(staging: DataFrame, keys=None) -> DataFrame:
@@ -59,11 +60,11 @@ HISTORIES = [
     HistorySpec("movie", mt.latest_per_movie, "movie_id",
                 ("movie_title", "release_date", "original_language", "vote_count", "vote_average", "popularity")),
     HistorySpec("language_popularity", mt.avg_popularity_by_language, "original_language",
-                ("avg_popularity", "movie_count")),
-    HistorySpec("genre_votes", mt.avg_vote_count_by_genre, "genre", ("avg_vote_count",)),
-    HistorySpec("genre_popularity", mt.most_popular_genres, "genre_name", ("movie_count", "avg_popularity")),
-    HistorySpec("genre_count", mt.movies_by_genre, "genre", ("movie_count",)),
-    HistorySpec("release_year", mt.movies_by_release_year, "release_year", ("total_movies", "avg_popularity")),
+                ("avg_popularity", "movie_count"), "avg_popularity_by_language"),
+    HistorySpec("genre_votes", mt.avg_vote_count_by_genre, "genre", ("avg_vote_count",), "avg_vote_count_by_genre"),
+    HistorySpec("genre_popularity", mt.most_popular_genres, "genre_name", ("movie_count", "avg_popularity"), "most_popular_genres"),
+    HistorySpec("genre_count", mt.movies_by_genre, "genre", ("movie_count",), "movies_by_genre"),
+    HistorySpec("release_year", mt.movies_by_release_year, "release_year", ("total_movies", "avg_popularity"), "movies_by_release_year"),
     HistorySpec("top_movies", _top_distinct, "movie_id", ("popularity",)),
 ]
 
@@ -187,13 +188,13 @@ def run_refresh(spark: SparkSession, releases: DataFrame, titles: DataFrame, out
         report = write_and_read(spark, qc.check_report(written), f"{out_dir}/check_report")
         if qc.all_passed(report):
             def update(spec: HistorySpec) -> None:
-                current = spec.build(staging)
+                current = written[spec.mart] if spec.mart else spec.build(staging)
                 prior = (
                     load_or_empty(spark, f"{history_dir}/{spec.name}", hist.empty_history(current).schema)
                     if history_dir
                     else hist.empty_history(current)
                 )
-                updated = hist.snapshot(prior, current, spec.key, list(spec.check_cols), at)
+                updated = hist.snapshot(prior, current, spec.key, list(spec.check_cols), at, validate=False)
                 write_table(updated, f"{out_dir}/histories/{spec.name}")
 
             run_all({spec.name: (lambda spec=spec: update(spec)) for spec in HISTORIES})

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Independent writes submitted at once; Spark runs their jobs side by side.
-PARALLEL_WRITES = 4
+PARALLEL_WRITES = 8
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -26,7 +26,8 @@ def write_table(df: DataFrame, path: str) -> None:
 def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return the written table."""
     write_table(df, path)
-    return spark.read.parquet(path)
+    # Naming the schema saves a job that would read it from the files.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def load_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
