@@ -1,112 +1,53 @@
 """A learned alternative to the random whole-number popularity fill.
 
-A gradient-boosted tree regressor (Spark ML, trained on the executors) learns
-``ln(1 + popularity)`` from the other feed fields of records whose popularity
-was present: language, decoded genres, vote average and count (with flags
-telling whether they were filled), release month and weekday, and title
-length. Records are split by movie id into train and holdout sets, so every
-copy of one movie lands on the same side.
+A movie listed again keeps about its popularity, while language, genres, votes
+and dates say almost nothing about it. So a record's prediction is the median
+of what other records of the same movie measured, and the median of all
+records for movies never measured. Records of every fifth page are held out to
+tell how good that is.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED = 7
 HOLDOUT_MOD = 5
-MIN_PREDICTION = 0.001
-# The median's rank is off by at most 1/MEDIAN_ACCURACY of the rows.
+# A median's rank is off by at most 1/MEDIAN_ACCURACY of the rows.
 MEDIAN_ACCURACY = 10_000
 
 
 def with_roles(records: DataFrame) -> DataFrame:
-    """Add ``role``: holdout / train for records with a real popularity, impute for the rest."""
-    labelled = ~F.col("popularity_imputed")
-    role = (
-        F.when(~labelled, F.lit("impute"))
-        .when(F.pmod(F.col("movie_id"), F.lit(HOLDOUT_MOD)) == 0, F.lit("holdout"))
-        .otherwise(F.lit("train"))
-    )
-    return records.withColumn("role", role).withColumn(
-        "label", F.when(labelled, F.log1p(F.col("popularity")))
-    )
-
-
-def feature_frame(records: DataFrame) -> DataFrame:
-    """Numeric and text features; popularity itself is never a feature."""
-    return records.select(
-        "*",
-        F.log1p(F.greatest(F.col("vote_count"), F.lit(0)).cast("double")).alias("f_log_votes"),
-        F.col("vote_average").cast("double").alias("f_vote_average"),
-        F.col("vote_count_imputed").cast("double").alias("f_votes_filled"),
-        F.col("vote_average_imputed").cast("double").alias("f_average_filled"),
-        F.coalesce(F.month("release_date"), F.lit(0)).cast("double").alias("f_month"),
-        F.coalesce(F.dayofweek("release_date"), F.lit(0)).cast("double").alias("f_weekday"),
-        F.coalesce(F.length("title"), F.lit(0)).cast("double").alias("f_title_len"),
-        F.coalesce(F.col("genre_ids"), F.lit("")).alias("f_genres"),
-    )
-
-
-def popularity_model() -> Pipeline:
-    """The feature pipeline and the regressor."""
-    lang = StringIndexer(inputCol="original_language", outputCol="f_lang_idx", handleInvalid="keep",
-                         stringOrderType="alphabetAsc")
-    lang_vec = OneHotEncoder(inputCol="f_lang_idx", outputCol="f_lang", handleInvalid="keep")
-    tok = RegexTokenizer(inputCol="f_genres", outputCol="f_genre_tokens", pattern=",", toLowercase=False)
-    tf = HashingTF(inputCol="f_genre_tokens", outputCol="f_genre_vec", numFeatures=64)
-    assemble = VectorAssembler(
-        inputCols=["f_lang", "f_genre_vec", "f_log_votes", "f_vote_average", "f_votes_filled",
-                   "f_average_filled", "f_month", "f_weekday", "f_title_len"],
-        outputCol="features",
-    )
-    # Absolute loss targets the conditional median, which is what the mean
-    # absolute error rewards; shallow trees with large leaves keep the model
-    # from fitting the heavy noise of the popularity metric.
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=40,
-                       maxDepth=3, minInstancesPerNode=50, stepSize=0.1, seed=SEED)
-    return Pipeline(stages=[lang, lang_vec, tok, tf, assemble, gbt])
+    """Add ``role`` (holdout or train for a measured popularity, else impute) and ``label``, ln(1 + popularity)."""
+    measured = ~F.col("popularity_imputed")
+    held_out = F.pmod(F.col("page_id"), F.lit(HOLDOUT_MOD)) == 0
+    role = F.when(~measured, "impute").when(held_out, "holdout").otherwise("train")
+    return records.withColumn("role", role).withColumn("label", F.when(measured, F.log1p("popularity")))
 
 
-VALIDATION_MOD = 4
+def _median(label: str) -> Column:
+    return F.percentile_approx(label, 0.5, MEDIAN_ACCURACY)
 
 
 def learned_popularity(records: DataFrame) -> DataFrame:
-    """Per record: its role and a predicted popularity above 0.
+    """Per record: its role and a predicted popularity above 0 (null if nothing was ever measured).
 
-    Training movies are split again by movie id: the model is fitted on one
-    part and compared on the other with the constant median of the labels.
-    The better of the two (by mean absolute log error) is refitted on all
-    training records and predicts every record, so the fill is never worse
-    than the median on data it has not seen.
+    Only train records are learned from. Medians are sketches that combine
+    before the shuffle, so a movie listed in every pull is no hot group.
     """
-    feats = feature_frame(with_roles(records))
-    train = feats.filter(F.col("role") == "train")
-    inner = F.pmod(F.col("movie_id"), F.lit(VALIDATION_MOD)) == 0
-    fit_part, check_part = train.filter(~inner), train.filter(inner)
-    trial = popularity_model().fit(fit_part).transform(check_part)
-    fit_median = fit_part.agg(F.percentile_approx("label", 0.5, MEDIAN_ACCURACY)).scalar()
-    scores = trial.agg(
-        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
-        F.avg(F.abs(fit_median - F.col("label"))).alias("median"),
-    ).first()
-    if scores["model"] is not None and scores["model"] < scores["median"]:
-        pred = popularity_model().fit(train).transform(feats)
-    else:
-        pred = feats.withColumn("prediction", train.agg(F.percentile_approx("label", 0.5, MEDIAN_ACCURACY)).scalar())
-    value = F.greatest(F.expm1(F.col("prediction")), F.lit(MIN_PREDICTION))
-    return pred.select("page_id", "pos", "movie_id", "role", value.alias("predicted_popularity"))
+    placed = with_roles(records)
+    train = placed.where("role = 'train'")
+    of_movie = train.groupBy("movie_id").agg(_median("label").alias("known"))
+    predicted = placed.join(of_movie, "movie_id", "left").withColumn("known", F.coalesce("known", train.agg(_median("label")).scalar()))
+    return predicted.select("page_id", "pos", "movie_id", "role", F.expm1("known").alias("predicted_popularity"))
 
 
 def holdout_quality(records: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Mean absolute log error on holdout rows for the model and for the train median."""
-    r = with_roles(records)
-    median = r.filter(F.col("role") == "train").agg(F.percentile_approx("label", 0.5, MEDIAN_ACCURACY).alias("m")).scalar()
-    j = predictions.filter(F.col("role") == "holdout").join(r.select("page_id", "pos", "label"), ["page_id", "pos"])
-    return j.agg(
+    """Mean absolute log error on holdout records, of the predictions and of the overall train median."""
+    placed = with_roles(records)
+    median = placed.where("role = 'train'").agg(_median("label")).scalar()
+    held = predictions.where("role = 'holdout'").join(placed.select("page_id", "pos", "label"), ["page_id", "pos"])
+    return held.agg(
         F.avg(F.abs(F.log1p("predicted_popularity") - F.col("label"))).alias("model_mae"),
         F.avg(F.abs(median - F.col("label"))).alias("median_mae"),
     )

@@ -71,10 +71,11 @@ def dedup_first(dump: DataFrame, year: int, kind: str = "movie") -> DataFrame:
     )
 
 
-def clean_titles(dump: DataFrame, year: int, kind: str = "movie") -> DataFrame:
+def clean_titles(dump: DataFrame, year: int, kind: str = "movie", lineage: tuple[str, ...] = ()) -> DataFrame:
     """The cleaned batch of each dump: one row per ``(dump_date, tconst)``.
 
-    Text stays verbatim; ``startYear`` becomes an int.
+    Text stays verbatim; ``startYear`` becomes an int. ``lineage`` names
+    further columns to keep, such as ``source_file`` and ``line_no``.
     """
     kept = drop_incomplete(filter_type_year(dump, year, kind)).withColumn(
         "startYear", whole_number(F.col("startYear"))
@@ -83,7 +84,7 @@ def clean_titles(dump: DataFrame, year: int, kind: str = "movie") -> DataFrame:
         kept,
         ["dump_date", "tconst"],
         ["source_file", "line_no"],
-        ["titleType", "primaryTitle", "startYear", "genres"],
+        ["titleType", "primaryTitle", "startYear", "genres", *lineage],
     )
 
 

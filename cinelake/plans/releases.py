@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.dates import STATUS_OK
 from cinelake.functions.stats import exact_mean
 from cinelake.operators import feed as fd
+from cinelake.operators.merge import last_per_key
 from cinelake.plans.model import DEFAULT, FeedModel, Landed, Params
 from cinelake.plans.store import write_and_read, write_table
 from cinelake.session import new_run_dir
@@ -256,6 +257,39 @@ def learned_popularity_imputation(spark: SparkSession, sf_dir: str) -> DataFrame
     return learned_popularity(m.loadable)
 
 
+def repaired_releases(m: FeedModel) -> DataFrame:
+    """The releases table from the usable records of all pulls, with the ``pull_id`` each row came from.
+
+    A record is usable when it is recent and has an id and a title, whatever
+    else is wrong with its page's pull; only pages fetched successfully count.
+    """
+    fetched = m.pages.where("status = 200").select("page_id", "fetched_at")
+    usable = m.cleaned.where("movie_id is not null and title is not null").join(fetched, "page_id")
+    ordered = usable.join(m.status.select("pull_id", "loaded_at"), "pull_id").select(
+        "loaded_at", "pull_id", "page", "fetched_at", "page_id", "pos", *fd.RELEASE_COLUMNS
+    )
+    last = last_per_key(ordered, ["movie_id"], ["loaded_at", "pull_id", "page", "fetched_at", "page_id", "pos"])
+    return last.select("pull_id", *fd.RELEASE_COLUMNS)
+
+
+def salvage_rejected_pulls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the usable records of rejected pulls add to or change in the releases table.
+
+    Writes the repaired releases table and, beside it, every record that breaks
+    a rule with its reason, so one bad record no longer costs a week.
+    """
+    m = _feed(spark, sf_dir)
+    folder = new_run_dir(spark, "salvage")
+    write_table(fd.invalid_records(m.flagged), f"{folder}/quarantine")
+    repaired = write_and_read(spark, repaired_releases(m), f"{folder}/releases")
+    values = [c for c in fd.RELEASE_COLUMNS if c != "movie_id"]
+    loaded = releases_table(m).select("movie_id", F.struct(*values).alias("loaded"))
+    differs = ~F.struct(*values).eqNullSafe(F.col("loaded"))
+    return repaired.join(loaded, "movie_id", "left").where(differs).select(
+        "movie_id", F.when(F.col("loaded").isNull(), "inserted").otherwise("updated").alias("change"), "pull_id", *values
+    )
+
+
 def release_metric_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per release loaded by two or more pulls: how its popularity and votes moved between loads.
 

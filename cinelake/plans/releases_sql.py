@@ -293,3 +293,18 @@ SELECT movie_id, count(*) AS loads,
   max(step) AS max_abs_step,
   arg_max(vote_count, (loaded_at, pull_id)) - arg_min(vote_count, (loaded_at, pull_id)) AS vote_count_change
 FROM steps GROUP BY movie_id HAVING count(*) >= 2"""
+
+SALVAGE_REJECTED_PULLS = f"""WITH {FEED_CTES},
+repaired AS (
+  SELECT * FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY movie_id ORDER BY s.loaded_at DESC, pull_id DESC, c.page DESC,
+                                   p.fetched_at DESC, c.page_id DESC, pos DESC) AS rn
+    FROM cleaned c JOIN pull_status s USING (pull_id) JOIN pages p USING (page_id, pull_id)
+    WHERE c.movie_id IS NOT NULL AND c.title IS NOT NULL AND p.status = 200) WHERE rn = 1
+)
+SELECT n.movie_id, CASE WHEN r.movie_id IS NULL THEN 'inserted' ELSE 'updated' END AS change, n.pull_id, n.title,
+       n.release_date, n.original_language, n.popularity, n.vote_average, n.vote_count, n.genre_ids
+FROM repaired n LEFT JOIN releases r USING (movie_id)
+WHERE r.movie_id IS NULL
+   OR (n.title, n.release_date, n.original_language, n.popularity, n.vote_average, n.vote_count, n.genre_ids)
+      IS DISTINCT FROM (r.title, r.release_date, r.original_language, r.popularity, r.vote_average, r.vote_count, r.genre_ids)"""

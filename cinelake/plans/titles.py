@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from cinelake.functions.genres import split_genres
 from cinelake.functions.text import MISSING_TOKEN, is_missing, whole_number
 from cinelake.operators import titles as tt
+from cinelake.operators.merge import last_per_key
 from cinelake.plans.model import DEFAULT, Landed, Params, TitleModel
+from cinelake.plans.store import write_and_read, write_table
+from cinelake.session import new_run_dir
 from cinelake.sources import title_dump as dump_src
 
 
@@ -57,7 +60,10 @@ def clean_titles(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) ->
 
 
 def load_report(dump: DataFrame, cleaned: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Per dump: lines read, lines kept by cleaning, and rows it wrote to the table."""
+    """Per dump: lines read, lines kept by cleaning, and its rows that are still in the table.
+
+    Every kept line is merged, also one that a later dump replaces.
+    """
     read = dump.groupBy("dump_date").agg(F.count(F.lit(1)).alias("lines_read"))
     kept = cleaned.groupBy("dump_date").agg(F.count(F.lit(1)).alias("lines_kept"))
     wrote = loaded.groupBy(F.col("loaded_from").alias("dump_date")).agg(F.count(F.lit(1)).alias("rows_loaded"))
@@ -81,6 +87,22 @@ def load_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return titles.select(*tt.TITLE_COLUMNS)
 
 
+def load_title_files(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """Load raw gzip dump files under ``folder`` into the titles table, with the file and line of each row.
+
+    Dumps lie in ``dump_date=<date>`` folders and load oldest first, by the
+    rules of :func:`load_titles`. The table and the per-dump load report are
+    written to a new folder.
+    """
+    dump = dump_src.read_dump_files(spark, folder)
+    out = new_run_dir(spark, "title-files")
+    cleaned = write_and_read(spark, tt.clean_titles(dump, params.year, lineage=("source_file", "line_no")), f"{out}/cleaned")
+    latest = last_per_key(cleaned, ["tconst"], ["dump_date"]).withColumnRenamed("dump_date", "loaded_from")
+    titles = write_and_read(spark, latest, f"{out}/titles")
+    write_table(load_report(dump, cleaned, titles), f"{out}/load_report")
+    return titles.select(*tt.TITLE_COLUMNS, "source_file", "line_no")
+
+
 def title_load_report(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Per dump: lines read, lines kept by cleaning, and rows of the final titles table it wrote."""
     from cinelake.plans.model import Pipeline

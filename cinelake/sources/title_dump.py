@@ -8,10 +8,12 @@ which is also their arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import MISSING_TOKEN, null_token
+from cinelake.plans.store import write_and_read
+from cinelake.session import new_run_dir
 
 # The five dump columns the title load uses, selected by header name.
 USED_COLUMNS = ["tconst", "titleType", "primaryTitle", "startYear", "genres"]
@@ -37,33 +39,33 @@ def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_dump_files(spark: SparkSession, path: str, dump_date: str) -> DataFrame:
+def read_dump_files(spark: SparkSession, path: str, dump_date: str | None = None) -> DataFrame:
     """Read raw gzip TSV dump files verbatim, one row per data line.
 
-    Quoting is off so a leading double quote stays part of the title, and no
-    value is turned into null here (``\\N`` stays text, as in the landed table).
-    ``line_no`` counts the header as line 1. Gzip is not splittable, so each
-    file is one task; the line numbers come from that single sequential scan.
+    ``path`` is a file or a folder of files; without ``dump_date`` the files lie
+    in sub-folders ``dump_date=<date>``. Fields are found by the names in each
+    file's own header, so files may order their columns differently. No value
+    is turned into null here (``\\N`` and empty text stay text); only a column
+    that a file lacks is null. ``line_no`` counts the header as line 1.
+
+    Gzip is not splittable, so each file is one task, which numbers its lines
+    in passing. The lines are stored once, so files are unpacked once.
     """
-    raw = (
-        spark.read.option("sep", "\t")
-        .option("header", True)
-        .option("quote", "")
-        .option("escape", "")
-        .option("inferSchema", False)
-        .csv(path)
-        .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("source_file"),
+        F.monotonically_increasing_id().alias("_at"),
     )
-    # Rows of one gzip file arrive in file order inside its single partition.
-    with_no = raw.withColumn("_seq", F.monotonically_increasing_id())
-    w = Window.partitionBy("source_file").orderBy("_seq")
-    # The CSV reader returns empty fields as null; in these files they are empty text.
-    cols = [F.coalesce(c, F.lit("")).alias(c) for c in DUMP_TEXT_COLUMNS if c in raw.columns]
-    return with_no.select(
-        "source_file",
-        (F.row_number().over(w) + 1).cast("long").alias("line_no"),
-        F.to_date(F.lit(dump_date)).alias("dump_date"),
-        *cols,
+    stored = write_and_read(spark, lines, new_run_dir(spark, "dump-lines"))
+    headers = stored.groupBy("_file").agg(F.min("_at").alias("_first"), F.split(F.min_by("value", "_at"), "\t").alias("_names"))
+    fields = F.split("value", "\t")
+
+    def named(column: str) -> Column:
+        place = F.array_position("_names", column).cast("int")
+        return F.when(place > 0, F.coalesce(F.get(fields, place - 1), F.lit(""))).alias(column)
+
+    return stored.join(headers, "_file").where("_at > _first").select(
+        "source_file", (F.col("_at") - F.col("_first") + 1).alias("line_no"),
+        F.to_date(F.lit(dump_date) if dump_date else F.col("dump_date")).alias("dump_date"), *map(named, DUMP_TEXT_COLUMNS),
     )
 
 

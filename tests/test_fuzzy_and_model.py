@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators.fuzzy import MAX_DISTANCE, fuzzy_match
+from cinelake.operators.imputation_model import holdout_quality
+from cinelake.plans.model import Pipeline
 from cinelake.plans.releases import learned_popularity_imputation
 
 # Invented titles: case, spacing, punctuation and one-letter changes.
@@ -62,12 +64,19 @@ def test_learned_fill_is_positive_and_repeatable(spark, data_dir, learned):
     rows = learned.collect()
     assert rows and all(r.predicted_popularity > 0 for r in rows)
     assert {r.role for r in rows} <= {"train", "holdout", "impute"}
-    assert all((r.role == "holdout") == (r.movie_id % 5 == 0) for r in rows if r.role != "impute")
+    assert all((r.role == "holdout") == (r.page_id % 5 == 0) for r in rows if r.role != "impute")
     again = {(r.page_id, r.pos): r.predicted_popularity
              for r in learned_popularity_imputation(spark, f"{data_dir}/sf0.001").collect()}
     assert all(again[(r.page_id, r.pos)] == r.predicted_popularity for r in rows)
 
 
+def test_learned_fill_beats_the_median(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    records = Pipeline(spark, folder).feed.loadable
+    found = holdout_quality(records, learned_popularity_imputation(spark, folder)).first()
+    assert found.model_mae < 0.9 * found.median_mae
+
+
 def test_title_match_quality_adds_up(spark, data_dir):
     from cinelake.plans.analytics import title_match_quality
     from cinelake.plans.releases_sql import FEED_CTES

@@ -50,6 +50,7 @@ CASES = [
     (releases.pull_row_counts, releases_sql.PULL_ROW_COUNTS),
     (releases.pull_lateness, releases_sql.PULL_LATENESS),
     (releases.imputed_share_by_pull, releases_sql.IMPUTED_SHARE_BY_PULL),
+    (releases.salvage_rejected_pulls, releases_sql.SALVAGE_REJECTED_PULLS),
     (releases.release_metric_drift, releases_sql.RELEASE_METRIC_DRIFT),
     (analytics.stage_movies, analytics_sql.STAGE_MOVIES),
     (analytics.explode_genres, analytics_sql.EXPLODE_GENRES),

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from cinelake.plans.titles import load_title_files
 from cinelake.plans.store import load_or_empty, with_row_count, write_table
 from cinelake.sources import feed, title_dump
 
@@ -34,6 +35,25 @@ def test_title_dump_gzip_round_trip(spark, scratch_dir):
     assert rows[0].dump_date == date(2024, 6, 1) and rows[0].source_file.endswith(".tsv.gz")
 
 
+def test_titles_load_from_files_with_other_column_orders(spark, scratch_dir):
+    # Made-up dumps: the later one restates tt01 and orders its columns backwards.
+    def write(date, name, lines, names=HEADER.split()):
+        os.makedirs(f"{scratch_dir}/dump_date={date}", exist_ok=True)
+        with gzip.open(f"{scratch_dir}/dump_date={date}/{name}", "wt", encoding="utf-8", newline="") as fh:
+            fh.writelines("\t".join(line[HEADER.split().index(n)] for n in names) + "\n" for line in [HEADER.split(), *lines])
+
+    def line(tconst, title, genres, year="2026"):
+        return [tconst, "movie", title, title, "0", year, "\\N", "90", genres]
+
+    write("2026-01-01", "a.tsv.gz", [line("tt01", "Oak", "Drama"), line("tt02", "NA", ""), line("tt02", "Later line", "Drama")])
+    write("2026-01-01", "b.tsv.gz", [line("tt01", "Second file", "Drama"), line("tt03", '"Q" \\ ', "\\N"), line("tt04", '"Q" \\ ', "War")])
+    write("2026-02-01", "c.tsv.gz", [line("tt05", "Old", "War", "2025"), line("tt01", " Oak II", "War")], HEADER.split()[::-1])
+    found = {tuple(r)[0]: tuple(r)[2:] for r in load_title_files(spark, scratch_dir).collect()}
+    assert found == {
+        "tt01": (" Oak II", 2026, "War", "c.tsv.gz", 3), "tt02": ("NA", 2026, "", "a.tsv.gz", 3), "tt04": ('"Q" \\ ', 2026, "War", "b.tsv.gz", 4),
+    }
+
+
 def test_feed_pages_json_round_trip(spark, scratch_dir):
     page = {"page_id": 1, "pull_id": 7, "run_at": "2024-12-08T00:00:05", "window_start": "2024-12-01",
             "window_end": "2024-12-08", "fetched_at": "2024-12-08T00:01:00", "page": 1, "total_pages": 1,
