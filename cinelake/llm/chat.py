@@ -133,7 +133,7 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, most: in
 
         def tokenized(turns: set[tuple[str, str]]) -> dict[tuple[str, str], list[np.ndarray]]:
             """Token ids of each turn's three parts, found in one call."""
-            ids = [np.frombuffer(x, "<u4") for x in encoder.encode([part for turn in turns for part in turn_parts(*turn)])]
+            ids = [np.frombuffer(x, "<u4") for x in encoder.encode([part for turn in turns for part in turn_parts(*turn)], plain_markers=True)]
             return {turn: ids[3 * i : 3 * i + 3] for i, turn in enumerate(turns)}
 
         for batch in batches:

@@ -165,7 +165,12 @@ def train_quality_model(statistics: DataFrame, labels: DataFrame, most: int = MA
     Learns from at most ``most`` labelled documents, chosen by a hash of ``doc_id``.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = features(statistics.join(known, "doc_id"), "doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).toPandas()
+    # The smallest hashes are wanted. All rows above a bound that leaves half as many again go before the
+    # sort, so tasks don't each send their own smallest ones to the driver.
+    labelled = statistics.join(known, "doc_id")
+    share = min(1.0, 1.5 * most / max(labelled.count(), 1))
+    near = labelled.where(F.xxhash64("doc_id") <= int(share * (2**64 - 1)) - 2**63) if share < 1 else labelled
+    sample = features(near, "doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).toPandas()
     if sample["quality"].nunique() < 2:
         return None
     return train_trees(np.stack(sample["x"].to_list()), sample["quality"].to_numpy(float), list(FEATURES.values()))

@@ -112,6 +112,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.length("kept").cast("long").alias("n_kept"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),  # a cut may fall inside a character
     )
 
 

@@ -14,6 +14,7 @@ A token store is a folder with two Parquet tables:
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ BLOCK = 256
 SEGMENT_TOKENS = 1 << 20
 # Word pieces whose ids a worker remembers before it forgets those not in use.
 REMEMBERED = 600_000
+# New pieces tokenized as one text; longer texts take the tokenizer more time per piece.
+TOGETHER = 50
 # A byte-level tokenizer never joins a non-space with the white space after it.
 # Python counts four control characters as white space that tokenizers do not.
 _PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
@@ -48,7 +51,9 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # markers inside a text are plain text
+        self.tokenizer.encode_special_tokens = True  # markers inside a piece are plain text
+        self.default = Tokenizer.from_file(tokenizer_file)
+        self.markers = [token.content for token in self.default.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         # In a byte-level vocabulary every character of a token stands for one byte.
         self.byte_length = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -62,24 +67,33 @@ class PieceEncoder:
         for piece, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
         rest = [p for p in pieces if p[0] in " \n" and not p[-1].isspace()]
-        groups = [rest[i : i + 1000] for i in range(0, len(rest), 1000)]
-        joined = self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)
-        for group, found in zip(groups, joined, strict=True):
-            ids = np.array(found.ids, dtype="<u4")
-            ends = np.cumsum([len(p.encode()) for p in group])
-            cuts = 4 * (np.searchsorted(np.cumsum(self.byte_length[ids]), ends) + 1)
-            raw, start = ids.tobytes(), 0
-            for piece, end in zip(group, cuts.tolist(), strict=True):
-                self.known[piece], start = raw[start:end], end
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+        if not rest:
+            return
+        joined = ["".join(rest[i : i + TOGETHER]) for i in range(0, len(rest), TOGETHER)]
+        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.fromiter(itertools.chain.from_iterable(f.ids for f in found), "<u4")
+        ends = np.cumsum(np.fromiter(map(len, map(str.encode, rest)), np.int64, len(rest)))
+        cuts = (4 * (np.searchsorted(np.cumsum(self.byte_length[ids]), ends) + 1)).tolist()
+        raw = ids.tobytes()
+        self.known.update(zip(rest, [raw[start:end] for start, end in zip([0, *cuts], cuts, strict=False)], strict=True))
+
+    def encode(self, texts: list[str], plain_markers: bool = False) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers.
+
+        A special token's string in a text becomes that token, as the tokenizer
+        does by default, or ordinary text with ``plain_markers``.
+        """
         cut = [_PIECES.findall(text) for text in texts]
         used = set().union(*cut)
         if len(self.known) > REMEMBERED:
             self.known = {piece: self.known[piece] for piece in used & self.known.keys()}
-        self._learn(list(used.difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        self._learn([piece for piece in used if piece not in self.known])
+        found = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        if not plain_markers:
+            for at, text in enumerate(texts):
+                if any(marker in text for marker in self.markers):
+                    found[at] = np.array(self.default.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return found
 
 
 @functools.lru_cache(maxsize=1)

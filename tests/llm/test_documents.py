@@ -180,6 +180,17 @@ def test_token_store_round_trip(spark, odd_docs, no_docs, scratch_dir):
     assert tokens.read_tokens(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_markers_in_documents_are_encoded_as_by_default():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, encoder = Tokenizer.from_file(path), tokens.PieceEncoder(path)
+    texts = ["one <|endoftext|> two", "<|endoftext|>", " <|endoftext|>\n\n x", "no marker", ""]  # made up for the test
+    for text, found in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert 50256 in np.frombuffer(encoder.encode(texts)[1], "<u4") and 50256 not in np.frombuffer(encoder.encode(texts, plain_markers=True)[1], "<u4")
+
+
 def test_chat_markers_in_texts_survive(spark):
     from cinelake.llm import chat
 
