@@ -167,6 +167,14 @@ def check_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return qc.check_report(_checked_marts(_pipeline(spark, sf_dir).staging))
 
 
+def write_marts(spark: SparkSession, staging: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Build the six marts from ``staging``, write each under ``out_dir/marts`` and return the written tables."""
+    return run_all({
+        name: (lambda name=name, build=build: write_and_read(spark, build(staging), f"{out_dir}/marts/{name}"))
+        for name, (build, _) in MARTS.items()
+    })
+
+
 def run_refresh(spark: SparkSession, releases: DataFrame, titles: DataFrame, out_dir: str,
                 at: datetime, history_dir: str | None = None) -> DataFrame:
     """Rebuild staging and the marts, check them, then update the histories if all pass.
@@ -180,11 +188,7 @@ def run_refresh(spark: SparkSession, releases: DataFrame, titles: DataFrame, out
     staging = publish_view(_stage(releases, titles).select(*STAGING_COLUMNS), STAGING_VIEW)
     staging = staging.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = run_all({
-            name: (lambda name=name, build=build: write_and_read(
-                spark, build(staging), f"{out_dir}/marts/{name}"))
-            for name, (build, _) in MARTS.items()
-        })
+        written = write_marts(spark, staging, out_dir)
         report = write_and_read(spark, qc.check_report(written), f"{out_dir}/check_report")
         if qc.all_passed(report):
             def update(spec: HistorySpec) -> None:

@@ -308,3 +308,40 @@ FROM repaired n LEFT JOIN releases r USING (movie_id)
 WHERE r.movie_id IS NULL
    OR (n.title, n.release_date, n.original_language, n.popularity, n.vote_average, n.vote_count, n.genre_ids)
       IS DISTINCT FROM (r.title, r.release_date, r.original_language, r.popularity, r.vote_average, r.vote_count, r.genre_ids)"""
+
+
+def _measured(metric: str) -> str:
+    given = f"FILTER (WHERE NOT {metric}_imputed)"
+    order = "(loaded_at, pull_id, page, pos)"
+    return f"arg_max({metric}, {order}) {given} AS {metric}, arg_max(pull_id, {order}) {given} AS {metric}_pull"
+
+
+KEEP_MEASURED_METRICS = f"""WITH {FEED_CTES},
+measured AS (
+  SELECT movie_id, {_measured('popularity')}, {_measured('vote_average')}, {_measured('vote_count')}
+  FROM loadable GROUP BY movie_id
+)
+SELECT r.movie_id, r.title, r.release_date, r.original_language, coalesce(m.popularity, r.popularity) AS popularity,
+       coalesce(m.vote_average, r.vote_average) AS vote_average, coalesce(m.vote_count, r.vote_count) AS vote_count,
+       r.genre_ids, m.popularity_pull, m.vote_average_pull, m.vote_count_pull
+FROM releases r JOIN measured m USING (movie_id)"""
+
+WITHDRAW_PULLS = f"""WITH {FEED_CTES},
+winner AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY movie_id
+                                              ORDER BY loaded_at DESC, pull_id DESC, page DESC, pos DESC) AS rn
+                 FROM loadable) WHERE rn = 1
+),
+remaining AS (
+  SELECT * FROM (SELECT l.*, row_number() OVER (PARTITION BY movie_id
+                                                ORDER BY l.loaded_at DESC, pull_id DESC, page DESC, pos DESC) AS rn
+                 FROM loadable l JOIN pull_status s USING (pull_id)
+                 WHERE NOT (s.run_at >= TIMESTAMP '2026-07-01' AND s.run_at < TIMESTAMP '2026-08-01')) WHERE rn = 1
+)
+SELECT w.movie_id, CASE WHEN n.movie_id IS NULL THEN 'removed' ELSE 'restored' END AS change,
+       w.pull_id AS withdrawn_pull, n.pull_id AS restored_pull, n.title, n.release_date, n.original_language,
+       n.popularity, n.vote_average, n.vote_count, n.genre_ids
+FROM winner w LEFT JOIN remaining n USING (movie_id)
+WHERE n.movie_id IS NULL
+   OR (w.title, w.release_date, w.original_language, w.popularity, w.vote_average, w.vote_count, w.genre_ids)
+      IS DISTINCT FROM (n.title, n.release_date, n.original_language, n.popularity, n.vote_average, n.vote_count, n.genre_ids)"""

@@ -7,6 +7,7 @@ import pytest
 from cinelake.plans import (
     analytics,
     analytics_sql,
+    corrections,
     releases,
     releases_sql,
     titles,
@@ -50,6 +51,8 @@ CASES = [
     (releases.pull_row_counts, releases_sql.PULL_ROW_COUNTS),
     (releases.pull_lateness, releases_sql.PULL_LATENESS),
     (releases.imputed_share_by_pull, releases_sql.IMPUTED_SHARE_BY_PULL),
+    (corrections.keep_measured_metrics, releases_sql.KEEP_MEASURED_METRICS),
+    (corrections.withdraw_pulls, releases_sql.WITHDRAW_PULLS),
     (releases.salvage_rejected_pulls, releases_sql.SALVAGE_REJECTED_PULLS),
     (releases.release_metric_drift, releases_sql.RELEASE_METRIC_DRIFT),
     (analytics.stage_movies, analytics_sql.STAGE_MOVIES),
