@@ -9,8 +9,10 @@ quarter of either set is missing from the other, which is used twice:
    share one of the first quarter (plus one), so only sets that meet there are
    compared. An n-gram's place in the order bounds how much the rest of the
    two sets can share, which rules out most sets without looking at pairs.
-   Each set is compared with the most central set it meets; after that, only
-   sets in different groups still are.
+   Each set is compared with the most central set it meets.
+3. Sets that could still link with one of another group are ordered anew among
+   themselves, by all of their n-grams and without those that only one group
+   has. The bounds are at their tightest then, and few pairs are left.
 
 Equal sets are one set throughout, and large groups of near copies collapse
 in the first comparison instead of being paired with each other.
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -183,9 +185,12 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similar("a_hashes", "b_hashes")).select("a", "b")
 
 
-def _meeting_points(sets: DataFrame) -> DataFrame:
+def _meeting_points(sets: DataFrame, halves: Callable[[int], tuple[int, ...]] = _halves) -> DataFrame:
     """``ngram``, ``node`` and ``size`` for the rarest quarter (plus one) of every set's n-grams.
 
+    With a column ``component``, only n-grams of several components count as
+    shared, since links inside a component are not looked for.
+
     ``at`` counts the set's n-grams that come before this one in the order.
     ``central`` is the mean number of sets that hold the node's n-grams. In a
     family of edited copies it is highest for the text they were made from.
@@ -194,12 +199,17 @@ def _meeting_points(sets: DataFrame) -> DataFrame:
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for node, size, raw in zip(batch["node"], batch["size"], batch["hashes"], strict=True):
-                for half in _halves(size):
+                for half in halves(size):
                     found = _compared(np.frombuffer(raw, np.uint64), half)
                     yield pd.DataFrame({"half": half, "ngram": found.view(np.int64), "node": node, "size": size, "total": len(found)})
 
     each = sets.select("node", "size", "hashes").mapInPandas(compared, "half int, ngram long, node long, size long, total long")
-    counts = each.groupBy("half", "ngram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    holders, several = [F.count(F.lit(1)).alias("sets")], F.col("sets") > 1
+    if "component" in sets.columns:
+        each = each.join(sets.select("node", "component"), "node")
+        holders += [F.min("component").alias("low"), F.max("component").alias("high")]
+        several = F.col("low") < F.col("high")
+    counts = each.groupBy("half", "ngram").agg(*holders).where(several).select("half", "ngram", "sets")
     shared = each.join(counts, ["half", "ngram"])
     # N-grams of one set only come first in the order and meet nobody.
     mine = shared.groupBy("half", "node").agg(
@@ -276,7 +286,10 @@ def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     known = connected_components(links)
     placed = meet.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # What the first pass removes can leave others without a partner.
-    open_ = _with_partner(_with_partner(placed))
+    unsettled = _with_partner(_with_partner(placed)).select("node", "component").distinct()
+    among = write_and_read(spark, sets.join(unsettled, "node"), f"{folder}/unsettled")
+    again = _meeting_points(among, lambda size: (0,)).join(among.select("node", "component"), "node")
+    open_ = _with_partner(_with_partner(again))
     other = open_.select(
         "half", "ngram", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("at").alias("b_at"), F.col("component").alias("b_component")
     )

@@ -134,6 +134,33 @@ def test_similar_documents_share_a_group(spark, odd_docs, no_docs):
     assert jaccard.similar_groups(spark, no_docs).count() == 0
 
 
+def test_similar_documents_lose_no_link(spark):
+    """Families of edited copies, above and below the limit, against a comparison of all pairs."""
+    rng, texts = np.random.default_rng(5), []
+    for size in (4, 40, 420, 700, 1300):
+        base = [f"w{x}" for x in rng.integers(0, 10**6, size)]
+        for edits in [0, *rng.integers(0, max(2, size // 18), 24)]:
+            copy = list(base)
+            for at in rng.integers(0, size, edits):
+                copy[at] = f"new{rng.integers(0, 40)}"  # edits recur, so some copies are closer to each other than to the base
+            texts.append(" ".join(copy))
+    sets = []
+    for text in texts:
+        found = text.split()
+        sets.append({tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))})
+    component = list(range(len(texts)))
+    for a, left in enumerate(sets):
+        for b in range(a):
+            shared = len(left & sets[b])
+            if 100 * shared >= 75 * (len(left) + len(sets[b]) - shared):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(spark, docs).collect()}
+    assert found == {d: (len(sets[d]), component[d]) for d in range(len(texts))}
+    assert 10 < len(set(component)) < len(texts) - 20
+
+
 def test_trees_follow_their_directions_and_generalise():
     rng = np.random.default_rng(3)
     x = rng.random((4000, 3))
