@@ -126,7 +126,12 @@ def ngram_sets(docs: DataFrame) -> DataFrame:
 
 
 def _unshared(docs: DataFrame, groups: int) -> DataFrame:
-    """How many compared n-grams of each set (``signature``) are ``alone``: found in no other set."""
+    """How many compared n-grams of each set (``signature``) are ``alone``: found in no other set.
+
+    N-grams are counted in ``groups`` by hash. The answers go back packed, one
+    row for each lot of texts that asked, so that a text's n-grams may lie in
+    any number of groups.
+    """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -136,6 +141,7 @@ def _unshared(docs: DataFrame, groups: int) -> DataFrame:
                     continue
                 names = np.array([mix(s).sum(dtype=np.uint64) for s in sets])
                 names, first = np.unique(names, return_index=True)
+                lot = int(mix(names).sum(dtype=np.uint64)) - (1 << 63)
                 for half in (0, 1):
                     mine = [(name, _compared(sets[i], half)) for name, i in zip(names, first, strict=True) if half in _halves(len(sets[i]))]
                     if not mine:
@@ -148,24 +154,40 @@ def _unshared(docs: DataFrame, groups: int) -> DataFrame:
                     yield pd.DataFrame({
                         "half": half,
                         "group": group[order][cuts],
+                        "lot": lot,
                         "hashes": [x.tobytes() for x in np.split(hashes[order], cuts[1:])],
                         "owners": [x.tobytes() for x in np.split(owner[order], cuts[1:])],
                     })
 
     def count(found: pd.DataFrame) -> pd.DataFrame:
         hashes, owners = (np.frombuffer(b"".join(found[c]), np.uint64) for c in ("hashes", "owners"))
+        asked = np.repeat(found["lot"].to_numpy(), found["hashes"].map(len) // 8)
         order = np.lexsort((owners, hashes))
-        hashes, owners = hashes[order], owners[order]
+        hashes, owners, asked = hashes[order], owners[order], asked[order]
         new = np.diff(hashes, prepend=~hashes[:1]) != 0
         fresh = new | (np.diff(owners, prepend=~owners[:1]) != 0)  # once per n-gram and set
-        hashes, owners, new = hashes[fresh], owners[fresh], new[fresh]
+        owners, asked, new = owners[fresh], asked[fresh], new[fresh]
         alone = new & np.append(new[1:], True)
-        names, nth = np.unique(owners, return_inverse=True)
-        signature = (names ^ np.uint64(1 << 63)).view(np.int64)
-        return pd.DataFrame({"signature": signature, "half": found["half"].iloc[0], "alone": np.bincount(nth, alone).astype(np.int64)})
-
-    dealt = docs.select("text").mapInPandas(deal, "half int, group long, hashes binary, owners binary")
-    counted = dealt.groupBy("half", "group").applyInPandas(count, "signature long, half int, alone long")
+        _, first, nth = np.unique(owners ^ mix(asked.view(np.uint64)), return_index=True, return_inverse=True)
+        order = np.argsort(asked[first], kind="stable")
+        names, lots, counts = owners[first][order], asked[first][order], np.bincount(nth, alone).astype(np.int64)[order]
+        cuts = np.flatnonzero(np.append(True, lots[1:] != lots[:-1]))
+        return pd.DataFrame({
+            "lot": lots[cuts],
+            "half": found["half"].iloc[0],
+            "names": [x.tobytes() for x in np.split(names, cuts[1:])],
+            "counts": [x.tobytes() for x in np.split(counts, cuts[1:])],
+        })
+
+    def add(answers: pd.DataFrame) -> pd.DataFrame:
+        names, nth = np.unique(np.frombuffer(b"".join(answers["names"]), np.uint64), return_inverse=True)
+        total = np.bincount(nth, np.frombuffer(b"".join(answers["counts"]), np.int64)).astype(np.int64)
+        return pd.DataFrame({"signature": (names ^ np.uint64(1 << 63)).view(np.int64), "half": answers["half"].iloc[0], "alone": total})
+
+    dealt = docs.select("text").mapInPandas(deal, "half int, group long, lot long, hashes binary, owners binary")
+    answers = dealt.groupBy("half", "group").applyInPandas(count, "lot long, half int, names binary, counts binary")
+    # Equal texts of several lots have their n-grams counted for one of them.
+    counted = answers.groupBy("lot", "half").applyInPandas(add, "signature long, half int, alone long")
     return counted.groupBy("signature", "half").agg(F.sum("alone").alias("alone"))
 
 
