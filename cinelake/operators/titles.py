@@ -21,9 +21,10 @@ def with_start_year(lines: DataFrame, src: str = "startYear", out: str = "start_
     return lines.withColumn(out, whole_number(F.col(src)))
 
 
-def type_year_condition(year: int, kind: str = "movie") -> Column:
-    """Title type is exactly ``kind`` and the start year equals ``year``."""
-    return (F.col("titleType") == F.lit(kind)) & (whole_number(F.col("startYear")) == F.lit(year))
+def type_year_condition(year: int | None, kind: str = "movie") -> Column:
+    """Title type is exactly ``kind`` and the start year equals ``year`` (``None``: any whole number)."""
+    start = whole_number(F.col("startYear"))
+    return (F.col("titleType") == F.lit(kind)) & (start.isNotNull() if year is None else start == F.lit(year))
 
 
 def complete_condition() -> Column:
@@ -36,7 +37,7 @@ def complete_condition() -> Column:
     )
 
 
-def filter_type_year(dump: DataFrame, year: int, kind: str = "movie") -> DataFrame:
+def filter_type_year(dump: DataFrame, year: int | None, kind: str = "movie") -> DataFrame:
     """Raw dump lines that are ``kind`` titles starting in ``year``."""
     return dump.filter(type_year_condition(year, kind))
 
@@ -108,7 +109,7 @@ def latest_titles(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def fold_titles(dump: DataFrame, year: int, kind: str = "movie") -> DataFrame:
+def fold_titles(dump: DataFrame, year: int | None, kind: str = "movie") -> DataFrame:
     """Clean every dump and fold them oldest first, in a single aggregation.
 
     Per title id the winner is the first surviving line (by ``source_file,

@@ -7,6 +7,8 @@ import pytest
 from cinelake.plans import (
     analytics,
     analytics_sql,
+    catalogue,
+    catalogue_sql,
     corrections,
     releases,
     releases_sql,
@@ -74,6 +76,8 @@ CASES = [
     (analytics.title_fanout, analytics_sql.TITLE_FANOUT),
     (analytics.unmatched_releases, analytics_sql.UNMATCHED_RELEASES),
     (analytics.genre_crosswalk, analytics_sql.GENRE_CROSSWALK),
+    (catalogue.unified_catalogue, catalogue_sql.UNIFIED_CATALOGUE),
+    (catalogue.release_competition, catalogue_sql.RELEASE_COMPETITION),
     (weekly.movie_history, weekly_sql.MOVIE_HISTORY),
     (weekly.language_popularity_history, weekly_sql.LANGUAGE_POPULARITY_HISTORY),
     (weekly.genre_votes_history, weekly_sql.GENRE_VOTES_HISTORY),
