@@ -3,7 +3,7 @@
 :class:`Landed` reads the three landed tables. :class:`FeedModel` and
 :class:`TitleModel` derive every intermediate the jobs need from them, as lazy
 DataFrames; nothing is collected. :class:`WeeklyModel` stages all weekly
-refreshes of a year at once, keyed by a ``week`` index.
+refreshes of a year at once.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import week_index_of_date, week_index_of_time
 from cinelake.operators import feed as fd
+from cinelake.operators import over_time
 from cinelake.operators import titles as tt
 from cinelake.operators.staging import stage_movies
 from cinelake.session import table_path
@@ -208,16 +209,15 @@ class Pipeline:
 
 
 class WeeklyModel:
-    """All weekly refreshes of a year at once, keyed by ``week`` (0-based index).
+    """All weekly refreshes of a year at once.
 
     Refresh ``k`` runs at ``T_k = first_week + 7k days + refresh_offset`` on the
     pulls whose latest fetch is at or before ``T_k`` and on the dumps dated on
-    or before the refresh day. Each release batch row is visible from the
+    or before the refresh day. Each release batch row holds from the
     first refresh after its pull loaded until the refresh after the movie's
     next batch loaded; each cleaned title row likewise between its dump and
-    the next dump restating it. Exploding those visibility ranges gives every
-    week's releases and titles; staging and marts then group by ``week`` too.
-    The fan-out is bounded by the number of refreshes, not by the data.
+    the next dump restating it. ``since`` and ``until`` carry these stretches
+    through the staging join (:mod:`cinelake.operators.over_time`).
     """
 
     def __init__(self, batches: DataFrame, cleaned_titles: DataFrame, params: Params, spark: SparkSession):
@@ -242,43 +242,32 @@ class WeeklyModel:
 
     @cached_property
     def releases(self) -> DataFrame:
-        """``week`` plus the releases table as that refresh saw it (one row per movie)."""
+        """Every version of a release that some refresh saw, with its stretch of refreshes."""
         p = self.params
-        v = fd.release_versions(self.batches)
         t0 = F.lit(p.first_run).cast("timestamp_ntz")
-        a = week_index_of_time(F.col("loaded_at"), t0, p.n_weeks)
-        b = F.coalesce(week_index_of_time(F.col("next_loaded_at"), t0, p.n_weeks), F.lit(p.n_weeks))
-        cols = [c for c in fd.RELEASE_COLUMNS]
-        return (
-            v.select(*cols, a.alias("_a"), b.alias("_b"))
-            .filter(F.col("_a") < F.col("_b"))
-            .select(F.explode(F.sequence(F.col("_a"), F.col("_b") - 1)).alias("week"), *cols)
-        )
+        since = week_index_of_time(F.col("loaded_at"), t0, p.n_weeks)
+        until = F.coalesce(week_index_of_time(F.col("next_loaded_at"), t0, p.n_weeks), F.lit(p.n_weeks))
+        versions = fd.release_versions(self.batches)
+        return versions.select(*fd.RELEASE_COLUMNS, since.alias("since"), until.alias("until")).where("since < until")
 
     @cached_property
     def titles(self) -> DataFrame:
-        """``week`` plus the titles table as that refresh saw it (one row per title id)."""
-        from pyspark.sql import Window
-
+        """Every version of a title that some refresh saw, with its stretch of refreshes."""
         p = self.params
-        c = self.cleaned_titles
-        w = Window.partitionBy("tconst").orderBy("dump_date")
-        d0 = F.lit(p.first_week)
-        v = c.select("*", F.lead("dump_date").over(w).alias("_next"))
-        a = week_index_of_date(F.col("dump_date"), d0, p.n_weeks)
-        b = F.coalesce(week_index_of_date(F.col("_next"), d0, p.n_weeks), F.lit(p.n_weeks))
-        return (
-            v.select(*tt.TITLE_COLUMNS, a.alias("_a"), b.alias("_b"))
-            .filter(F.col("_a") < F.col("_b"))
-            .select(F.explode(F.sequence(F.col("_a"), F.col("_b") - 1)).alias("week"), *tt.TITLE_COLUMNS)
-        )
+        restated = F.lead("dump_date").over(Window.partitionBy("tconst").orderBy("dump_date"))
+        first = F.lit(p.first_week)
+        since = week_index_of_date(F.col("dump_date"), first, p.n_weeks)
+        until = F.coalesce(week_index_of_date(F.col("_next"), first, p.n_weeks), F.lit(p.n_weeks))
+        versions = self.cleaned_titles.withColumn("_next", restated)
+        return versions.select(*tt.TITLE_COLUMNS, since.alias("since"), until.alias("until")).where("since < until")
 
     @cached_property
     def staging(self) -> DataFrame:
-        return stage_movies(self.releases, self.titles, keys=["week"])
+        """The staging rows of all refreshes, each with its stretch."""
+        return over_time.stage_movies(self.releases, self.titles, self.params.n_weeks)
 
     def persist(self) -> None:
-        """Keep the weekly releases and staging for the many writes of one replay."""
+        """Keep the releases and staging for the many writes of one replay."""
         from pyspark import StorageLevel
 
         for df in (self.releases, self.staging):

@@ -3,8 +3,9 @@
 Refresh ``k`` (``k = 0..n_weeks-1``) runs on Sunday ``first_week + 7k`` at
 ``00:30`` on the pulls landed by then and the dumps dated on or before that
 day. :class:`cinelake.plans.model.WeeklyModel` stages every refresh in one
-plan keyed by ``week``; the marts group by ``week`` as well, and each change
-history is the set-based replay of its weekly inputs
+plan whose rows hold for a stretch of refreshes. Marts follow from the changes
+between refreshes (:mod:`cinelake.operators.over_time`), and each change
+history is the set-based replay of the values that changed
 (:func:`cinelake.operators.history.replay`), which equals applying the
 refreshes one after the other.
 """
@@ -16,22 +17,20 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import history as hist
 from cinelake.operators import marts as mt
+from cinelake.operators import over_time
 from cinelake.operators import quality as qc
 from cinelake.plans.analytics import HISTORIES, HistorySpec
 from cinelake.plans.model import DEFAULT, Params, Pipeline, WeeklyModel
 from cinelake.plans.store import run_all, write_and_read, write_table
 from cinelake.session import new_run_dir
 
-WEEK = ["week"]
-
-# The six marts, each built for every refresh at once.
-WEEKLY_MARTS = {
-    "avg_popularity_by_language": mt.avg_popularity_by_language,
-    "avg_vote_count_by_genre": mt.avg_vote_count_by_genre,
-    "most_popular_genres": mt.most_popular_genres,
-    "movies_by_genre": mt.movies_by_genre,
-    "movies_by_release_year": mt.movies_by_release_year,
-    "top_10_most_popular_movies": mt.top_movies,
+# Five of the six marts over all refreshes; the sixth is the top ten.
+MARTS_OVER_TIME = {
+    "avg_popularity_by_language": over_time.avg_popularity_by_language,
+    "avg_vote_count_by_genre": over_time.avg_vote_count_by_genre,
+    "most_popular_genres": over_time.most_popular_genres,
+    "movies_by_genre": over_time.movies_by_genre,
+    "movies_by_release_year": over_time.movies_by_release_year,
 }
 
 
@@ -39,41 +38,38 @@ def _weekly(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> Weekl
     return Pipeline(spark, sf_dir, params).weekly
 
 
-def weekly_input(wm: WeeklyModel, spec: HistorySpec) -> DataFrame:
-    """A history's input for every refresh, with the refresh time as ``run_time``.
+def history_input(wm: WeeklyModel, spec: HistorySpec) -> DataFrame:
+    """Each value of a history's input with the stretch of refreshes that it held for.
 
-    The movie history reads the weekly releases directly: staging keeps every
-    release, so its per-movie latest row is the release row itself.
+    Staging keeps every release, so a movie's latest staging row is its release row.
     """
+    if spec.mart in MARTS_OVER_TIME:
+        return MARTS_OVER_TIME[spec.mart](wm.staging)
+    movies = wm.releases.withColumnRenamed("title", "movie_title")
     if spec.name == "movie":
-        df = wm.releases.select(
-            "week", "movie_id", F.col("title").alias("movie_title"), "release_date",
-            "original_language", "vote_count", "vote_average", "popularity",
-        )
-    else:
-        df = spec.build(wm.staging, keys=WEEK)
-    return df.withColumn("run_time", wm.refresh_time())
+        return movies.select(*mt.MOVIE_COLUMNS, *over_time.STRETCH)
+    top = over_time.top_movies(movies, wm.params.n_weeks).drop("rank")
+    return top.withColumns({"since": F.col("week"), "until": F.col("week") + 1}).drop("week")
 
 
 def weekly_checks(wm: WeeklyModel) -> DataFrame:
     """Per refresh: the four check failure counts and whether all passed."""
-    s = wm.staging
-    top = mt.top_movies(s, keys=WEEK)
-    nn_top = top.groupBy("week").agg(F.sum(F.col("movie_id").isNull().cast("long")).alias("f_top_null"))
-    nn_gen = mt.most_popular_genres(s, keys=WEEK).groupBy("week").agg(
-        F.sum(F.col("genre_name").isNull().cast("long")).alias("f_genre_null"))
-    nn_lang = mt.avg_popularity_by_language(s, keys=WEEK).groupBy("week").agg(
-        F.sum(F.col("original_language").isNull().cast("long")).alias("f_lang_null"))
-    uq = qc.unique(top, "movie_id", keys=WEEK).groupBy("week").agg(F.count(F.lit(1)).alias("f_unique"))
-    out = wm.weeks
-    for part in (nn_top, nn_gen, nn_lang, uq):
-        out = out.join(part, "week", "left")
-    fails = ["f_top_null", "f_genre_null", "f_lang_null", "f_unique"]
-    out = out.fillna(0, subset=fails)
-    passed = F.lit(True)
-    for f in fails:
-        passed = passed & (F.col(f) == 0)
-    return out.withColumn("checks_passed", passed)
+    top = over_time.top_movies(wm.staging, wm.params.n_weeks)
+
+    def count(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("week").agg(F.count(F.lit(1)).alias(name))
+
+    genres, languages = over_time.most_popular_genres(wm.staging), over_time.avg_popularity_by_language(wm.staging)
+    failures = {
+        "f_top_null": top.where("movie_id is null"),
+        "f_genre_null": over_time.at_each_refresh(genres.where("genre_name is null")),
+        "f_lang_null": over_time.at_each_refresh(languages.where("original_language is null")),
+        "f_unique": qc.unique(top, "movie_id", keys=["week"]),
+    }
+    out, passed = wm.weeks, F.lit(True)
+    for name, rows in failures.items():
+        out, passed = out.join(count(rows, name), "week", "left"), passed & (F.col(name) == 0)
+    return out.fillna(0, subset=list(failures)).withColumn("checks_passed", passed)
 
 
 def weekly_check_report(checks: DataFrame) -> DataFrame:
@@ -96,12 +92,19 @@ def weekly_check_report(checks: DataFrame) -> DataFrame:
 
 
 def history_of(wm: WeeklyModel, spec: HistorySpec, gate: DataFrame | None = None) -> DataFrame:
-    """The history after every weekly refresh; with ``gate``, only passed weeks apply."""
-    runs = weekly_input(wm, spec)
-    if gate is not None:
-        runs = runs.join(gate.filter("checks_passed").select("week"), "week", "left_semi")
-    data_cols = [c for c in runs.columns if c not in ("week", "run_time", "rank")]
-    return hist.replay(runs, spec.key, list(spec.check_cols), data_cols, run_col="run_time")
+    """The history after every weekly refresh; with ``gate``, only passed weeks apply.
+
+    A value enters the history at the first refresh that applies in its stretch.
+    """
+    values = history_input(wm, spec)
+    data_cols = [c for c in values.columns if c not in over_time.STRETCH]
+    if gate is None:
+        runs = values.withColumn("week", F.col("since"))
+    else:
+        onward = Window.orderBy("week").rowsBetween(Window.currentRow, Window.unboundedFollowing)  # one row per refresh
+        applied = gate.select(F.col("week").alias("since"), F.min(F.when(F.col("checks_passed"), F.col("week"))).over(onward).alias("week"))
+        runs = values.join(applied, "since").where("week < until")
+    return hist.replay(runs.select(*data_cols, wm.refresh_time().alias("run_time")), spec.key, list(spec.check_cols), data_cols, run_col="run_time")
 
 
 def _spec(name: str) -> HistorySpec:
@@ -161,34 +164,32 @@ def history_as_of(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) ->
 def weekly_language_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-language popularity mart as each weekly refresh built it."""
     wm = _weekly(spark, sf_dir)
-    m = mt.avg_popularity_by_language(wm.staging, keys=WEEK)
+    m = over_time.at_each_refresh(over_time.avg_popularity_by_language(wm.staging))
     return m.select(wm.refresh_day().alias("week"), "original_language", "avg_popularity", "movie_count")
 
 
 def weekly_genre_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-genre count and popularity mart as each weekly refresh built it."""
     wm = _weekly(spark, sf_dir)
-    m = mt.most_popular_genres(wm.staging, keys=WEEK)
+    m = over_time.at_each_refresh(over_time.most_popular_genres(wm.staging))
     return m.select(wm.refresh_day().alias("week"), "genre_name", "movie_count", "avg_popularity")
 
 
 def weekly_top_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The top-ten staging rows of each weekly refresh (a movie may fill several ranks)."""
     wm = _weekly(spark, sf_dir)
-    t = mt.top_movies(wm.staging, keys=WEEK, cols=["movie_id", "movie_title", "popularity"])
+    t = over_time.top_movies(wm.staging, wm.params.n_weeks, cols=["movie_id", "movie_title", "popularity"])
     return t.select(wm.refresh_day().alias("week"), "rank", "movie_id", "movie_title", "popularity")
 
 
 def weekly_release_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per weekly refresh: releases, newly seen releases, staging rows and unmatched releases."""
     wm = _weekly(spark, sf_dir)
-    rel = wm.releases.groupBy("week").agg(F.count(F.lit(1)).alias("releases"))
-    first = wm.releases.groupBy("movie_id").agg(F.min("week").alias("week"))
+    rel = over_time.at_each_refresh(over_time.totals(wm.releases, []).withColumnRenamed("rows", "releases"))
+    first = wm.releases.groupBy("movie_id").agg(F.min("since").alias("week"))
     new = first.groupBy("week").agg(F.count(F.lit(1)).alias("new_releases"))
-    stg = wm.staging.groupBy("week").agg(
-        F.count(F.lit(1)).alias("staging_rows"),
-        F.sum(F.col("primary_title").isNull().cast("long")).alias("unmatched"),
-    )
+    staged = over_time.totals(wm.staging, [], unmatched=F.col("primary_title").isNull().cast("long"))
+    stg = over_time.at_each_refresh(staged.withColumnRenamed("rows", "staging_rows"))
     out = wm.weeks.join(rel, "week", "left").join(new, "week", "left").join(stg, "week", "left")
     cols = ["releases", "new_releases", "staging_rows", "unmatched"]
     return out.select(F.col("week_day").alias("week"),
@@ -198,8 +199,8 @@ def weekly_release_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
 def weekly_unmatched_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per weekly refresh, the release titles without an exact title match, most frequent first."""
     wm = _weekly(spark, sf_dir)
-    unmatched = wm.staging.where("primary_title is null")
-    counts = unmatched.groupBy("week", F.col("movie_title").alias("title")).agg(F.count(F.lit(1)).alias("releases"))
+    unmatched = over_time.totals(wm.staging.where("primary_title is null"), ["movie_title"])
+    counts = over_time.at_each_refresh(unmatched.withColumnsRenamed({"movie_title": "title", "rows": "releases"}))
     # Ranks depend on the counts alone, and few different counts occur in a week.
     sizes = counts.groupBy("week", "releases").agg(F.count(F.lit(1)).alias("titles"))
     larger = Window.partitionBy("week").orderBy(F.desc("releases")).rowsBetween(Window.unboundedPreceding, -1)
@@ -227,13 +228,13 @@ def run_weekly_replay(spark: SparkSession, wm: WeeklyModel, out_dir: str) -> Dat
 def _replay(spark: SparkSession, wm: WeeklyModel, out_dir: str) -> DataFrame:
     checks = write_and_read(spark, weekly_checks(wm), f"{out_dir}/weekly_checks")
     write_table(weekly_check_report(checks), f"{out_dir}/check_reports")
-    def write_mart(name, build):
-        build(wm.staging, keys=WEEK).write.mode("errorifexists").partitionBy("week").parquet(
-            f"{out_dir}/marts/{name}"
-        )
+    weekly_marts = {name: over_time.at_each_refresh(build(wm.staging)) for name, build in MARTS_OVER_TIME.items()}
+    weekly_marts["top_10_most_popular_movies"] = over_time.top_movies(wm.staging, wm.params.n_weeks)
+
+    def write_mart(name):
+        weekly_marts[name].write.mode("errorifexists").partitionBy("week").parquet(f"{out_dir}/marts/{name}")
 
-    run_all({name: (lambda name=name, build=build: write_mart(name, build))
-             for name, build in WEEKLY_MARTS.items()})
+    run_all({name: (lambda name=name: write_mart(name)) for name in weekly_marts})
     histories = run_all({
         spec.name: (lambda spec=spec: write_and_read(
             spark, history_of(wm, spec, gate=checks), f"{out_dir}/histories/{spec.name}"))
@@ -272,7 +273,7 @@ def weekly_refresh_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 def weekly_language_year_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language-by-release-year mart as each weekly refresh built it (seasonal release mix)."""
     wm = _weekly(spark, sf_dir)
-    m = mt.language_year_popularity(wm.staging, keys=WEEK)
+    m = over_time.at_each_refresh(over_time.language_year_popularity(wm.staging))
     return m.select(wm.refresh_day().alias("week"), "original_language", "release_year", "total_movies",
                     "avg_popularity")
 
@@ -281,13 +282,9 @@ def weekly_genre_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per weekly refresh: releases whose title matches two or more titles, and the extra
     staging rows they add (matches beyond the first), to watch the join fan-out grow."""
     wm = _weekly(spark, sf_dir)
-    per = (
-        wm.staging.filter(F.col("primary_title").isNotNull())
-        .groupBy("week", "movie_id").agg(F.count(F.lit(1)).alias("matches"))
-        .filter(F.col("matches") >= 2)
-        .groupBy("week").agg(F.count(F.lit(1)).alias("fanout_releases"),
-                             F.sum(F.col("matches") - 1).alias("extra_rows"))
-    )
+    matches = over_time.totals(wm.staging.where("primary_title is not null"), ["movie_id"]).where("rows >= 2")
+    found = over_time.totals(matches.withColumn("extra", F.col("rows") - 1), [], extra_rows=F.col("extra"))
+    per = over_time.at_each_refresh(found.withColumnRenamed("rows", "fanout_releases"))
     return wm.weeks.join(per, "week", "left").select(
         F.col("week_day").alias("week"),
         F.coalesce("fanout_releases", F.lit(0)).cast("long").alias("fanout_releases"),

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from cinelake.operators import titles as tt
+from cinelake.operators.over_time import at_each_refresh
 from cinelake.plans import incremental
 from cinelake.plans.analytics import HISTORIES
 from cinelake.plans.model import FeedModel, Landed, Params, TitleModel, WeeklyModel
@@ -25,7 +26,7 @@ def replayed(spark, data_dir, tmp_path_factory):
 def test_every_run_equals_a_full_load(replayed):
     store, landed, report, weekly = replayed
     assert len(report) == 2 * WEEKS
-    for target, key, table in (("releases", "movie_id", weekly.releases), ("titles", "tconst", weekly.titles)):
+    for target, key, table in (("releases", "movie_id", at_each_refresh(weekly.releases)), ("titles", "tconst", at_each_refresh(weekly.titles))):
         weeks = {w: {} for w in range(WEEKS)}
         for row in table.collect():
             weeks[row.week][row[key]] = tuple(row)[1:]
