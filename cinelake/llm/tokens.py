@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 BLOCK = 256
 # Tokens after which a segment is closed at the next document's end.
 SEGMENT_TOKENS = 1 << 20
-# Word pieces whose ids a worker remembers before it forgets those not in use.
+# Word pieces whose ids a worker remembers before it forgets the later half.
 REMEMBERED = 600_000
 # New pieces tokenized as one text; longer texts take the tokenizer more time per piece.
 TOGETHER = 50
@@ -39,6 +39,28 @@ TOGETHER = 50
 _PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
 
+class _Known(dict):
+    """Ids of word pieces; one that is looked up for the first time gets an empty place to be filled later."""
+
+    def __init__(self) -> None:
+        self.new: dict[str, bytearray] = {}
+
+    def __missing__(self, piece: str) -> bytearray:
+        self[piece] = self.new[piece] = bytearray()
+        return self[piece]
+
+    def fill(self, pieces: list[str], ids: list[bytes]) -> None:
+        """Put ids into the places handed out, and keep them for later look-ups."""
+        for piece, found in zip(pieces, ids, strict=True):
+            self.new[piece][:] = found
+            self[piece] = found
+
+    def forget(self, keep: int) -> None:
+        """Drop all but the pieces seen first, among which are the most frequent ones."""
+        for piece in list(itertools.islice(self, keep, None)):
+            del self[piece]
+
+
 class PieceEncoder:
     """Encode texts by looking up pieces that were tokenized before.
 
@@ -59,13 +81,13 @@ class PieceEncoder:
         self.byte_length = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, at in vocabulary.items():
             self.byte_length[at] = len(token)
-        self.known: dict[str, bytes] = {}
+        self.known = _Known()
 
     def _learn(self, pieces: list[str]) -> None:
         """Tokenize many pieces as one text and cut the ids where the pieces end."""
         alone = [p for p in pieces if p[0] not in " \n" or p[-1].isspace()]
-        for piece, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+        found = self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        self.known.fill(alone, [np.array(f.ids, dtype="<u4").tobytes() for f in found])
         rest = [p for p in pieces if p[0] in " \n" and not p[-1].isspace()]
         if not rest:
             return
@@ -75,7 +97,7 @@ class PieceEncoder:
         ends = np.cumsum(np.fromiter(map(len, map(str.encode, rest)), np.int64, len(rest)))
         cuts = (4 * (np.searchsorted(np.cumsum(self.byte_length[ids]), ends) + 1)).tolist()
         raw = ids.tobytes()
-        self.known.update(zip(rest, [raw[start:end] for start, end in zip([0, *cuts], cuts, strict=False)], strict=True))
+        self.known.fill(rest, [raw[start:end] for start, end in zip([0, *cuts], cuts, strict=False)])
 
     def encode(self, texts: list[str], plain_markers: bool = False) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers.
@@ -83,12 +105,12 @@ class PieceEncoder:
         A special token's string in a text becomes that token, as the tokenizer
         does by default, or ordinary text with ``plain_markers``.
         """
-        cut = [_PIECES.findall(text) for text in texts]
-        used = set().union(*cut)
         if len(self.known) > REMEMBERED:
-            self.known = {piece: self.known[piece] for piece in used & self.known.keys()}
-        self._learn([piece for piece in used if piece not in self.known])
-        found = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+            self.known.forget(REMEMBERED // 2)
+        places = [list(map(self.known.__getitem__, _PIECES.findall(text))) for text in texts]
+        self._learn(list(self.known.new))
+        self.known.new = {}
+        found = [b"".join(ids) for ids in places]
         if not plain_markers:
             for at, text in enumerate(texts):
                 if any(marker in text for marker in self.markers):
