@@ -54,6 +54,9 @@ WANTED_WORDS = (
 # Every word stands in every frame, so that only the words tell the two kinds apart.
 FRAMES = ("https://{}.com/", "http://www.{}-online.net/", "https://best-{}.org/", "http://shop.my{}.info/", "https://{}24.co.uk/", "http://www.the-{}-site.com/")
 
+# Columns that ``filter_urls`` adds.
+ADDED = ("host", "path", "rule", "block_score", "verdict")
+
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The default training table: ``url``, ``label`` (1: unwanted) and the ``word`` it was made from."""
@@ -116,9 +119,13 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], model: Pipel
     A rule is a verdict and a host followed by a path prefix, such as
     ``("block", "example.org/es/")``. It fits the host and its subdomains. The
     longest fitting rule wins (ties: the one given first); without one the
-    classifier decides. A null url has an empty host and path.
+    classifier decides. A null url has an empty host and path. Columns of
+    ``pages`` that are named like an added one are replaced.
     """
-    scored = model.transform(with_ngrams(with_host_and_path(pages)))
+    # The model adds columns of its own, so the page's are set aside.
+    own = [c for c in pages.columns if c not in ADDED]
+    aside = pages.select("url", F.struct(*(pages[f"`{c}`"] for c in own)).alias("_page"))
+    scored = model.transform(with_ngrams(with_host_and_path(aside)))
     fits = []
     for verdict, rule in sorted(rules, key=lambda r: -len(r[1])):
         host, slash, path = rule.partition("/")
@@ -130,5 +137,5 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], model: Pipel
     score = vector_to_array("probability")[1]
     learned = F.when(score > BLOCK_ABOVE, "block").otherwise("allow")
     return scored.select(
-        *pages.columns, "host", "path", rule.alias("rule"), score.alias("block_score"), F.coalesce(verdict, learned).alias("verdict")
+        *(F.col("_page")[c].alias(c) for c in own), "host", "path", rule.alias("rule"), score.alias("block_score"), F.coalesce(verdict, learned).alias("verdict")
     )

@@ -247,6 +247,18 @@ def test_url_rules_win_over_the_classifier(spark):
     assert (found[3].verdict, found[4].verdict) == ("block", "allow")
 
 
+def test_url_filter_keeps_clashing_columns(spark):
+    from cinelake.llm import urls
+
+    rows = [("http://casino.example/", 1, "mine", "old"), ("http://library.example/", 2, None, "old")]
+    pages = spark.createDataFrame(rows, "url string, features int, probability string, host string")
+    model = urls.train_url_model(urls.labelled_urls(spark))
+    bad, good = urls.filter_urls(pages, [], model).orderBy("features").collect()
+    assert (bad.features, bad.probability, bad.host) == (1, "mine", "casino.example")
+    assert good.probability is None and bad.block_score > good.block_score
+    assert urls.filter_urls(pages.limit(0), [], model).isEmpty()
+
+
 def test_unwanted_words_are_known_in_new_names(spark):
     from cinelake.llm import urls
 
