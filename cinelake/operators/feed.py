@@ -154,20 +154,22 @@ def pull_status(pages: DataFrame, flagged: DataFrame) -> DataFrame:
     return s.withColumn("valid", valid).withColumn("loaded_at", F.col("last_fetch"))
 
 
+def broken_rules() -> Column:
+    """Why a pull cannot load, as ``(reason, bad_records)`` per broken rule; empty for a valid pull."""
+    found = {
+        "failed_page": (F.col("failed_pages") > 0, F.lit(0)),
+        "missing_page": (~F.col("pages_exact"), F.lit(0)),
+        **{rule: (F.col(rule) > 0, F.col(rule)) for rule in ("malformed_date", "null_id", "null_title")},
+    }
+    return F.array_compact(F.array(*(
+        F.when(broken, F.struct(F.lit(reason).alias("reason"), n.cast("long").alias("bad_records")))
+        for reason, (broken, n) in found.items()
+    )))
+
+
 def rejection_reasons(status: DataFrame) -> DataFrame:
     """One row per invalid pull and reason, with the number of bad records."""
-    reasons = F.array(
-        F.when(F.col("failed_pages") > 0, F.struct(F.lit("failed_page").alias("reason"), F.lit(0).cast("long").alias("bad_records"))),
-        F.when(~F.col("pages_exact"), F.struct(F.lit("missing_page").alias("reason"), F.lit(0).cast("long").alias("bad_records"))),
-        F.when(F.col("malformed_date") > 0, F.struct(F.lit("malformed_date").alias("reason"), F.col("malformed_date").alias("bad_records"))),
-        F.when(F.col("null_id") > 0, F.struct(F.lit("null_id").alias("reason"), F.col("null_id").alias("bad_records"))),
-        F.when(F.col("null_title") > 0, F.struct(F.lit("null_title").alias("reason"), F.col("null_title").alias("bad_records"))),
-    )
-    return (
-        status.filter(~F.col("valid"))
-        .select("pull_id", F.explode(F.filter(reasons, lambda x: x.isNotNull())).alias("r"))
-        .select("pull_id", "r.reason", "r.bad_records")
-    )
+    return status.filter(~F.col("valid")).select("pull_id", F.inline(broken_rules()))
 
 
 def decode_genre_lists(lists: DataFrame, codes: DataFrame) -> DataFrame:

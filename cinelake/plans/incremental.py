@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from cinelake.plans.analytics import run_refresh
 from cinelake.plans.model import DEFAULT, FeedModel, Landed, Params
 from cinelake.plans.store import load_or_empty, run_all, write_table
 from cinelake.session import new_run_dir
+from cinelake.sources.feed import with_used_fields
 
 # What decides which of two rows for a movie or title is the later one.
 RELEASE_ORDER = ["loaded_at", "pull_id", "page", "pos"]
@@ -111,15 +113,19 @@ class StoredWarehouse:
             return {"new_batches": 0, "rejected": 0}
         # The span lets the reader skip the stored pages of processed pulls.
         near = landed.feed_pages.where(F.col("fetched_at").between(*(F.lit(span[c]).cast("timestamp_ntz") for c in ("first", "last"))))
-        feed = FeedModel(near.join(new.select("pull_id"), "pull_id", "left_semi"), landed.genre_codes, self.params)
-        reasons = fd.rejection_reasons(feed.status).groupBy("pull_id").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
-        decided = feed.status.join(reasons, "pull_id", "left").select("pull_id", "loaded_at", "valid", F.coalesce("reasons", F.array()).alias("reasons"))
-        counts = Observation()
-        write_table(decided.observe(counts, F.count_if(~F.col("valid")).alias("rejected")), f"{folder}/pulls")
-        valid = self.spark.read.schema(PULLS).parquet(f"{folder}/pulls")
-        batch = fd.loadable_records(feed.cleaned, valid)
-        merged, changes = merge_later(self.releases, batch, "movie_id", RELEASE_ORDER)
-        write_table(merged, f"{folder}/releases")
+        # Both writes read these pages, so they are read and cut down to the used fields once.
+        pages = with_used_fields(near.join(new.select("pull_id"), "pull_id", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            feed = FeedModel(pages, landed.genre_codes, self.params)
+            decided = feed.status.select("pull_id", "loaded_at", "valid", F.array_sort(fd.broken_rules()["reason"]).alias("reasons"))
+            counts = Observation()
+            write_table(decided.observe(counts, F.count_if(~F.col("valid")).alias("rejected")), f"{folder}/pulls")
+            valid = self.spark.read.schema(PULLS).parquet(f"{folder}/pulls")
+            batch = fd.loadable_records(feed.cleaned, valid)
+            merged, changes = merge_later(self.releases, batch, "movie_id", RELEASE_ORDER)
+            write_table(merged, f"{folder}/releases")
+        finally:
+            pages.unpersist()
         return {"new_batches": span["n"], **counts.get, **changes.get}
 
     def _load_dumps(self, landed: Landed, dates: list[date], folder: str) -> dict:
