@@ -11,6 +11,10 @@ nothing.
 
 Both sides are first reduced to one row per normalised text, so a hot text such
 as ``Pilot`` is a single row on either side of the variant join.
+
+The joins of variants are sort-merge joins. A text has a variant for each of its
+characters, which Spark's size estimates leave out, so it would take the
+variants of a large table for a small one and broadcast them.
 """
 
 from __future__ import annotations
@@ -60,12 +64,12 @@ def fuzzy_match(releases: DataFrame, titles: DataFrame, keys: list[str] | None =
     t_var = texts.select("norm", F.explode(deletion_variants(F.col("norm"))).alias("variant"))
     r_var = asked.select("r_norm", F.explode(deletion_variants(F.col("r_norm"))).alias("variant"))
     scored = (
-        r_var.join(t_var, "variant")
+        r_var.join(t_var.hint("merge"), "variant")
         .select("r_norm", "norm")
         .distinct()
         .withColumn("distance", F.levenshtein("r_norm", "norm", MAX_DISTANCE))
         .filter(F.col("distance").between(0, MAX_DISTANCE))
-        .join(texts, "norm")
+        .join(texts.hint("merge"), "norm")
     )
     best = scored.groupBy(F.col("r_norm").alias("norm")).agg(
         F.min(F.struct("distance", (-F.col("titles")).alias("_neg"), "norm", "sample_title")).alias("b"),

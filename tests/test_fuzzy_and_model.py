@@ -55,6 +55,14 @@ def test_fuzzy_match_equals_all_pairs(spark):
     assert pilot.matched_title == "Pilot" and pilot.matched_titles == 2
 
 
+def test_fuzzy_match_broadcasts_no_texts(spark):
+    titles = spark.createDataFrame([(t,) for t in TITLES], "primaryTitle string")
+    releases = spark.createDataFrame(RELEASES, "movie_id long, title string")
+    found = fuzzy_match(releases.coalesce(1), titles.coalesce(1))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin [variant" in line]
+
+
 @pytest.fixture(scope="module")
 def learned(spark, data_dir):
     return learned_popularity_imputation(spark, f"{data_dir}/sf0.001")
