@@ -12,7 +12,7 @@ nothing.
 Both sides are first reduced to one row per normalised text, so a hot text such
 as ``Pilot`` is a single row on either side of the variant join.
 
-The joins of variants are sort-merge joins. A text has a variant for each of its
+All joins are sort-merge joins. A text has a variant for each of its
 characters, which Spark's size estimates leave out, so it would take the
 variants of a large table for a small one and broadcast them.
 """
@@ -75,7 +75,7 @@ def fuzzy_match(releases: DataFrame, titles: DataFrame, keys: list[str] | None =
         F.min(F.struct("distance", (-F.col("titles")).alias("_neg"), "norm", "sample_title")).alias("b"),
         F.count(F.lit(1)).alias("candidate_texts"),
     )
-    out = rel.join(best, "norm", "left").join(exact_texts, "title", "left")
+    out = rel.join(best.hint("merge"), "norm", "left").join(exact_texts.hint("merge"), "title", "left")
     kind = (
         F.when(F.col("_exact"), F.lit("exact"))
         .when(F.col("b.distance") == 0, F.lit("normalized"))

@@ -59,8 +59,7 @@ def test_fuzzy_match_broadcasts_no_texts(spark):
     titles = spark.createDataFrame([(t,) for t in TITLES], "primaryTitle string")
     releases = spark.createDataFrame(RELEASES, "movie_id long, title string")
     found = fuzzy_match(releases.coalesce(1), titles.coalesce(1))
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert not [line for line in plan.splitlines() if "BroadcastHashJoin [variant" in line]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(scope="module")
