@@ -3,7 +3,8 @@
 Means are exact decimal sums divided by row counts (see
 :func:`cinelake.functions.stats.exact_mean`), so they do not depend on
 partitioning. ``keys`` lets every mart be built for many refreshes at once
-(for example per week), grouping by those columns as well.
+(for example per week), grouping by those columns as well. A staging row with
+``copies`` counts as that many rows.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.stats import exact_mean
-from cinelake.operators.staging import explode_genres
+from cinelake.operators.staging import copies_of, explode_genres
 
 TOP_K = 10
 
@@ -21,8 +22,8 @@ def avg_popularity_by_language(staging: DataFrame, keys: list[str] | None = None
     """Mean popularity and row count per original language (exact text)."""
     keys = keys or []
     return staging.groupBy(*keys, "original_language").agg(
-        exact_mean(F.col("popularity")).alias("avg_popularity"),
-        F.count(F.lit(1)).alias("movie_count"),
+        exact_mean(F.col("popularity"), copies_of(staging)).alias("avg_popularity"),
+        F.sum(copies_of(staging)).alias("movie_count"),
     )
 
 
@@ -35,7 +36,7 @@ def avg_vote_count_by_genre(staging: DataFrame, keys: list[str] | None = None) -
     """Mean vote count per exploded genre."""
     keys = keys or []
     return explode_genres(staging, keys).groupBy(*keys, "genre").agg(
-        exact_mean(F.col("vote_count")).alias("avg_vote_count")
+        exact_mean(F.col("vote_count"), copies_of(staging)).alias("avg_vote_count")
     )
 
 
@@ -46,8 +47,8 @@ def most_popular_genres(staging: DataFrame, keys: list[str] | None = None) -> Da
         explode_genres(staging, keys)
         .groupBy(*keys, F.col("genre").alias("genre_name"))
         .agg(
-            F.count(F.lit(1)).alias("movie_count"),
-            exact_mean(F.col("popularity")).alias("avg_popularity"),
+            F.sum(copies_of(staging)).alias("movie_count"),
+            exact_mean(F.col("popularity"), copies_of(staging)).alias("avg_popularity"),
         )
     )
 
@@ -61,7 +62,7 @@ def movies_by_genre(staging: DataFrame, keys: list[str] | None = None) -> DataFr
     """Count of exploded rows with a movie id, per genre (not a distinct count)."""
     keys = keys or []
     return explode_genres(staging, keys).groupBy(*keys, "genre").agg(
-        F.count("movie_id").alias("movie_count")
+        F.sum(F.when(F.col("movie_id").isNotNull(), copies_of(staging)).otherwise(0)).alias("movie_count")
     )
 
 
@@ -69,8 +70,8 @@ def movies_by_release_year(staging: DataFrame, keys: list[str] | None = None) ->
     """Row count and mean popularity per calendar year of release."""
     keys = keys or []
     return staging.groupBy(*keys, F.year("release_date").alias("release_year")).agg(
-        F.count(F.lit(1)).alias("total_movies"),
-        exact_mean(F.col("popularity")).alias("avg_popularity"),
+        F.sum(copies_of(staging)).alias("total_movies"),
+        exact_mean(F.col("popularity"), copies_of(staging)).alias("avg_popularity"),
     )
 
 
@@ -84,8 +85,8 @@ def genre_language_popularity(staging: DataFrame, keys: list[str] | None = None)
     keys = keys or []
     ex = explode_genres(staging, keys, extra=["original_language"])
     return ex.groupBy(*keys, "genre", "original_language").agg(
-        F.count(F.lit(1)).alias("rows"),
-        exact_mean(F.col("popularity")).alias("avg_popularity"),
+        F.sum(copies_of(staging)).alias("rows"),
+        exact_mean(F.col("popularity"), copies_of(staging)).alias("avg_popularity"),
     )
 
 
@@ -93,8 +94,8 @@ def language_year_popularity(staging: DataFrame, keys: list[str] | None = None)
     """Row count and mean popularity per (original language, release year)."""
     keys = keys or []
     return staging.groupBy(*keys, "original_language", F.year("release_date").alias("release_year")).agg(
-        F.count(F.lit(1)).alias("total_movies"),
-        exact_mean(F.col("popularity")).alias("avg_popularity"),
+        F.sum(copies_of(staging)).alias("total_movies"),
+        exact_mean(F.col("popularity"), copies_of(staging)).alias("avg_popularity"),
     )
 
 
@@ -124,6 +125,11 @@ def latest_per_movie(staging: DataFrame, keys: list[str] | None = None) -> DataF
 
 
 def _ranked(df: DataFrame, k: int, keys: list[str], cols: list[str]) -> DataFrame:
+    if "copies" in df.columns:
+        # Every row stands for at least one, so the best k rows come from the best k of these.
+        best = _ranked(df.withColumnRenamed("copies", "_copies"), k, keys, [*cols, "_copies"])
+        each = F.explode(F.array_repeat(F.lit(1), F.least("_copies", F.lit(k)).cast("int"))).alias("_one")
+        df = best.select(*keys, *cols, each)
     order = [F.desc_nulls_first("popularity"), F.asc("movie_id")]
     if not keys:
         top = df.orderBy(*order).limit(k)

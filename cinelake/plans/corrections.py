@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.imputation import METRIC_RANGES
 from cinelake.operators import feed as fd
 from cinelake.operators.merge import last_per_key
-from cinelake.operators.staging import stage_movies
+from cinelake.operators.staging import stage_movies, titles_per_text
 from cinelake.plans.analytics import write_marts
 from cinelake.plans.model import Pipeline
 from cinelake.plans.store import write_and_read, write_table
@@ -60,11 +60,11 @@ def withdraw_pulls(
     corrected = write_and_read(spark, last_per_key(batches, ["movie_id"], ["loaded_at", "pull_id"]), f"{folder}/releases")
     mark = batches.groupBy("loaded_at", "pull_id").agg(F.max("max_release_date").alias("mark"))
     write_table(mark.agg(F.max_by("mark", F.struct("loaded_at", "pull_id")).alias("last_processed_date")), f"{folder}/last_processed_date")
-    write_marts(spark, stage_movies(corrected.select(*fd.RELEASE_COLUMNS), p.titles), folder)
+    write_marts(spark, stage_movies(corrected.select(*fd.RELEASE_COLUMNS), titles_per_text(p.titles)), folder)
 
     before = last_per_key(p.release_batches, ["movie_id"], ["loaded_at", "pull_id"])
     old = before.select("movie_id", F.col("pull_id").alias("withdrawn_pull"), F.struct(*VALUES).alias("old"))
     new = corrected.select("movie_id", F.col("pull_id").alias("restored_pull"), F.struct(*VALUES).alias("new"))
-    return old.join(new, "movie_id", "left").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+    return old.join(new.hint("merge"), "movie_id", "left").where(~F.col("old").eqNullSafe(F.col("new"))).select(
         "movie_id", F.when(F.col("new").isNull(), "removed").otherwise("restored").alias("change"), "withdrawn_pull", "restored_pull", "new.*"
     )

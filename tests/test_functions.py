@@ -1,10 +1,11 @@
 import hashlib
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import parse_release_date, release_date_status
 from cinelake.functions.imputation import bounded_int
-from cinelake.functions.stats import exact_mean
+from cinelake.functions.stats import exact_mean, exact_times
 from cinelake.functions.text import whole_number
 
 
@@ -69,3 +70,9 @@ def test_stream_contributions_keep_all_decimals(spark):
     fanout = spark.createDataFrame([("A", 3)], "title string, fanout long")
     got = {float(r.pop_sum) for r in staging_contribution(releases, fanout, -1).collect()}
     assert got == {-4.851851835, -0.000000001}
+
+
+def test_exact_times_keeps_all_decimals_and_large_values(spark):
+    df = spark.createDataFrame([(0.123456789012,), (2e15,), (None,), (float("nan"),)], "x double")
+    found = [r[0] for r in df.select(exact_times(F.col("x"), F.lit(3).cast("long"))).collect()]
+    assert found == [Decimal("0.370370367036"), Decimal(6 * 10**15), None, None]
