@@ -40,7 +40,7 @@ def keep_measured_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The releases table in which filled-in numbers never replace measured ones, and the six marts from it."""
     p, folder = Pipeline(spark, sf_dir), new_run_dir(spark, "measured")
     releases = write_and_read(spark, last_measured(p.feed.loadable), f"{folder}/releases")
-    write_marts(spark, stage_movies(releases, p.titles), folder)
+    write_marts(spark, stage_movies(releases, titles_per_text(p.titles)), folder)
     return releases
 
 
