@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.stats import EXACT_SUM_TYPE
+from cinelake.functions.stats import exact_times
 from cinelake.operators import marts as mt
-from cinelake.operators.staging import RELEASE_SIDE, explode_genres
+from cinelake.operators.staging import RELEASE_SIDE, copies_of, explode_genres
 
 STRETCH = ["since", "until"]
 
@@ -45,34 +45,37 @@ def stage_movies(releases: DataFrame, titles: DataFrame, refreshes: int) -> Data
     """The staging join of every refresh: a row for each stretch in which a release and a title meet.
 
     A release has a row without a title for each stretch in which no title has its text.
+    Titles may be counted per text and stretch, as for :func:`cinelake.operators.staging.stage_movies`.
     """
+    side = ["copies", "genre_counts"] if "copies" in titles.columns else ["genres"]
     r = releases.withColumnRenamed("title", "movie_title")
     t = titles.select(
-        F.col("primaryTitle").alias("primary_title"), "genres", F.col("since").alias("_since"), F.col("until").alias("_until")
+        F.col("primaryTitle").alias("primary_title"), *side, F.col("since").alias("_since"), F.col("until").alias("_until")
     )
     meet = (F.col("movie_title") == F.col("primary_title")) & (F.col("since") < F.col("_until")) & (F.col("_since") < F.col("until"))
     both = [F.greatest("since", "_since").alias("since"), F.least("until", "_until").alias("until")]
-    matched = r.join(t, meet).select("primary_title", "genres", *RELEASE_SIDE, *both)
+    # Compressed files can make a large table look small enough to broadcast.
+    matched = r.join(t.hint("merge"), meet).select("primary_title", *side, *RELEASE_SIDE, *both)
     # Per text at most one entry for each pair of refreshes, however many titles share it.
     free = t.groupBy(F.col("primary_title").alias("_text")).agg(
         _uncovered(F.collect_set(F.struct(F.col("_since").alias("since"), F.col("_until").alias("until"))), refreshes).alias("_free")
     )
     always = F.array(F.struct(F.lit(0).alias("since"), F.lit(refreshes).alias("until")))
-    alone = r.join(free, F.col("movie_title") == F.col("_text"), "left").select(
+    alone = r.join(free.hint("merge"), F.col("movie_title") == F.col("_text"), "left").select(
         *RELEASE_SIDE, *STRETCH, F.inline(F.coalesce("_free", always)).alias("_since", "_until")
     )
-    nothing = F.lit(None).cast("string")
-    unmatched = alone.select(nothing.alias("primary_title"), nothing.alias("genres"), *RELEASE_SIDE, *both).where("since < until")
+    nothing = [F.lit(1 if c == "copies" else None).cast(t.schema[c].dataType).alias(c) for c in ("primary_title", *side)]
+    unmatched = alone.select(*nothing, *RELEASE_SIDE, *both).where("since < until")
     return matched.unionByName(unmatched)
 
 
 def totals(rows: DataFrame, keys: list[str], **measures: Column) -> DataFrame:
-    """``keys``, the number of ``rows`` and the sum of each measure, for every stretch between two changes of a key.
+    """``keys``, the number of ``rows`` (with their ``copies``) and the sum of each measure, for every stretch between two changes of a key.
 
     Measures are whole numbers or decimals, so that taking a row off restores
     the earlier sum exactly; null adds nothing. Stretches without rows are left out.
     """
-    measures = {"rows": F.lit(1).cast("long"), **measures}
+    measures = {"rows": copies_of(rows), **measures}
     added = {name: F.coalesce(value, F.lit(0).cast("long")) for name, value in measures.items()}
     plus = F.struct(F.col("since").alias("_at"), *[v.alias(n) for n, v in added.items()])
     minus = F.struct(F.col("until").alias("_at"), *[(-v).alias(n) for n, v in added.items()])
@@ -86,8 +89,8 @@ def totals(rows: DataFrame, keys: list[str], **measures: Column) -> DataFrame:
 
 def _means(rows: DataFrame, keys: list[str], metric: str) -> DataFrame:
     """:func:`totals` with the exact ``mean`` of a metric's non-null values."""
-    value = F.col(metric)
-    found = totals(rows, keys, _sum=value.cast(EXACT_SUM_TYPE), _known=value.isNotNull().cast("long"))
+    value, copies = F.col(metric), copies_of(rows)
+    found = totals(rows, keys, _sum=exact_times(value, copies), _known=F.when(value.isNotNull(), copies))
     return found.withColumn("mean", F.col("_sum").cast("double") / F.nullif("_known", F.lit(0)))
 
 
@@ -113,7 +116,7 @@ def most_popular_genres(staging: DataFrame) -> DataFrame:
 
 def movies_by_genre(staging: DataFrame) -> DataFrame:
     """Count of rows with a movie id per genre."""
-    found = totals(explode_genres(staging, STRETCH), ["genre"], movie_count=F.col("movie_id").isNotNull().cast("long"))
+    found = totals(explode_genres(staging, STRETCH), ["genre"], movie_count=F.when(F.col("movie_id").isNotNull(), copies_of(staging)))
     return found.select("genre", "movie_count", *STRETCH)
 
 

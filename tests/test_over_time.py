@@ -59,6 +59,32 @@ def test_staging_and_marts(tables):
         _same(over_time.top_movies(staged, refreshes, k), mt.top_movies(copies, k, WEEK))
 
 
+def test_titles_counted_per_text_give_the_same_marts(tables):
+    refreshes, releases, titles = tables
+    full = over_time.stage_movies(releases, titles, refreshes).cache()
+    counted = over_time.stage_movies(releases, st.titles_per_text(titles, over_time.STRETCH), refreshes).cache()
+    once = releases.where("since = 0"), titles.where("since = 0")
+    staged, per_release = st.stage_movies(*once).cache(), st.stage_movies(once[0], st.titles_per_text(once[1])).cache()
+    assert per_release.count() == once[0].count()
+    for name in MARTS:
+        _same(over_time.at_each_refresh(getattr(over_time, name)(counted)), over_time.at_each_refresh(getattr(over_time, name)(full)))
+        _same(getattr(mt, name)(per_release), getattr(mt, name)(staged))
+    for k in (1, 10, 200):
+        _same(over_time.top_movies(counted, refreshes, k), over_time.top_movies(full, refreshes, k))
+        _same(mt.top_movies(per_release, k), mt.top_movies(staged, k))
+    _same(mt.latest_per_movie(per_release), mt.latest_per_movie(staged))
+
+
+def test_many_releases_and_titles_of_one_text_stay_one_row_per_release(spark):
+    releases = spark.range(300).selectExpr(
+        "id AS movie_id", "'Pilot' AS title", "DATE'2026-01-01' AS release_date", "'en' AS original_language",
+        "0.1D AS popularity", "5D AS vote_average", "3L AS vote_count", "0 AS since", "9 AS until")
+    titles = spark.range(300).selectExpr("'Pilot' AS primaryTitle", "'Drama,War' AS genres", "CAST(id % 3 AS int) AS since", "9 AS until")
+    staged = over_time.stage_movies(releases, st.titles_per_text(titles, over_time.STRETCH), 9)
+    assert staged.count() == 3 * 300
+    assert over_time.movies_by_genre(staged).where("until = 9").select("genre", "movie_count").sort("genre").collect() == [("Drama", 90000), ("War", 90000)]
+
+
 def test_blocks_cover_each_stretch_once(spark):
     pairs = [(a, b, f"{a}-{b}") for a in range(14) for b in range(a + 1, 14)]
     blocks = over_time.in_aligned_blocks(spark.createDataFrame(pairs, "since int, until int, name string"), 13).collect()
