@@ -16,6 +16,7 @@ from cinelake.operators import marts as mt
 from cinelake.operators import quality as qc
 from cinelake.operators.staging import STAGING_COLUMNS, explode_genres as _explode
 from cinelake.operators.staging import stage_movies as _stage
+from cinelake.operators.staging import titles_per_text
 from cinelake.plans.model import DEFAULT, Params, Pipeline
 from cinelake.plans.store import load_or_empty, run_all, write_and_read, write_table
 from cinelake.session import new_run_dir
@@ -88,7 +89,7 @@ def _write_mart(spark: SparkSession, name: str, sf_dir: str) -> DataFrame:
     """Rebuild mart ``name`` from staging as a new full version of its table, and read it back."""
     build, order = MARTS[name]
     p = _pipeline(spark, sf_dir)
-    written = write_and_read(spark, build(p.staging), p.warehouse.new_version(f"marts/{name}"))
+    written = write_and_read(spark, build(p.counted_staging), p.warehouse.new_version(f"marts/{name}"))
     return order(written) if order else written
 
 
@@ -121,7 +122,7 @@ def top_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most popular staging rows with their rank (mart rewritten)."""
     p = _pipeline(spark, sf_dir)
     path = p.warehouse.new_version("marts/top_10_most_popular_movies_ranked")
-    return write_and_read(spark, mt.top_movies(p.staging), path).orderBy("rank")
+    return write_and_read(spark, mt.top_movies(p.counted_staging), path).orderBy("rank")
 
 
 def top_movies_distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,12 +137,12 @@ def latest_per_movie(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def genre_language_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row count and mean popularity per (genre, original language)."""
-    return mt.genre_language_popularity(_pipeline(spark, sf_dir).staging)
+    return mt.genre_language_popularity(_pipeline(spark, sf_dir).counted_staging)
 
 
 def language_year_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row count and mean popularity per (original language, release year)."""
-    return mt.language_year_popularity(_pipeline(spark, sf_dir).staging)
+    return mt.language_year_popularity(_pipeline(spark, sf_dir).counted_staging)
 
 
 def _checked_marts(staging: DataFrame) -> dict[str, DataFrame]:
@@ -154,12 +155,12 @@ def _checked_marts(staging: DataFrame) -> dict[str, DataFrame]:
 
 def not_null_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Null counts of the three mart columns the checks require to be filled."""
-    return qc.not_null_checks(_checked_marts(_pipeline(spark, sf_dir).staging))
+    return qc.not_null_checks(_checked_marts(_pipeline(spark, sf_dir).counted_staging))
 
 
 def unique_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Movie ids that fill more than one rank of the top-ten mart."""
-    return qc.unique(mt.top_movies(_pipeline(spark, sf_dir).staging), "movie_id")
+    return qc.unique(mt.top_movies(_pipeline(spark, sf_dir).counted_staging), "movie_id")
 
 
 def check_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -179,14 +180,14 @@ def run_refresh(spark: SparkSession, releases: DataFrame, titles: DataFrame, out
                 at: datetime, history_dir: str | None = None) -> DataFrame:
     """Rebuild staging and the marts, check them, then update the histories if all pass.
 
-    Staging is published as a view (not stored) and persisted for the six
-    marts that read it. Each mart is rewritten in full under ``out_dir``; the
+    Staging is published as a view (not stored). The six marts read it with
+    titles counted per text, persisted. Each mart is rewritten in full under ``out_dir``; the
     checks read the written marts. Histories are read from ``history_dir``
     (empty when absent) and each updated one is written as a new table under
     ``out_dir/histories``. Returns the written check report.
     """
-    staging = publish_view(_stage(releases, titles).select(*STAGING_COLUMNS), STAGING_VIEW)
-    staging = staging.persist(StorageLevel.MEMORY_AND_DISK)
+    publish_view(_stage(releases, titles).select(*STAGING_COLUMNS), STAGING_VIEW)
+    staging = _stage(releases, titles_per_text(titles)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = write_marts(spark, staging, out_dir)
         report = write_and_read(spark, qc.check_report(written), f"{out_dir}/check_report")

@@ -14,7 +14,7 @@ HEAVY_SHARE = 0.01
 
 def approx_distinct_movies_by_genre(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct movies per genre after the title join (fan-out counts once)."""
-    ex = explode_genres(Pipeline(spark, sf_dir).staging)
+    ex = explode_genres(Pipeline(spark, sf_dir).counted_staging)
     return sk.approx_distinct(ex, ["genre"], "movie_id", "distinct_movies_est")
 
 
