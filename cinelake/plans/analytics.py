@@ -127,7 +127,7 @@ def top_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_movies_distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most popular distinct movies with their rank."""
-    return mt.top_movies_distinct(_pipeline(spark, sf_dir).staging)
+    return mt.top_movies_distinct(_pipeline(spark, sf_dir).counted_staging)
 
 
 def latest_per_movie(spark: SparkSession, sf_dir: str) -> DataFrame:
