@@ -132,7 +132,7 @@ def top_movies_distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latest_per_movie(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per staged movie with its release columns (fan-out undone)."""
-    return mt.latest_per_movie(_pipeline(spark, sf_dir).staging)
+    return mt.latest_per_movie(_pipeline(spark, sf_dir).counted_staging)
 
 
 def genre_language_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
