@@ -29,8 +29,10 @@ from cinelake.sources.feed import PAGE_TYPE
 
 
 def _record(r: dict) -> tuple:
-    names = [f.name for f in PAGE_TYPE["results"].dataType.elementType.fields]
-    return tuple(r.get(n) for n in names)
+    """A record's values in column order. JSON has no NaN or infinity, so these arrive as text in number fields."""
+    fields = PAGE_TYPE["results"].dataType.elementType.fields
+    values = ((f.dataType.typeName(), r.get(f.name)) for f in fields)
+    return tuple(float(v) if kind == "double" and v is not None else v for kind, v in values)
 
 
 def fetch_page(endpoint: str, page: int, window_start: str, window_end: str, region: str) -> tuple[int, dict]:

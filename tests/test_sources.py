@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from builders import RUN_AT, page, pages_df, record
 from cinelake.plans.titles import load_title_files
 from cinelake.plans.store import load_or_empty, with_row_count, write_table
-from cinelake.sources import feed, title_dump
+from cinelake.sources import feed, paged_feed, title_dump
 
 HEADER = "tconst\ttitleType\tprimaryTitle\toriginalTitle\tisAdult\tstartYear\tendYear\truntimeMinutes\tgenres\n"
 LINES = [
@@ -68,6 +69,17 @@ def test_feed_pages_json_round_trip(spark, scratch_dir):
     assert len(recs) == 1 and recs[0].movie_id == 3 and recs[0].genre_ids == [18, 999] and recs[0].pos == 1
 
 
+def test_fetched_pages_keep_not_a_number(spark, scratch_dir):
+    # Invented records: one metric is NaN, one a whole number.
+    results = [record(1, "Oak", "2024-12-05", "en", float("nan"), 5.0, 3, [18]), record(2, "Elm", "2024-12-06", "en", 7.0, None, 1, [])]
+    landed = pages_df(spark, [page(1, 1, RUN_AT, 1, 1, results)])
+    landed.select("page", "total_pages", "total_results", "results").write.partitionBy("page").json(f"{scratch_dir}/endpoint")
+    paged_feed.register(spark)
+    fetched = spark.read.format("paged_feed").options(
+        endpoint=f"{scratch_dir}/endpoint", window_start="2024-12-01", window_end="2024-12-08", pull_id="1").load()
+    assert str(fetched.first().results) == str(landed.first().results)
+
+
 def test_load_or_empty_and_row_count(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     empty = load_or_empty(spark, path, "a long")
