@@ -11,9 +11,10 @@ changes nothing, and one that is repeated finds itself in the log.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +23,13 @@ from cinelake.operators import quality as qc
 from cinelake.operators import titles as tt
 from cinelake.plans.analytics import run_refresh
 from cinelake.plans.model import DEFAULT, FeedModel, Landed, Params
-from cinelake.plans.store import load_or_empty, run_all, write_table
+from cinelake.plans.store import load_or_empty, run_all, write_and_read, write_table
 from cinelake.session import new_run_dir
 from cinelake.sources.feed import with_used_fields
 
+# Runs whose marts may be built at the same time.
+OPEN_RUNS = 2
+
 # What decides which of two rows for a movie or title is the later one.
 RELEASE_ORDER = ["loaded_at", "pull_id", "page", "pos"]
 TITLE_ORDER = ["loaded_from"]
@@ -72,6 +76,8 @@ class StoredWarehouse:
     def __init__(self, spark: SparkSession, root: str, params: Params = DEFAULT):
         self.spark, self.root, self.params = spark, root.rstrip("/"), params
         self.done = [row.asDict(recursive=True) for row in self.log().orderBy("at").collect()]
+        # Also the runs that have loaded their batches and are still refreshing the marts.
+        self._loaded = list(self.done)
 
     def log(self) -> DataFrame:
         """One row per completed run."""
@@ -79,7 +85,7 @@ class StoredWarehouse:
 
     def _stored(self, name: str, schema: str) -> DataFrame:
         """The current releases or titles; empty before the first load."""
-        run = self.done[-1][f"{name}_from"] if self.done else None
+        run = self._loaded[-1][f"{name}_from"] if self._loaded else None
         return self.spark.read.schema(schema).parquet(f"{self.root}/{run}/{name}") if run else self.spark.createDataFrame([], schema)
 
     @property
@@ -93,7 +99,7 @@ class StoredWarehouse:
     @property
     def pulls(self) -> DataFrame:
         """Every processed pull, whether it loaded, and why not."""
-        paths = [f"{self.root}/{run['run']}/pulls" for run in self.done if run["releases"]["new_batches"]]
+        paths = [f"{self.root}/{run['run']}/pulls" for run in self._loaded if run["releases"]["new_batches"]]
         return self.spark.read.schema(PULLS).parquet(*paths) if paths else self.spark.createDataFrame([], PULLS)
 
     def history(self, name: str) -> DataFrame:
@@ -113,19 +119,17 @@ class StoredWarehouse:
             return {"new_batches": 0, "rejected": 0}
         # The span lets the reader skip the stored pages of processed pulls.
         near = landed.feed_pages.where(F.col("fetched_at").between(*(F.lit(span[c]).cast("timestamp_ntz") for c in ("first", "last"))))
-        # Both writes read these pages, so they are read and cut down to the used fields once.
-        pages = with_used_fields(near.join(new.select("pull_id"), "pull_id", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            feed = FeedModel(pages, landed.genre_codes, self.params)
-            decided = feed.status.select("pull_id", "loaded_at", "valid", F.array_sort(fd.broken_rules()["reason"]).alias("reasons"))
-            counts = Observation()
-            write_table(decided.observe(counts, F.count_if(~F.col("valid")).alias("rejected")), f"{folder}/pulls")
-            valid = self.spark.read.schema(PULLS).parquet(f"{folder}/pulls")
-            batch = fd.loadable_records(feed.cleaned, valid)
-            merged, changes = merge_later(self.releases, batch, "movie_id", RELEASE_ORDER)
-            write_table(merged, f"{folder}/releases")
-        finally:
-            pages.unpersist()
+        # Both writes below read these pages, so they are read and cut down to the used fields once.
+        # As files they take few tasks; a cached table would keep the many partitions of its shuffle.
+        pages = write_and_read(self.spark, with_used_fields(near.join(new.select("pull_id"), "pull_id", "left_semi")), f"{folder}/pages")
+        feed = FeedModel(pages, landed.genre_codes, self.params)
+        decided = feed.status.select("pull_id", "loaded_at", "valid", F.array_sort(fd.broken_rules()["reason"]).alias("reasons"))
+        counts = Observation()
+        write_table(decided.observe(counts, F.count_if(~F.col("valid")).alias("rejected")), f"{folder}/pulls")
+        valid = self.spark.read.schema(PULLS).parquet(f"{folder}/pulls")
+        batch = fd.loadable_records(feed.cleaned, valid)
+        merged, changes = merge_later(self.releases, batch, "movie_id", RELEASE_ORDER)
+        write_table(merged, f"{folder}/releases")
         return {"new_batches": span["n"], **counts.get, **changes.get}
 
     def _load_dumps(self, landed: Landed, dates: list[date], folder: str) -> dict:
@@ -141,18 +145,11 @@ class StoredWarehouse:
     def _new_dumps(self, landed: Landed, day: date) -> list[date]:
         """Dates up to ``day`` of dumps that no run processed (a dump lands on its date)."""
         dated = landed.title_dump.where(F.col("dump_date") <= F.lit(day)).select("dump_date").distinct().collect()
-        return sorted({row["dump_date"] for row in dated} - {d for run in self.done for d in run["dumps"]})
-
-    def run(self, landed: Landed, at: datetime) -> None:
-        """Bring all tables up to date as of ``at``; does nothing if that run is in the log.
+        return sorted({row["dump_date"] for row in dated} - {d for run in self._loaded for d in run["dumps"]})
 
-        Runs must follow each other in time.
-        """
-        if any(run["at"] == at for run in self.done):
-            return
-        if self.done and at < self.done[-1]["at"]:
-            raise ValueError(f"a run at {self.done[-1]['at']} was completed before {at}")
-        before = self.done[-1] if self.done else dict.fromkeys(("releases_from", "titles_from", "histories_from"))
+    def _load(self, landed: Landed, at: datetime) -> dict:
+        """Merge what landed by ``at`` and no run processed; returns the run's row for the log, still without its refresh."""
+        before = self._loaded[-1] if self._loaded else dict.fromkeys(("releases_from", "titles_from", "histories_from"))
         run = uuid.uuid4().hex[:12]
         folder, dumps = f"{self.root}/{run}", self._new_dumps(landed, at.date())
         changes = run_all({
@@ -160,26 +157,63 @@ class StoredWarehouse:
             "titles": lambda: self._load_dumps(landed, dumps, folder),
         })
         entry = {**before, "at": at, "run": run, "dumps": dumps}
-        tables = {}
-        for name, schema in (("releases", RELEASES), ("titles", TITLES)):
+        for name in ("releases", "titles"):
             rows = before[name]["total_rows"] if name in before else 0
             entry[name] = {"inserted": 0, "updated": 0, "total_rows": rows, **changes[name]}
             entry[f"{name}_from"] = run if changes[name]["new_batches"] else before[f"{name}_from"]
-            held = entry[f"{name}_from"]
-            tables[name] = self.spark.read.schema(schema).parquet(f"{self.root}/{held}/{name}") if held else self.spark.createDataFrame([], schema)
-        report = run_refresh(self.spark, tables["releases"], tables["titles"], folder, at, self._histories())
-        entry["checks_passed"] = qc.all_passed(report)
-        if entry["checks_passed"]:
-            entry["histories_from"] = run
-        self.spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-        self.done.append(entry)
+        return entry
+
+    def _refresh(self, entry: dict, releases: DataFrame, titles: DataFrame, before: Future | None) -> None:
+        """Rebuild and check the marts of a loaded run, continue the histories after the run ``before`` it, and log it."""
+
+        def histories() -> str | None:
+            if before:
+                before.result()
+            return self._histories()
+
+        report = run_refresh(self.spark, releases, titles, f"{self.root}/{entry['run']}", entry["at"], histories)
+        passed, held = qc.all_passed(report), self.done[-1]["histories_from"] if histories() else None
+        logged = {**entry, "checks_passed": passed, "histories_from": entry["run"] if passed else held}
+        self.spark.createDataFrame([logged], LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        self.done.append(logged)
+
+    def run(self, landed: Landed, at: datetime) -> None:
+        """Bring all tables up to date as of ``at``; does nothing if that run is in the log.
+
+        Runs must follow each other in time.
+        """
+        self.run_each(landed, [at])
+
+    def run_each(self, landed: Landed, times: Iterable[datetime]) -> None:
+        """One :meth:`run` for each of ``times``.
+
+        A run loads its batches and builds its marts while the one before it is
+        still refreshing. Histories and log continue strictly in order, so the
+        runs after a failed one change nothing either.
+        """
+        refreshes: list[Future] = []
+        try:
+            with ThreadPoolExecutor(max_workers=OPEN_RUNS) as pool:
+                for at in times:
+                    if any(run["at"] == at for run in self._loaded):
+                        continue
+                    if self._loaded and at < self._loaded[-1]["at"]:
+                        raise ValueError(f"a run at {self._loaded[-1]['at']} was completed before {at}")
+                    self._loaded.append(self._load(landed, at))
+                    if len(refreshes) >= OPEN_RUNS:
+                        refreshes[-OPEN_RUNS].result()
+                    before = refreshes[-1] if refreshes else None
+                    refreshes.append(pool.submit(self._refresh, self._loaded[-1], self.releases, self.titles, before))
+            if refreshes:
+                refreshes[-1].result()
+        finally:
+            self._loaded = list(self.done)
 
 
 def run_weekly(store: StoredWarehouse, landed: Landed) -> DataFrame:
     """Run ``store`` through the year's weekly refreshes and report what each run did to each table."""
     params = store.params
-    for week in range(params.n_weeks):
-        store.run(landed, params.first_run + timedelta(days=7 * week))
+    store.run_each(landed, [params.first_run + timedelta(days=7 * week) for week in range(params.n_weeks)])
     each = F.array(*(F.struct(F.lit(name).alias("target"), f"{name}.*") for name in ("releases", "titles")))
     return store.log().select(F.to_date("at").alias("week"), F.inline(each)).select(
         "week", "target", "new_batches", "rejected", "inserted", "updated", "total_rows"

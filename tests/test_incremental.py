@@ -1,5 +1,6 @@
 """The stored warehouse against full loads and the set-based replay of the same weeks."""
 
+import threading
 from datetime import timedelta
 
 import pytest
@@ -76,6 +77,27 @@ def test_repeated_and_failed_runs_change_nothing(spark, replayed):
     assert again.log().count() == WEEKS and again.releases.count() == store.releases.count()
 
 
+def test_next_run_loads_while_marts_are_built(spark, tmp_path, monkeypatch):
+    store, loads, second = incremental.StoredWarehouse(spark, str(tmp_path), Params(n_weeks=2)), [], threading.Event()
+    refresh = incremental.run_refresh
+
+    def load(*_):
+        loads.append(len(loads))
+        if len(loads) == 2:
+            second.set()
+        return {"new_batches": 0, "rejected": 0}
+
+    def refresh_later(*args):
+        assert second.wait(60), "the second run waits for the first one's marts"
+        return refresh(*args)
+
+    monkeypatch.setattr(store, "_load_pulls", load)
+    monkeypatch.setattr(store, "_new_dumps", lambda *_: [])
+    monkeypatch.setattr(incremental, "run_refresh", refresh_later)
+    incremental.run_weekly(store, None)
+    assert [run["at"] for run in store.done] == [store.params.first_run, store.params.first_run + timedelta(days=7)]
+
+
 def test_late_batches_do_not_replace_later_rows(spark):
     def rows(*found):
         return spark.createDataFrame(found, incremental.TITLES)
