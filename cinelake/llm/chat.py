@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.tokens import piece_encoder
+from cinelake.llm.tokens import encoder_done, piece_encoder
 
 # Tokens after which a sequence is closed. A longer conversation has its own.
 SEQUENCE_TOKENS = 8192
@@ -149,6 +149,7 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, most: in
                     open_.add(conv_id, turns, parts)
         if open_.members:
             yield open_.row()
+        encoder_done()
 
     return ordered.select("conv_id", "turns").mapInArrow(build, SEQUENCE_COLUMNS)
 
@@ -178,6 +179,7 @@ def describe_sequences(sequences: DataFrame, tokenizer_file: str) -> DataFrame:
                     spoken = "".join(f"{role}\n{said}\n" for role, said in turns)
                     found.append((member["conv_id"], len(turns), digest(spoken), len(learned), digest(learned), len(formatted)))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names=list(names))
+        encoder_done()
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return sequences.mapInArrow(read, schema)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -207,6 +208,21 @@ def test_token_store_round_trip(spark, odd_docs, no_docs, scratch_dir):
     assert tokens.read_tokens(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_idle_workers_free_their_encoder(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(8)], "doc_id long, text string")
+    assert tokens.tokenize(docs, path, 2).count() == 8
+    time.sleep(tokens.IDLE_SECONDS + 2)
+
+    def encoders(batches):
+        import gc
+
+        for batch in batches:
+            yield batch.assign(id=sum(type(x).__name__ == "PieceEncoder" for x in gc.get_objects()))
+
+    assert {r.id for r in spark.range(0, 64, 1, 16).mapInPandas(encoders, "id long").collect()} == {0}
+
+
 def test_markers_in_documents_are_encoded_as_by_default():
     from tokenizers import Tokenizer
 
