@@ -87,6 +87,16 @@ def test_repeated_strings_are_cut(spark, odd_docs, no_docs):
     assert repeats.remove_repeats(spark, no_docs, length).count() == 0
 
 
+def test_kept_characters_compare_with_the_tables_own_count(spark, scratch_dir):
+    from cinelake.llm import queries
+
+    passage = "".join(f"é{i} " for i in range(200))  # made up for the test
+    texts = ["Zoë, 東京", None, "ä" + passage, passage + "ö"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: (r.n_kept, r.kept_text) for r in queries.remove_repeated_passages(spark, scratch_dir).collect()}
+    assert found == {0: (7, texts[0]), 1: (0, ""), 2: (1, "ä"), 3: (1, "ö")}
+
+
 def test_licence_phrases_and_notices(odd_docs, no_docs):
     found = {r.doc_id: r for r in licenses.scan_licenses(odd_docs).collect()}
     assert found[14].labels == "cc-by-nc,mit" and found[14].n_base == 2 and found[14].score == 1.0
